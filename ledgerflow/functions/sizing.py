@@ -1,0 +1,19 @@
+"""Size-checked broadcast.
+
+A side is broadcast only after counting it: at or under ``max_rows`` it gets the broadcast hint,
+above that it is returned unchanged and the planner (with adaptive execution) picks a shuffle
+join. The count is a cheap aggregate job over an already small, usually pre-aggregated frame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` itself."""
+    rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df
