@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import reservations as RS
 from ledgerflow.operators.upkeep import conform, write_results
-from ledgerflow.session import fresh_path
+from ledgerflow.session import checkpoint_root, fresh_path
 from ledgerflow.sources.schemas import RES_REQUESTS
 from ledgerflow.sources.tables import read_table
 
@@ -96,17 +96,17 @@ def conform_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_request_inputs(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the requests: accepted ones to one table, the rest with a reason to quarantine.
 
-    The triaged frame is written once, partitioned by whether it was accepted; the two
-    tables are its two partitions, so no request can be in both.
+    The triaged requests are checkpointed once and split into the two tables, so each
+    request lands in exactly one of them; the result is both tables read back.
     """
+    checkpoint_root(spark)
     output_dir = output_dir or fresh_path(spark, "request_inputs")
     requests, pools, _ = _inputs(spark, base_dir)
-    triaged = RS.triage_requests(requests, pools)
-    path = f"{output_dir}/triaged"
-    write_results(triaged.withColumn("accepted", F.col("reason").isNull()), path, "overwrite",
-                  partition_by=["accepted"])
-    stored = spark.read.parquet(path)
-    return stored.select(*RS.REQUEST_COLUMNS, "reason")
+    triaged = RS.triage_requests(requests, pools).checkpoint()
+    write_results(triaged.where(F.col("reason").isNull()).drop("reason"), f"{output_dir}/accepted", "overwrite")
+    write_results(triaged.where(F.col("reason").isNotNull()), f"{output_dir}/quarantine", "overwrite")
+    accepted = spark.read.parquet(f"{output_dir}/accepted").withColumn("reason", F.lit(None).cast("string"))
+    return accepted.unionByName(spark.read.parquet(f"{output_dir}/quarantine"))
 
 
 def reservation_batch_run(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
