@@ -307,23 +307,36 @@ def compare_snapshots_joined(history: DataFrame, old, new, keys="id_fact",
     return statuses_with_cells(pairs, spec)
 
 
+def _stacked(old: DataFrame, new: DataFrame) -> tuple[DataFrame, str]:
+    """The two snapshots as one history with a version column 0 (old) and 1 (new)."""
+    if [(f.name, f.dataType) for f in old.schema.fields] != [(f.name, f.dataType) for f in new.schema.fields]:
+        raise ValueError("the two snapshots have different schemas")
+    version = "_snapshot"
+    while version in old.columns:
+        version = "_" + version
+    return old.withColumn(version, F.lit(0)).unionByName(new.withColumn(version, F.lit(1))), version
+
+
 def diff_tables(old: DataFrame, new: DataFrame, keys, columns=None, **options) -> tuple[DataFrame, DataFrame]:
     """Compare two snapshots of any table by its key: ``(statuses, cells)``.
 
     Every column type is compared by value (maps by their sorted entries) and rendered as text.
     The two frames must have the same columns and types.
     """
-    if [(f.name, f.dataType) for f in old.schema.fields] != [(f.name, f.dataType) for f in new.schema.fields]:
-        raise ValueError("the two snapshots have different schemas")
-    version = "_snapshot"
-    while version in old.columns:
-        version = "_" + version
-    history = old.withColumn(version, F.lit(0)).unionByName(new.withColumn(version, F.lit(1)))
+    history, version = _stacked(old, new)
     pairs, spec = pair_versions(history, keys, version, columns, old=0, new=1, **options)
     status = pairs.where(F.col("status") > 0).select(*spec.keys, "status")
     return status, cell_changes(pairs, spec)
 
 
+def diff_tables_joined(old: DataFrame, new: DataFrame, keys, columns=None, **options) -> DataFrame:
+    """:func:`diff_tables` as one frame: statuses with their changed cells (see
+    :func:`statuses_with_cells`)."""
+    history, version = _stacked(old, new)
+    pairs, spec = pair_versions(history, keys, version, columns, old=0, new=1, **options)
+    return statuses_with_cells(pairs, spec)
+
+
 # ------------------------------------------------------------ every consecutive pair
 
 def consecutive_statuses(history: DataFrame, keys="id_fact", version_col: str = "id_pack",

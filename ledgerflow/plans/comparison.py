@@ -158,3 +158,138 @@ def write_statuses(spark: SparkSession, base_dir: str, old: int = 1, new: int =
     write_results(status, output_dir, "overwrite")
     write_results(status, output_dir, "overwrite")
     return spark.read.parquet(output_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Written in the shape of the original comparison (one join per status, one query per
+# column), so that it checks the single-pass plans above independently.
+
+# Plain text of a decimal: no trailing fractional zeros, no zero before the point.
+_NUMBER_TEXT = r"regexp_replace(regexp_replace(CAST({0} AS VARCHAR), '(\.[0-9]*[1-9])0+$|\.0+$', '\1'), '^(-?)0\.', '\1.')"
+_DATE_TEXT = "strftime({0}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _pack_rows(pack: int, text: str = "NULLIF(col_v1, '')", number: str = "col_n1", date: str = "col_d1") -> str:
+    return (f"SELECT DISTINCT id_fact, {text} AS v1, {number} AS n1, {date} AS d1 "
+            f"FROM fact_history WHERE id_pack = {pack}")
+
+
+_OLD_NEW = f"WITH o AS ({_pack_rows(1)}), n AS ({_pack_rows(2)})\n"
+_CHANGED = "o.v1 IS DISTINCT FROM n.v1 OR o.n1 IS DISTINCT FROM n.n1 OR o.d1 IS DISTINCT FROM n.d1"
+_MODIFIED = f"SELECT o.id_fact, 1 AS status FROM o JOIN n ON o.id_fact = n.id_fact WHERE {_CHANGED}"
+_ADDED = "SELECT n.id_fact, 2 AS status FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.id_fact = n.id_fact)"
+_DELETED = "SELECT o.id_fact, 3 AS status FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.id_fact = o.id_fact)"
+
+CHANGED_FACTS_SQL = _OLD_NEW + f"{_MODIFIED}\nUNION ALL {_ADDED}\nUNION ALL {_DELETED}"
+MODIFIED_FACTS_SQL = _OLD_NEW + _MODIFIED
+ADDED_FACTS_SQL = _OLD_NEW + _ADDED
+DELETED_FACTS_SQL = _OLD_NEW + _DELETED
+
+_PLACEHOLDERS = dict(text="COALESCE(NULLIF(col_v1, ''), '#NULL#')",
+                     number="COALESCE(col_n1, -999999999999)",
+                     date="COALESCE(col_d1, TIMESTAMP '1900-01-01 00:00:00')")
+CHANGED_FACTS_PLACEHOLDER_NULLS_SQL = (
+    f"WITH o AS ({_pack_rows(1, **_PLACEHOLDERS)}), n AS ({_pack_rows(2, **_PLACEHOLDERS)})\n"
+    "SELECT o.id_fact, 1 AS status FROM o JOIN n ON o.id_fact = n.id_fact "
+    "WHERE o.v1 <> n.v1 OR o.n1 <> n.n1 OR o.d1 <> n.d1\n"
+    f"UNION ALL {_ADDED}\nUNION ALL {_DELETED}")
+
+CHANGED_FACTS_EMPTY_STRICT_SQL = (
+    f"WITH o AS ({_pack_rows(1, text='col_v1')}), n AS ({_pack_rows(2, text='col_v1')})\n"
+    f"{_MODIFIED}\nUNION ALL {_ADDED}\nUNION ALL {_DELETED}")
+
+
+def _cells(pairs: str, extra: str = "") -> str:
+    """Unpivot of unequal attributes from a CTE ``pairs`` with o/n columns."""
+    return "\nUNION ALL ".join([
+        f"SELECT {extra}id_fact, 'COL_V1' AS col_name, 'VARCHAR2' AS col_type, ov1 AS col_old_value, nv1 AS col_new_value "
+        f"FROM {pairs} WHERE ov1 IS DISTINCT FROM nv1",
+        f"SELECT {extra}id_fact, 'COL_N1', 'NUMBER', {_NUMBER_TEXT.format('on1')}, {_NUMBER_TEXT.format('nn1')} "
+        f"FROM {pairs} WHERE on1 IS DISTINCT FROM nn1",
+        f"SELECT {extra}id_fact, 'COL_D1', 'DATE', {_DATE_TEXT.format('od1')}, {_DATE_TEXT.format('nd1')} "
+        f"FROM {pairs} WHERE od1 IS DISTINCT FROM nd1",
+    ])
+
+
+_BOTH = ("m AS (SELECT o.id_fact, o.v1 AS ov1, n.v1 AS nv1, o.n1 AS on1, n.n1 AS nn1, o.d1 AS od1, n.d1 AS nd1 "
+         "FROM o JOIN n ON o.id_fact = n.id_fact)")
+
+CHANGED_CELLS_SQL = f"WITH o AS ({_pack_rows(1)}), n AS ({_pack_rows(2)}), {_BOTH}\n" + _cells("m")
+
+STATUSES_WITH_CELLS_SQL = (
+    f"WITH o AS ({_pack_rows(1)}), n AS ({_pack_rows(2)}), {_BOTH},\n"
+    f"s AS ({_MODIFIED} UNION ALL {_ADDED} UNION ALL {_DELETED}),\n"
+    f"c AS ({_cells('m')})\n"
+    "SELECT s.id_fact, s.status, c.col_name, c.col_type, c.col_old_value, c.col_new_value "
+    "FROM s LEFT JOIN c ON s.id_fact = c.id_fact")
+
+RENDERED_VALUES_SQL = (
+    "SELECT id_pack, id_fact, v1 AS v1_text, " + _NUMBER_TEXT.format("n1") + " AS n1_text, "
+    + _DATE_TEXT.format("d1") + " AS d1_text FROM (SELECT DISTINCT id_pack, id_fact, NULLIF(col_v1, '') AS v1, "
+    "col_n1 AS n1, col_d1 AS d1 FROM fact_history)")
+
+SNAPSHOT_SQL = "SELECT DISTINCT id_fact, col_v1, col_n1, col_d1 FROM fact_history WHERE id_pack = 2"
+
+DEDUPED_HISTORY_SQL = "SELECT DISTINCT id_pack, id_fact, NULLIF(col_v1, '') AS col_v1, col_n1, col_d1 FROM fact_history"
+
+_ROWS = ("rows_ AS (SELECT DISTINCT id_pack, id_fact, NULLIF(col_v1, '') AS v1, col_n1 AS n1, col_d1 AS d1 FROM fact_history),\n"
+         "packs AS (SELECT id_pack, LAG(id_pack) OVER (ORDER BY id_pack) AS prev_pack, "
+         "LEAD(id_pack) OVER (ORDER BY id_pack) AS next_pack FROM (SELECT DISTINCT id_pack FROM fact_history)),\n"
+         "pairs AS (SELECT prev_pack AS old_pack, id_pack AS new_pack FROM packs WHERE prev_pack IS NOT NULL),\n"
+         "both_ AS (SELECT p.old_pack, p.new_pack, n.id_fact, o.v1 AS ov1, n.v1 AS nv1, o.n1 AS on1, n.n1 AS nn1, "
+         "o.d1 AS od1, n.d1 AS nd1 FROM pairs p JOIN rows_ n ON n.id_pack = p.new_pack "
+         "JOIN rows_ o ON o.id_pack = p.old_pack AND o.id_fact = n.id_fact)")
+_PAIR_CHANGED = "ov1 IS DISTINCT FROM nv1 OR on1 IS DISTINCT FROM nn1 OR od1 IS DISTINCT FROM nd1"
+_PAIR_STATUSES = (
+    f"SELECT old_pack, new_pack, id_fact, 1 AS status FROM both_ WHERE {_PAIR_CHANGED}\n"
+    "UNION ALL SELECT p.old_pack, p.new_pack, n.id_fact, 2 FROM pairs p JOIN rows_ n ON n.id_pack = p.new_pack "
+    "WHERE NOT EXISTS (SELECT 1 FROM rows_ o WHERE o.id_pack = p.old_pack AND o.id_fact = n.id_fact)\n"
+    "UNION ALL SELECT p.old_pack, p.new_pack, o.id_fact, 3 FROM pairs p JOIN rows_ o ON o.id_pack = p.old_pack "
+    "WHERE NOT EXISTS (SELECT 1 FROM rows_ n WHERE n.id_pack = p.new_pack AND n.id_fact = o.id_fact)")
+
+CONSECUTIVE_STATUSES_SQL = f"WITH {_ROWS}\n{_PAIR_STATUSES}"
+
+CONSECUTIVE_CELLS_SQL = f"WITH {_ROWS}\n" + _cells("both_", extra="old_pack, new_pack, ")
+
+COLUMN_CHANGE_COUNTS_SQL = (
+    f"WITH {_ROWS},\nnames AS (SELECT * FROM (VALUES ('COL_V1'), ('COL_N1'), ('COL_D1')) t(col_name)),\n"
+    "counts AS (SELECT old_pack, new_pack, COUNT(*) FILTER (WHERE ov1 IS DISTINCT FROM nv1) AS c_v1, "
+    "COUNT(*) FILTER (WHERE on1 IS DISTINCT FROM nn1) AS c_n1, COUNT(*) FILTER (WHERE od1 IS DISTINCT FROM nd1) AS c_d1 "
+    "FROM both_ GROUP BY old_pack, new_pack)\n"
+    "SELECT p.old_pack, p.new_pack, x.col_name, COALESCE(CASE x.col_name WHEN 'COL_V1' THEN c.c_v1 "
+    "WHEN 'COL_N1' THEN c.c_n1 ELSE c.c_d1 END, 0) AS changed_cells "
+    "FROM pairs p CROSS JOIN names x LEFT JOIN counts c ON c.old_pack = p.old_pack AND c.new_pack = p.new_pack")
+
+CHANGE_FREQUENCY_SQL = (
+    f"WITH {_ROWS},\ns AS ({_PAIR_STATUSES})\n"
+    "SELECT f.id_fact, COUNT(*) FILTER (WHERE s.status = 1) AS modified_count, "
+    "COUNT(*) FILTER (WHERE s.status = 2) AS added_count, COUNT(*) FILTER (WHERE s.status = 3) AS deleted_count "
+    "FROM (SELECT DISTINCT id_fact FROM fact_history) f LEFT JOIN s ON s.id_fact = f.id_fact GROUP BY f.id_fact")
+
+_RUNS = (
+    f"WITH {_ROWS},\n"
+    "r AS (SELECT x.*, k.prev_pack, k.next_pack, LAG(x.id_pack) OVER w AS lp, LAG(x.v1) OVER w AS lv1, "
+    "LAG(x.n1) OVER w AS ln1, LAG(x.d1) OVER w AS ld1 FROM rows_ x JOIN packs k ON k.id_pack = x.id_pack "
+    "WINDOW w AS (PARTITION BY x.id_fact ORDER BY x.id_pack)),\n"
+    "s AS (SELECT *, CASE WHEN prev_pack IS NOT NULL AND lp = prev_pack AND v1 IS NOT DISTINCT FROM lv1 "
+    "AND n1 IS NOT DISTINCT FROM ln1 AND d1 IS NOT DISTINCT FROM ld1 THEN 0 ELSE 1 END AS touched FROM r)")
+
+VERSION_RANGES_SQL = (
+    _RUNS + ",\ng AS (SELECT *, SUM(touched) OVER (PARTITION BY id_fact ORDER BY id_pack) AS run FROM s)\n"
+    "SELECT id_fact, MIN(id_pack) AS valid_from_pack, MAX(id_pack) AS valid_to_pack, "
+    "first(v1 ORDER BY id_pack) AS col_v1, first(n1 ORDER BY id_pack) AS col_n1, first(d1 ORDER BY id_pack) AS col_d1, "
+    "bool_or(next_pack IS NULL) AS is_current FROM g GROUP BY id_fact, run")
+
+CURRENT_STATE_SQL = (
+    _RUNS + "\nSELECT id_fact, last(v1 ORDER BY id_pack) AS col_v1, last(n1 ORDER BY id_pack) AS col_n1, "
+    "last(d1 ORDER BY id_pack) AS col_d1, MIN(id_pack) AS first_pack, "
+    "MAX(CASE WHEN touched = 1 THEN id_pack END) AS last_changed_pack, last(next_pack ORDER BY id_pack) AS deleted_pack "
+    "FROM s GROUP BY id_fact")
+
+PACK_PROFILE_SQL = (
+    "WITH c AS (SELECT id_pack, id_fact, col_v1, col_n1, col_d1, COUNT(*) AS copies FROM fact_history "
+    "GROUP BY id_pack, id_fact, col_v1, col_n1, col_d1)\n"
+    "SELECT id_pack, SUM(copies) AS row_count, COUNT(DISTINCT id_fact) AS fact_count, "
+    "SUM(copies) - COUNT(*) AS repeated_rows, COUNT(*) FILTER (WHERE col_v1 IS NULL OR col_v1 = '') AS v1_missing, "
+    "COUNT(*) FILTER (WHERE col_n1 IS NULL) AS n1_nulls, COUNT(*) FILTER (WHERE col_d1 IS NULL) AS d1_nulls "
+    "FROM c GROUP BY id_pack")

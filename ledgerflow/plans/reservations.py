@@ -125,3 +125,110 @@ def reservation_batch_run(spark: SparkSession, base_dir: str, output_dir: str |
     write_results(RS.active_reservations(outcomes, active), f"{output_dir}/active", "overwrite")
     write_results(RS.pool_occupancy(outcomes, pools), f"{output_dir}/pools", "overwrite")
     return outcomes
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The original procedures decide one call at a time under a lock on the pool's row. This
+# SQL does the same with a recursive walk through each pool's requests in seq order,
+# carrying the counter and the held 'key|id' pairs in a list.
+
+_VALID = "regexp_full_match({0}, '[0-9]{{11}}')"
+
+
+def _walk_sql(requests: str, pools: str = "res_pools", active: str = "res_active") -> str:
+    """CTEs ``scr`` (screened requests), ``walk`` (decisions) and ``outcomes``."""
+    return f"""WITH RECURSIVE
+req AS ({requests}),
+scr AS (
+  SELECT r.*, p.max_reservations AS mx, p.current_reservations AS cur,
+         CASE WHEN r.key IS NULL OR NOT {_VALID.format('r.key')} THEN 2 WHEN p.pool_id IS NULL THEN 9 END AS pre
+  FROM req r LEFT JOIN {pools} p ON p.pool_id = r.pool_id),
+pend AS (SELECT *, row_number() OVER (PARTITION BY pool_id ORDER BY seq) AS rn FROM scr WHERE pre IS NULL),
+seed AS (
+  SELECT p.pool_id, p.max_reservations AS mx, p.current_reservations AS cur,
+         COALESCE(list(a.key || '|' || a.idr) FILTER (WHERE a.key IS NOT NULL), []) AS held
+  FROM {pools} p LEFT JOIN {active} a ON a.pool_id = p.pool_id
+  GROUP BY p.pool_id, p.max_reservations, p.current_reservations),
+walk(pool_id, rn, mx, cnt, held, seq, status, out_idr) AS (
+  SELECT pool_id, 0, mx, cur, held, NULL::BIGINT, NULL::INTEGER, NULL::VARCHAR FROM seed
+  UNION ALL
+  SELECT w.pool_id, w.rn + 1, w.mx,
+    CASE WHEN q.op = 'reserve' THEN
+           CASE WHEN w.cnt >= w.mx OR len(list_filter(w.held, lambda x: starts_with(x, q.key || '|'))) > 0
+                THEN w.cnt ELSE w.cnt + 1 END
+         WHEN q.idr IS NOT NULL AND list_contains(w.held, q.key || '|' || q.idr) THEN greatest(w.cnt - 1, 0)
+         ELSE w.cnt END,
+    CASE WHEN q.op = 'reserve' THEN
+           CASE WHEN w.cnt >= w.mx OR len(list_filter(w.held, lambda x: starts_with(x, q.key || '|'))) > 0
+                THEN w.held
+                ELSE list_append(w.held, q.key || '|' || upper(md5(CAST(q.pool_id AS VARCHAR) || ':' || CAST(q.seq AS VARCHAR)))) END
+         WHEN q.idr IS NOT NULL AND list_contains(w.held, q.key || '|' || q.idr)
+           THEN list_filter(w.held, lambda x: x <> q.key || '|' || q.idr)
+         ELSE w.held END,
+    q.seq,
+    CASE WHEN q.op = 'reserve' THEN
+           CASE WHEN w.cnt >= w.mx THEN 1
+                WHEN len(list_filter(w.held, lambda x: starts_with(x, q.key || '|'))) > 0 THEN 3 ELSE 0 END
+         WHEN q.idr IS NOT NULL AND list_contains(w.held, q.key || '|' || q.idr) THEN 0 ELSE 4 END,
+    CASE WHEN q.op = 'reserve' THEN
+           CASE WHEN w.cnt < w.mx AND len(list_filter(w.held, lambda x: starts_with(x, q.key || '|'))) = 0
+                THEN upper(md5(CAST(q.pool_id AS VARCHAR) || ':' || CAST(q.seq AS VARCHAR))) END
+         ELSE q.idr END
+  FROM walk w JOIN pend q ON q.pool_id = w.pool_id AND q.rn = w.rn + 1),
+outcomes AS MATERIALIZED (
+  SELECT q.seq, q.pool_id, q.op, q.key, w.out_idr AS idr, q.ts, w.status
+  FROM walk w JOIN pend q ON q.pool_id = w.pool_id AND q.rn = w.rn WHERE w.rn > 0
+  UNION ALL
+  SELECT seq, pool_id, op, key, CASE WHEN op = 'reserve' THEN NULL ELSE idr END, ts, pre FROM scr WHERE pre IS NOT NULL),
+final AS MATERIALIZED (SELECT pool_id, arg_max(cnt, rn) AS cnt, arg_max(held, rn) AS held FROM walk GROUP BY pool_id)
+"""
+
+
+def _requests_of(ops: str) -> str:
+    return f"SELECT DISTINCT seq, pool_id, op, key, idr, ts FROM res_requests WHERE op IN ({ops})"
+
+
+_ALL = _walk_sql(_requests_of("'reserve', 'cancel'"))
+_MESSAGE = """CASE
+  WHEN op = 'reserve' AND status = 2 THEN 'Invalid PESEL format'
+  WHEN op = 'reserve' AND status = 9 THEN 'Config row not found (reserve)'
+  WHEN op = 'reserve' AND status = 1 THEN 'Global reservation limit reached'
+  WHEN op = 'reserve' AND status = 3 THEN 'PESEL already has reservation'
+  WHEN op = 'cancel' AND status = 2 THEN 'Invalid PESEL format (cancel)'
+  WHEN op = 'cancel' AND status = 9 THEN 'Config row not found (cancel)'
+  WHEN op = 'cancel' AND status = 4 THEN 'No matching reservation to cancel'
+  WHEN op = 'cancel' AND status = 0 THEN 'Reservation cancelled' END"""
+_LOG = (f"SELECT seq AS attempt_id, pool_id, op, key, status, idr, ts AS attempt_at, {_MESSAGE} AS error_msg "
+        "FROM outcomes")
+
+REPLAYED_OUTCOMES_SQL = _ALL + "SELECT * FROM outcomes"
+RESERVE_ONLY_OUTCOMES_SQL = _walk_sql(_requests_of("'reserve'")) + "SELECT * FROM outcomes"
+CANCEL_ONLY_OUTCOMES_SQL = _walk_sql(_requests_of("'cancel'")) + "SELECT * FROM outcomes"
+ATTEMPT_LOG_SQL = _ALL + _LOG
+LATEST_ATTEMPTS_SQL = _ALL + f"SELECT * FROM ({_LOG}) ORDER BY attempt_id DESC LIMIT 30"
+HELD_AFTER_SQL = _ALL + """, held AS (
+  SELECT f.pool_id, split_part(h, '|', 1) AS key, split_part(h, '|', 2) AS idr FROM final f, unnest(f.held) t(h))
+SELECT h.pool_id, h.key, h.idr, COALESCE(a.created_at, o.ts) AS created_at FROM held h
+LEFT JOIN res_active a ON a.pool_id = h.pool_id AND a.key = h.key AND a.idr = h.idr
+LEFT JOIN outcomes o ON o.op = 'reserve' AND o.status = 0 AND o.idr = h.idr"""
+POOL_COUNTERS_SQL = _ALL + """, counters AS (SELECT pool_id, cnt FROM final)
+SELECT p.pool_id, p.max_reservations, COALESCE(c.cnt, p.current_reservations) AS current_reservations
+FROM counters c RIGHT JOIN res_pools p ON c.pool_id = p.pool_id"""
+STATUS_COUNTS_SQL = _ALL + "SELECT pool_id, op, status, COUNT(*) AS requests FROM outcomes GROUP BY ALL"
+SELLOUT_SQL = _ALL + """SELECT p.pool_id, MIN(o.seq) FILTER (WHERE o.status = 1) AS first_full_seq,
+  arg_min_null(o.ts, o.seq) FILTER (WHERE o.status = 1) AS first_full_ts, COUNT(*) FILTER (WHERE o.status = 0) AS granted
+FROM res_pools p LEFT JOIN outcomes o ON o.pool_id = p.pool_id AND o.op = 'reserve' GROUP BY p.pool_id"""
+
+KEY_FORMAT_SQL = f"SELECT DISTINCT seq, key, COALESCE({_VALID.format('key')}, false) AS valid FROM res_requests"
+NAMED_RESERVATIONS_SQL = """SELECT a.* FROM res_active a WHERE EXISTS (
+  SELECT 1 FROM res_requests r WHERE r.op = 'cancel' AND r.pool_id = a.pool_id AND r.key = a.key AND r.idr = a.idr)"""
+COUNTER_DRIFT_SQL = """SELECT p.pool_id, p.current_reservations AS stored_counter, COUNT(a.idr) AS held_rows,
+  p.current_reservations - COUNT(a.idr) AS drift
+FROM res_pools p LEFT JOIN res_active a ON a.pool_id = p.pool_id GROUP BY p.pool_id, p.current_reservations
+HAVING p.current_reservations <> COUNT(a.idr)"""
+CONFORMED_REQUESTS_SQL = ("SELECT DISTINCT seq, pool_id, op, NULLIF(key, '') AS key, NULLIF(idr, '') AS idr, ts "
+                          "FROM res_requests")
+TRIAGED_REQUESTS_SQL = f"""SELECT DISTINCT r.seq, r.pool_id, r.op, r.key, r.idr, r.ts,
+  CASE WHEN r.key IS NULL OR NOT {_VALID.format('r.key')} THEN 'invalid_key'
+       WHEN NOT EXISTS (SELECT 1 FROM res_pools p WHERE p.pool_id = r.pool_id) THEN 'unknown_pool' END AS reason
+FROM res_requests r"""

@@ -55,3 +55,27 @@ def load_sales_inputs(spark: SparkSession, base_dir: str, output_dir: str | None
     write_results(triaged.where(F.col("reason").isNotNull()), f"{output_dir}/quarantine", "overwrite")
     accepted = spark.read.parquet(f"{output_dir}/accepted").withColumn("reason", F.lit(None).cast("string"))
     return accepted.unionByName(spark.read.parquet(f"{output_dir}/quarantine"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRIAGED_SALES_SQL = """SELECT DISTINCT s.id, s.dt, s.employee_id, s.amount, s.loaded_at,
+  CASE WHEN s.dt IS NULL THEN 'missing_dt' WHEN s.employee_id IS NULL THEN 'missing_employee'
+       WHEN NOT EXISTS (SELECT 1 FROM employees e WHERE e.id = s.employee_id) THEN 'unknown_employee' END AS reason
+FROM sale_facts s"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'primary_key' AS rule, 'fact_history' AS table_name, 'id_pack,id_fact' AS columns,
+  (SELECT COUNT(*) FROM (SELECT 1 FROM fact_history GROUP BY id_pack, id_fact HAVING COUNT(*) > 1)) AS violations
+UNION ALL SELECT 'primary_key', 'res_requests', 'seq', (SELECT COUNT(*) FROM (SELECT 1 FROM res_requests GROUP BY seq HAVING COUNT(*) > 1))
+UNION ALL SELECT 'primary_key', 'sale_facts', 'id', (SELECT COUNT(*) FROM (SELECT 1 FROM sale_facts GROUP BY id HAVING COUNT(*) > 1))
+UNION ALL SELECT 'unique', 'res_active', 'pool_id,key', (SELECT COUNT(*) FROM (SELECT 1 FROM res_active GROUP BY pool_id, key HAVING COUNT(*) > 1))
+UNION ALL SELECT 'unique', 'res_active', 'idr', (SELECT COUNT(*) FROM (SELECT 1 FROM res_active GROUP BY idr HAVING COUNT(*) > 1))
+UNION ALL SELECT 'max_length', 'res_requests', 'key', (SELECT COUNT(*) FROM res_requests WHERE length(key) > 11)
+UNION ALL SELECT 'max_length', 'res_requests', 'idr', (SELECT COUNT(*) FROM res_requests WHERE length(idr) > 32)
+UNION ALL SELECT 'max_length', 'fact_history', 'col_v1', (SELECT COUNT(*) FROM fact_history WHERE length(col_v1) > 100)
+UNION ALL SELECT 'foreign_key', 'employees', 'region_id', (SELECT COUNT(*) FROM employees e WHERE e.region_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sale_regions r WHERE r.id = e.region_id))
+UNION ALL SELECT 'foreign_key', 'sale_facts', 'employee_id', (SELECT COUNT(*) FROM sale_facts s WHERE s.employee_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.id = s.employee_id))
+"""
