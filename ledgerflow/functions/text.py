@@ -39,7 +39,7 @@ def render_decimal(col: Column) -> Column:
 def render_floating(col: Column) -> Column:
     """Plain text of a float or double: exact decimal expansion of its shortest form."""
     # A double's string form may use an exponent; going through a wide decimal removes it.
-    as_decimal = F.try_cast(col.cast("string"), T.DecimalType(38, 18))
+    as_decimal = col.cast("string").try_cast(T.DecimalType(38, 18))
     return F.when(col.isNull(), None).otherwise(
         F.coalesce(render_decimal(as_decimal), col.cast("string")))
 
