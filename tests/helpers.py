@@ -96,3 +96,14 @@ def reservation_model(requests, pools, active, ops=("reserve", "cancel")):
 
 def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from helpers import assert_same, duck
+from helpers import assert_same, duck, plan_text
 from ledgerflow.functions.text import render_value
 from ledgerflow.operators import compare as C
 from ledgerflow.operators import history as H
@@ -205,5 +205,5 @@ def test_jobs_agree_with_duckdb(spark, data_root, name, folder):
 
 def test_stored_history_prunes_by_pack(spark, sf_dir):
     stored = P.load_fact_history(spark, sf_dir)
-    plan = stored.where(F.col("id_pack") == 2)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(id_pack" in plan and "= 2)" in plan
+    plan = plan_text(stored.where(F.col("id_pack") == 2))
+    assert "PartitionFilters: [isnotnull(id_pack" in plan and "(id_pack#" in plan and " = 2)]" in plan
