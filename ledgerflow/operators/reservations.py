@@ -63,10 +63,11 @@ def validate_keys(requests: DataFrame, key_col: str = "key", pattern: str = ELEV
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per ``seq``: a repeated delivery is an identical row, decided once.
 
-    ``dropDuplicates`` is a map-side combined aggregate, so many copies of one request are
-    collapsed in each task before the shuffle.
+    A ``distinct`` over the request columns is a map-side combined hash aggregate, so many
+    copies of one request are collapsed in each task before the shuffle (a ``dropDuplicates``
+    on ``seq`` alone would keep text columns in aggregation buffers and sort instead).
     """
-    return requests.select(*REQUEST_COLUMNS).dropDuplicates(["seq"])
+    return requests.select(*REQUEST_COLUMNS).distinct()
 
 
 def screen(requests: DataFrame, pools: DataFrame) -> DataFrame:
