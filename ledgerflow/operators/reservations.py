@@ -363,6 +363,24 @@ def distinct_requesters(requests: DataFrame, relative_error: float = 0.01) -> Da
         F.approx_count_distinct("key", relative_error).cast("double").alias("distinct_keys"))
 
 
+def key_profile(outcomes: DataFrame) -> DataFrame:
+    """Per person key (as sent): pools asked, requests, grants, releases and refusals.
+
+    One aggregate with partial aggregation, so a key sending a huge share of the requests is
+    combined map-side. ``invalid`` counts requests whose key failed the format check.
+    """
+    status, op = F.col("status"), F.col("op")
+    return (outcomes.groupBy("key")
+            .agg(F.count_distinct("pool_id").alias("pools"), F.count(F.lit(1)).alias("requests"),
+                 F.count_if((op == RESERVE) & (status == OK)).alias("granted"),
+                 F.count_if((op == CANCEL) & (status == OK)).alias("released"),
+                 F.count_if(status == FULL).alias("refused_full"),
+                 F.count_if(status == HELD).alias("refused_held"),
+                 F.count_if(status == NOT_FOUND).alias("cancel_not_found"),
+                 F.count_if(status == INVALID).alias("invalid"),
+                 F.count_if(status == NO_POOL).alias("unknown_pool")))
+
+
 def triage_requests(requests: DataFrame, pools: DataFrame) -> DataFrame:
     """Distinct requests with a ``reason`` to set them aside: ``invalid_key``, ``unknown_pool``
     or NULL for an accepted request."""

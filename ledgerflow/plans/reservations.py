@@ -76,6 +76,11 @@ def outcome_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.outcome_summary(RS.replay_requests(*_inputs(spark, base_dir)))
 
 
+def reservation_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person key: pools asked, requests, grants, releases and refusals by reason."""
+    return RS.key_profile(RS.replay_requests(*_inputs(spark, base_dir)))
+
+
 def pool_counter_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pools whose stored counter disagrees with their held reservations."""
     _, pools, active = _inputs(spark, base_dir)

@@ -209,3 +209,16 @@ def test_batch_run_stores_every_output(spark, sf_dir, scratch):
     assert spark.read.parquet(f"{scratch}/pools").count() == spark.read.parquet(os.path.join(sf_dir, "res_pools.parquet")).count()
     held = spark.read.parquet(f"{scratch}/active")
     assert held.count() == held.select("idr").distinct().count() == held.select("pool_id", "key").distinct().count()
+
+
+def test_key_profile_against_brute_force(spark, sf_dir):
+    outcomes = P.replay_requests(spark, sf_dir).toPandas()
+    got = {r.key: tuple(r)[1:] for r in P.reservation_key_profile(spark, sf_dir).collect()}
+    expected = {}
+    for key, g in outcomes.groupby(outcomes["key"].fillna("<no key>"), dropna=False):
+        k = None if key == "<no key>" else key
+        expected[k] = (g.pool_id.nunique(), len(g), int(((g.op == "reserve") & (g.status == 0)).sum()),
+                       int(((g.op == "cancel") & (g.status == 0)).sum()), int((g.status == 1).sum()),
+                       int((g.status == 3).sum()), int((g.status == 4).sum()), int((g.status == 2).sum()),
+                       int((g.status == 9).sum()))
+    assert got == expected
