@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.functions.text import blank_to_null, render_value, type_label
 
-# Placeholders that the host database's comparison used for NULL. Comparing through them
-# misses a change between NULL and the placeholder itself.
+# Placeholder values that stand for NULL in placeholder mode (``null_sentinels=True``).
+# Comparing through them misses a change between NULL and the placeholder itself.
 NULL_TEXT = "#NULL#"
 NULL_NUMBER = Decimal("-999999999999")
 NULL_DATE = dt.datetime(1900, 1, 1)

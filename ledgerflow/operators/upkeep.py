@@ -16,7 +16,8 @@ def conform(df: DataFrame, schema: T.StructType, defaults: Mapping | None = None
     """Rows of ``df`` in the columns and types of ``schema``.
 
     Columns missing from ``df`` take ``defaults`` (a value or Column), else NULL; explicit NULLs
-    are kept. Text columns in ``empty_as_null`` turn ``''`` into NULL, as the host database did.
+    are kept. Text columns in ``empty_as_null`` turn ``''`` into NULL (databases that store an
+    empty string as NULL).
     ``dedupe_on`` keeps one row per value of those columns (repeated deliveries of a row).
     A column that is not nullable in ``schema`` but holds a NULL fails the job.
     """

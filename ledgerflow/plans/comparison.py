@@ -50,9 +50,9 @@ def diff_status(spark: SparkSession, base_dir: str, old: int = 1, new: int = 2)
     return compare.diff_status(_history(spark, base_dir), old, new, KEY, VERSION, ATTRIBUTES)
 
 
-def diff_status_reference_nulls(spark: SparkSession, base_dir: str, old: int = 1,
+def diff_status_placeholder_nulls(spark: SparkSession, base_dir: str, old: int = 1,
                                 new: int = 2) -> DataFrame:
-    """Statuses with NULLs compared through placeholder values, as the host database did."""
+    """Statuses with NULLs compared through placeholder values (placeholder mode)."""
     return compare.diff_status(_history(spark, base_dir), old, new, KEY, VERSION, ATTRIBUTES,
                                null_sentinels=True)
 
@@ -160,9 +160,9 @@ def write_statuses(spark: SparkSession, base_dir: str, old: int = 1, new: int =
     return spark.read.parquet(output_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Written in the shape of the original comparison (one join per status, one query per
-# column), so that it checks the single-pass plans above independently.
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
+# Written as one join per status and one query per column, so that it checks the
+# single-pass plans above independently.
 
 # Plain text of a decimal: no trailing fractional zeros, no zero before the point.
 _NUMBER_TEXT = r"regexp_replace(regexp_replace(CAST({0} AS VARCHAR), '(\.[0-9]*[1-9])0+$|\.0+$', '\1'), '^(-?)0\.', '\1.')"

@@ -60,7 +60,7 @@ def top_per_group(spark: SparkSession, base_dir: str, start=FEB_2024[0], end=FEB
 
 def top_per_group_nulls_first(spark: SparkSession, base_dir: str, start=FEB_2024[0],
                               end=FEB_2024[1]) -> DataFrame:
-    """The best seller with the host database's ordering, where an all-NULL total ranks first."""
+    """The best seller with descending order putting an all-NULL total first."""
     return R.top_per_group(_period_totals(spark, base_dir, start, end), ["region_id"],
                            "total_amount", ["employee_id"], nulls_first=True)
 
@@ -177,9 +177,9 @@ def best_customer_per_nation(spark: SparkSession, base_dir: str, start=FEB_1996[
     return best.select("n_nationkey", "n_name", "c_custkey", "c_name", "total_amount")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# In the shape of the original reports: a calendar cross joined with the entities and a
-# range join to the sales, aggregated after joining.
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
+# A calendar cross joined with the entities and a range join to the sales, aggregated
+# after joining: a different plan from the one above, for checking it.
 
 _NUMBER_TEXT = r"regexp_replace(regexp_replace(CAST({0} AS VARCHAR), '(\.[0-9]*[1-9])0+$|\.0+$', '\1'), '^(-?)0\.', '\1.')"
 

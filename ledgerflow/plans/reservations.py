@@ -132,10 +132,10 @@ def reservation_batch_run(spark: SparkSession, base_dir: str, output_dir: str |
     return outcomes
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# The original procedures decide one call at a time under a lock on the pool's row. This
-# SQL does the same with a recursive walk through each pool's requests in seq order,
-# carrying the counter and the held 'key|id' pairs in a list.
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
+# Decides one request at a time, as a lock on the pool's row would: a recursive walk
+# through each pool's requests in seq order, carrying the counter and the held 'key|id'
+# pairs in a list.
 
 _VALID = "regexp_full_match({0}, '[0-9]{{11}}')"
 

@@ -57,7 +57,7 @@ def load_sales_inputs(spark: SparkSession, base_dir: str, output_dir: str | None
     return accepted.unionByName(spark.read.parquet(f"{output_dir}/quarantine"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 TRIAGED_SALES_SQL = """SELECT DISTINCT s.id, s.dt, s.employee_id, s.amount, s.loaded_at,
   CASE WHEN s.dt IS NULL THEN 'missing_dt' WHEN s.employee_id IS NULL THEN 'missing_employee'

@@ -51,7 +51,7 @@ VALID_KEY = re.compile(r"[0-9]{11}")
 
 
 def reservation_model(requests, pools, active, ops=("reserve", "cancel")):
-    """Request-by-request reference: statuses and ids by seq, final counters, held pairs.
+    """Request-by-request model: statuses and ids by seq, final counters, held pairs.
 
     ``requests`` are tuples (seq, pool_id, op, key, idr); ``pools`` (pool_id, max, current);
     ``active`` (pool_id, key, idr).

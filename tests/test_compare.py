@@ -185,7 +185,7 @@ COMPARISON_SQL = {
     "added_rows": P.ADDED_FACTS_SQL, "deleted_rows": P.DELETED_FACTS_SQL, "diff_status": P.CHANGED_FACTS_SQL,
     "diff_columns": P.CHANGED_CELLS_SQL, "render_values": P.RENDERED_VALUES_SQL,
     "compare_snapshots": P.STATUSES_WITH_CELLS_SQL,
-    "diff_status_reference_nulls": P.CHANGED_FACTS_PLACEHOLDER_NULLS_SQL,
+    "diff_status_placeholder_nulls": P.CHANGED_FACTS_PLACEHOLDER_NULLS_SQL,
     "diff_status_empty_strict": P.CHANGED_FACTS_EMPTY_STRICT_SQL,
     "consecutive_pack_changes": P.CONSECUTIVE_STATUSES_SQL, "column_change_counts": P.COLUMN_CHANGE_COUNTS_SQL,
     "consecutive_cell_changes": P.CONSECUTIVE_CELLS_SQL, "fact_version_ranges": P.VERSION_RANGES_SQL,

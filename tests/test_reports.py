@@ -1,4 +1,4 @@
-"""Sales reports: the reference's seed data, decisions on NULLs, ties and periods, and
+"""Sales reports: a small seed data set, decisions on NULLs, ties and periods, and
 agreement with DuckDB."""
 
 from __future__ import annotations

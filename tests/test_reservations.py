@@ -1,4 +1,4 @@
-"""Reservations: the reference's call sequence, each decision rule, and agreement with a
+"""Reservations: a fixed call sequence, each decision rule, and agreement with a
 request-by-request model on random and on real tables."""
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def decided(df):
     return {r.seq: (r.status, r.idr) for r in df.collect()}
 
 
-# The test sequence of the original scripts: one pool of five places.
+# A fixed call sequence against one pool of five places.
 SCENARIO = ([(1, 1, "reserve", "11111111111", None), (2, 1, "reserve", "11111111111", None),
              (3, 1, "reserve", "123", None)]
             + [(3 + i, 1, "reserve", f"{i:011d}", None) for i in range(1, 11)]
