@@ -50,8 +50,9 @@ OUTCOME_COLUMNS = REQUEST_COLUMNS + ["status"]
 
 # Pools are broadcast to the request scan after counting them, up to this many rows.
 MAX_BROADCAST_POOLS = 2_000_000
-# Buckets a pool's candidates are spread over when picking its first R of them.
-DEFAULT_SALT_BUCKETS = 64
+# Bucket counts, level by level, that a pool's candidates are spread over when picking its
+# first R of them: each level keeps at most R rows per bucket, the last level ranks the pool.
+DEFAULT_SALT_LEVELS = (64, 8)
 
 
 def validate_keys(requests: DataFrame, key_col: str = "key", pattern: str = ELEVEN_DIGITS) -> DataFrame:
@@ -96,7 +97,7 @@ def _settled(screened: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reserves only
 
 def reserve_batch(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
-                  salt_buckets: int = DEFAULT_SALT_BUCKETS, id_salt: str | None = None) -> DataFrame:
+                  salt_levels=DEFAULT_SALT_LEVELS, id_salt: str | None = None) -> DataFrame:
     """Decide the reserve requests as one batch: first come first served, one per key.
 
     With ``R = max(limit - counter, 0)`` places left in a pool, the candidates are each key's
@@ -105,9 +106,11 @@ def reserve_batch(requests: DataFrame, pools: DataFrame, active: DataFrame | Non
     later request finds the pool full (1). Otherwise a winner gets 0 and any other request 3.
     This equals replaying the reserves one by one, with no sequential step.
 
-    The cutoff is found per ``(pool, salt)`` bucket first (keeping at most ``R`` rows of each),
-    then over the survivors, so a pool with a third of all requests is ranked by many tasks
-    and the final ranking sees at most ``salt_buckets * R`` rows.
+    The cutoff is found level by level: the candidates are ranked per ``(pool, bucket)`` with
+    ``salt_levels[0]`` buckets and at most ``R`` rows of each bucket survive, then again with
+    the next (smaller) bucket count, and finally per pool. A pool with a third of all requests
+    is thus ranked by many tasks, and no step ranks more than ``R`` times the previous level's
+    bucket count for one pool.
     """
     screened = screen(requests.where(F.col("op") == F.lit(RESERVE)), pools)
     pending = screened.where(F.col("_pre").isNull())
@@ -124,13 +127,16 @@ def reserve_batch(requests: DataFrame, pools: DataFrame, active: DataFrame | Non
     small = pools.count() <= MAX_BROADCAST_POOLS
     places = F.broadcast(places) if small else places
     candidates = firsts.where(~F.col("_holds")).join(places, "pool_id", "inner")
-    salt = F.pmod(F.xxhash64("key"), F.lit(salt_buckets))
-    by_bucket = Window.partitionBy("pool_id", "_salt").orderBy("_first")
+    survivors = candidates
+    for level, buckets in enumerate(salt_levels):
+        salt = F.pmod(F.xxhash64(F.col("key"), F.lit(level)), F.lit(buckets))
+        by_bucket = Window.partitionBy("pool_id", "_salt").orderBy("_first")
+        survivors = (survivors.withColumn("_salt", salt)
+                     .withColumn("_rank", F.row_number().over(by_bucket))
+                     .where(F.col("_rank") <= F.col("_places"))
+                     .drop("_salt", "_rank"))
     by_pool = Window.partitionBy("pool_id").orderBy("_first")
-    cutoffs = (candidates.withColumn("_salt", salt)
-               .withColumn("_rank", F.row_number().over(by_bucket))
-               .where(F.col("_rank") <= F.col("_places"))
-               .withColumn("_rank", F.row_number().over(by_pool))
+    cutoffs = (survivors.withColumn("_rank", F.row_number().over(by_pool))
                .where(F.col("_rank") == F.col("_places"))
                .select("pool_id", F.col("_first").alias("_cutoff")))
     cutoffs = F.broadcast(cutoffs) if small else cutoffs

@@ -122,7 +122,9 @@ def test_repeated_delivery_decided_once(spark):
 def test_salted_cutoff_matches_one_bucket(spark):
     rows = [(s, 1, "reserve", f"{s % 37:011d}", None) for s in range(1, 300)]
     req, pool = requests(spark, rows), pools(spark, [(1, 20, 3)])
-    assert decided(RS.reserve_batch(req, pool, salt_buckets=1)) == decided(RS.reserve_batch(req, pool, salt_buckets=16))
+    one_step = decided(RS.reserve_batch(req, pool, salt_levels=()))
+    assert one_step == decided(RS.reserve_batch(req, pool, salt_levels=(16,)))
+    assert one_step == decided(RS.reserve_batch(req, pool, salt_levels=(32, 4)))
 
 
 KEYS = ["11111111111", "22222222222", "33333333333", "44444444444", "1234"]
