@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.functions.text import blank_to_null, render_value, type_label
 
 # Placeholder values that stand for NULL in placeholder mode (``null_sentinels=True``).
@@ -135,23 +134,32 @@ def _single_pair(rows: DataFrame, spec: CompareSpec, old, new) -> DataFrame:
                        F.when(ordinal == 0, F.lit(new)).alias("_next_version"))
 
 
-def version_list(rows: DataFrame, version_col: str) -> DataFrame:
+def version_list(rows: DataFrame, version_col: str,
+                 max_versions: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
     """Distinct versions with their position and neighbours, smallest first.
 
-    The list has one row per version, so the global ordering window runs over that small
-    aggregate only.
+    The versions are counted first; up to ``max_versions`` of them (the usual case: one per
+    snapshot) are collected and returned as a small broadcast frame. Beyond that bound they are
+    ranked with a window over the distinct list and joined with a shuffle instead.
     """
+    versions = rows.select(version_col).distinct()
+    if versions.count() <= max_versions:
+        values = sorted(r[0] for r in versions.collect())
+        last = len(values) - 1
+        data = [(v, i, values[i - 1] if i > 0 else None, values[i + 1] if i < last else None)
+                for i, v in enumerate(values)]
+        vtype = rows.schema[version_col].dataType
+        schema = T.StructType([T.StructField(version_col, vtype), T.StructField("_ord", T.IntegerType()),
+                               T.StructField("_prev_version", vtype), T.StructField("_next_version", vtype)])
+        return F.broadcast(rows.sparkSession.createDataFrame(data, schema))
     order = Window.orderBy(version_col)
-    return (rows.select(version_col).distinct()
-            .select(version_col,
-                    (F.row_number().over(order) - 1).alias("_ord"),
-                    F.lag(version_col).over(order).alias("_prev_version"),
-                    F.lead(version_col).over(order).alias("_next_version")))
+    return versions.select(version_col, (F.row_number().over(order) - 1).alias("_ord"),
+                           F.lag(version_col).over(order).alias("_prev_version"),
+                           F.lead(version_col).over(order).alias("_next_version"))
 
 
 def _consecutive(rows: DataFrame, spec: CompareSpec) -> DataFrame:
-    versions = broadcast_if_small(version_list(rows, spec.version_col), MAX_BROADCAST_VERSIONS)
-    return rows.join(versions, spec.version_col, "inner")
+    return rows.join(version_list(rows, spec.version_col), spec.version_col, "inner")
 
 
 def windowed_history(history: DataFrame, keys, version_col: str, columns=None, *, old=None,
