@@ -180,12 +180,13 @@ walk(pool_id, rn, mx, cnt, held, seq, status, out_idr) AS (
                 THEN upper(md5(CAST(q.pool_id AS VARCHAR) || ':' || CAST(q.seq AS VARCHAR))) END
          ELSE q.idr END
   FROM walk w JOIN pend q ON q.pool_id = w.pool_id AND q.rn = w.rn + 1),
+steps AS MATERIALIZED (SELECT * FROM walk),
 outcomes AS MATERIALIZED (
   SELECT q.seq, q.pool_id, q.op, q.key, w.out_idr AS idr, q.ts, w.status
-  FROM walk w JOIN pend q ON q.pool_id = w.pool_id AND q.rn = w.rn WHERE w.rn > 0
+  FROM steps w JOIN pend q ON q.pool_id = w.pool_id AND q.rn = w.rn WHERE w.rn > 0
   UNION ALL
   SELECT seq, pool_id, op, key, CASE WHEN op = 'reserve' THEN NULL ELSE idr END, ts, pre FROM scr WHERE pre IS NOT NULL),
-final AS MATERIALIZED (SELECT pool_id, arg_max(cnt, rn) AS cnt, arg_max(held, rn) AS held FROM walk GROUP BY pool_id)
+final AS MATERIALIZED (SELECT pool_id, arg_max(cnt, rn) AS cnt, arg_max(held, rn) AS held FROM steps GROUP BY pool_id)
 """
 
 
@@ -216,9 +217,11 @@ HELD_AFTER_SQL = _ALL + """, held AS (
 SELECT h.pool_id, h.key, h.idr, COALESCE(a.created_at, o.ts) AS created_at FROM held h
 LEFT JOIN res_active a ON a.pool_id = h.pool_id AND a.key = h.key AND a.idr = h.idr
 LEFT JOIN outcomes o ON o.op = 'reserve' AND o.status = 0 AND o.idr = h.idr"""
-POOL_COUNTERS_SQL = _ALL + """, counters AS (SELECT pool_id, cnt FROM final)
-SELECT p.pool_id, p.max_reservations, COALESCE(c.cnt, p.current_reservations) AS current_reservations
-FROM counters c RIGHT JOIN res_pools p ON c.pool_id = p.pool_id"""
+# The condition on ``outcomes`` only makes DuckDB evaluate the walk through its materialized
+# outcomes first, which is much faster than aggregating the recursive CTE directly.
+POOL_COUNTERS_SQL = _ALL + """SELECT p.pool_id, p.max_reservations, COALESCE(f.cnt, p.current_reservations) AS current_reservations
+FROM res_pools p LEFT JOIN final f ON f.pool_id = p.pool_id
+WHERE (SELECT COUNT(*) FROM outcomes) >= 0"""
 STATUS_COUNTS_SQL = _ALL + "SELECT pool_id, op, status, COUNT(*) AS requests FROM outcomes GROUP BY ALL"
 SELLOUT_SQL = _ALL + """SELECT p.pool_id, MIN(o.seq) FILTER (WHERE o.status = 1) AS first_full_seq,
   arg_min_null(o.ts, o.seq) FILTER (WHERE o.status = 1) AS first_full_ts, COUNT(*) FILTER (WHERE o.status = 0) AS granted
