@@ -45,6 +45,13 @@ def clean_sales(facts: DataFrame, key: str, time_col: str, amount_col: str, star
     return sales.select(F.col(key).alias("_key"), F.col(time_col).alias("_time"), amount.alias("_amount"))
 
 
+def month_spine(spark, as_of=None, months: int = 12) -> DataFrame:
+    """The first days of the ``months`` full months before the month of ``as_of``, one row each
+    (column ``month``), oldest first. A fixed, parameter-sized frame: safe to broadcast."""
+    start, _ = month_window(as_of, months)
+    return spark.range(1).select(F.explode(month_starts(start, months)).alias("month"))
+
+
 def monthly_figures(sales: DataFrame) -> DataFrame:
     """Per ``(_key, _month)``: sales count, sum, count of amounts and maximum."""
     return (sales.groupBy("_key", month_start(F.col("_time")).alias("_month"))

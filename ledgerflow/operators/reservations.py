@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -196,22 +197,39 @@ class PoolState:
         self.pool_id, self.limit, self.counter = pool_id, limit, counter
         self.held = held if held is not None else {}
 
-    def reserve(self, seq: int, key: str, id_salt: str | None = None) -> tuple[int, str | None]:
-        if self.counter >= self.limit:
-            return FULL, None
-        if key in self.held:
-            return HELD, None
-        rid = reservation_id_text(self.pool_id, seq, id_salt)
-        self.held[key] = rid
-        self.counter += 1
-        return OK, rid
-
-    def cancel(self, key: str, idr) -> int:
-        if idr is None or self.held.get(key) != idr:
-            return NOT_FOUND
-        del self.held[key]
-        self.counter = max(self.counter - 1, 0)
-        return OK
+    def decide(self, seqs, ops, keys, idrs, id_salt: str | None = None):
+        """Decide requests of this pool in the order given (ascending ``seq``).
+
+        Returns lists of statuses, ids (issued for a granted reserve, as supplied for a cancel)
+        and the counter after each request. The loop keeps the state in local variables; it is
+        the only per-row Python of the reservation jobs.
+        """
+        limit, counter, held, pool = self.limit, self.counter, self.held, self.pool_id
+        statuses, ids, counters = [], [], []
+        for seq, op, key, idr in zip(seqs, ops, keys, idrs):
+            if op == RESERVE:
+                if counter >= limit:
+                    status, rid = FULL, None
+                elif key in held:
+                    status, rid = HELD, None
+                else:
+                    rid = reservation_id_text(pool, int(seq), id_salt)
+                    held[key] = rid
+                    counter += 1
+                    status = OK
+            else:
+                rid = idr
+                if idr is not None and held.get(key) == idr:
+                    del held[key]
+                    counter = counter - 1 if counter > 0 else 0
+                    status = OK
+                else:
+                    status = NOT_FOUND
+            statuses.append(status)
+            ids.append(rid)
+            counters.append(counter)
+        self.counter = counter
+        return statuses, ids, counters
 
 
 def _decide_sorted(id_salt: str | None):
@@ -219,35 +237,35 @@ def _decide_sorted(id_salt: str | None):
 
     Seed rows (``_kind`` 0) load a pool's held reservations; requests (``_kind`` 1) are decided
     in order. Only the current pool's state is kept, so memory is bounded by one pool's held
-    reservations, whatever the number of its requests.
+    reservations, whatever the number of its requests. Each Arrow batch is split into runs of
+    one pool, and each run is decided in one call.
     """
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = None
         for pdf in batches:
-            out_status, out_idr, out_counter, keep = [], [], [], []
-            pools, kinds = pdf["pool_id"].tolist(), pdf["_kind"].tolist()
-            seqs, ops, keys, idrs = pdf["seq"].tolist(), pdf["op"].tolist(), pdf["key"].tolist(), pdf["idr"].tolist()
-            limits, counters = pdf["_max"].tolist(), pdf["_current"].tolist()
-            for i, pool in enumerate(pools):
-                if state is None or state.pool_id != pool:
-                    state = PoolState(pool, int(limits[i]), int(counters[i]))
-                if kinds[i] == 0:
-                    state.held[keys[i]] = idrs[i]
-                    continue
-                keep.append(i)
-                if ops[i] == RESERVE:
-                    status, rid = state.reserve(int(seqs[i]), keys[i], id_salt)
-                else:
-                    status, rid = state.cancel(keys[i], idrs[i]), idrs[i]
-                out_status.append(status)
-                out_idr.append(rid)
-                out_counter.append(state.counter)
-            if keep:
-                rows = pdf.iloc[keep]
+            pools = pdf["pool_id"].to_numpy()
+            kinds = pdf["_kind"].to_numpy()
+            starts = [0, *(np.flatnonzero(pools[1:] != pools[:-1]) + 1).tolist(), len(pdf)]
+            statuses, ids, counters = [], [], []
+            for a, b in zip(starts[:-1], starts[1:]):
+                if state is None or state.pool_id != pools[a]:
+                    state = PoolState(int(pools[a]), int(pdf["_max"].iat[a]), int(pdf["_current"].iat[a]))
+                run = pdf.iloc[a:b]
+                seeds = kinds[a:b] == 0
+                if seeds.any():
+                    state.held.update(zip(run["key"][seeds].tolist(), run["idr"][seeds].tolist()))
+                requests = run[~seeds]
+                decided = state.decide(requests["seq"].tolist(), requests["op"].tolist(),
+                                       requests["key"].tolist(), requests["idr"].tolist(), id_salt)
+                statuses += decided[0]
+                ids += decided[1]
+                counters += decided[2]
+            rows = pdf[kinds == 1]
+            if len(rows):
                 yield pd.DataFrame({
                     "seq": rows["seq"].to_numpy(), "pool_id": rows["pool_id"].to_numpy(),
-                    "op": rows["op"].to_numpy(), "key": rows["key"].to_numpy(), "idr": out_idr,
-                    "ts": rows["ts"].to_numpy(), "status": out_status, "counter": out_counter})
+                    "op": rows["op"].to_numpy(), "key": rows["key"].to_numpy(), "idr": ids,
+                    "ts": rows["ts"].to_numpy(), "status": statuses, "counter": counters})
     return decide
 
 
@@ -262,8 +280,10 @@ def replay_decisions(requests: DataFrame, pools: DataFrame, active: DataFrame |
         cfg = broadcast_if_small(
             pools.select("pool_id", F.col("max_reservations").alias("_max"),
                          F.col("current_reservations").alias("_current")), MAX_BROADCAST_POOLS)
+        # Seeds sort before the pool's requests by ``_kind``; a non-NULL ``seq`` keeps the column
+        # integral in pandas.
         seeds = active.join(cfg, "pool_id", "inner").select(
-            F.lit(None).cast("long").alias("seq"), "pool_id", F.lit(None).cast("string").alias("op"),
+            F.lit(-1).cast("long").alias("seq"), "pool_id", F.lit(None).cast("string").alias("op"),
             "key", "idr", F.lit(None).cast("timestamp_ntz").alias("ts"), "_max", "_current",
             F.lit(0).alias("_kind"))
         pending = pending.unionByName(seeds)

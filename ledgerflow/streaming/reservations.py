@@ -72,20 +72,15 @@ class PoolProcessor(StatefulProcessor):
             limit, counter = int(pdf["_max"].iloc[0]), int(pdf["_current"].iloc[0])
             held, max_seq, decided = {}, None, 0
         pool = PoolState(pool_id, int(limit), int(counter), held)
-        statuses, ids, counters, numbers, late = [], [], [], [], []
-        for seq, op, person, idr in zip(pdf["seq"].tolist(), pdf["op"].tolist(),
-                                        pdf["key"].tolist(), pdf["idr"].tolist()):
+        seqs = pdf["seq"].tolist()
+        late = []
+        for seq in seqs:
             late.append(max_seq is not None and seq < max_seq)
             max_seq = seq if max_seq is None else max(max_seq, seq)
-            if op == RESERVE:
-                status, rid = pool.reserve(int(seq), person, self.id_salt)
-            else:
-                status, rid = pool.cancel(person, idr), idr
-            decided += 1
-            statuses.append(status)
-            ids.append(rid)
-            counters.append(pool.counter)
-            numbers.append(decided)
+        statuses, ids, counters = pool.decide(seqs, pdf["op"].tolist(), pdf["key"].tolist(),
+                                              pdf["idr"].tolist(), self.id_salt)
+        numbers = list(range(decided + 1, decided + len(seqs) + 1))
+        decided += len(seqs)
         self.state.update((pool.limit, pool.counter, list(pool.held.keys()), list(pool.held.values()),
                            int(max_seq), int(decided)))
         yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pool_id": pdf["pool_id"].to_numpy(),
@@ -97,8 +92,8 @@ class PoolProcessor(StatefulProcessor):
         pass
 
 
-def decide_stream(stream: DataFrame, pools: DataFrame, active: DataFrame | None = None,
-                  id_salt: str | None = None) -> DataFrame:
+def process_request_stream(stream: DataFrame, pools: DataFrame, active: DataFrame | None = None,
+                           id_salt: str | None = None) -> DataFrame:
     """Streaming decisions (``DECISION_SCHEMA``) for a stream of requests."""
     spark = stream.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
@@ -136,7 +131,7 @@ def run_request_stream(spark: SparkSession, source: str, pools: DataFrame, activ
     reader = spark.readStream.schema(RES_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    decisions = decide_stream(reader.parquet(source), pools, active, id_salt)
+    decisions = process_request_stream(reader.parquet(source), pools, active, id_salt)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         path = batch_path(f"{output_dir}/decisions", batch_id)

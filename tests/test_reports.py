@@ -155,3 +155,10 @@ def test_views_are_queryable_by_name(spark, sf_dir):
     P.register_report_views(spark, sf_dir)
     assert spark.sql(f"SELECT COUNT(*) AS n FROM {P.MONTHLY_VIEW}").first().n == \
         spark.read.parquet(f"{sf_dir}/employees.parquet").count() * 12
+
+
+def test_month_spine_lists_full_months_before_as_of(spark):
+    months = [r.month for r in R.month_spine(spark, dt.date(2024, 3, 15)).collect()]
+    assert months[0] == dt.date(2023, 3, 1) and months[-1] == dt.date(2024, 2, 1) and len(months) == 12
+    assert [r.month for r in R.month_spine(spark, dt.date(2024, 1, 31), months=2).collect()] == [
+        dt.date(2023, 11, 1), dt.date(2023, 12, 1)]
