@@ -65,16 +65,6 @@ def register_views(spark: SparkSession, reports: Mapping[str, DataFrame]) -> lis
     return list(reports)
 
 
-def _key_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Number of key values held by more than one row."""
-    return (df.groupBy(*cols).count().where(F.col("count") > 1)
-            .agg(F.count(F.lit(1)).alias("violations")))
-
-
-def _length_violations(df: DataFrame, col: str, limit: int) -> DataFrame:
-    return df.agg(F.count_if(F.char_length(F.col(col)) > limit).alias("violations"))
-
-
 def _reference_violations(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows whose non-NULL ``col`` has no match in ``parent``; parent keys are de-duplicated
     (an aggregate) before the anti join, so a repeated parent key cannot skew it."""
@@ -84,6 +74,40 @@ def _reference_violations(df: DataFrame, col: str, parent: DataFrame, parent_col
             .agg(F.count(F.lit(1)).alias("violations")))
 
 
+def _table_rules(df: DataFrame, key_rules, length_rules) -> DataFrame:
+    """Key and length rules of one table in as few passes as possible.
+
+    The first key rule groups by its key (map-side combined); the length rules ride along as
+    per-group counts, so the table is read once for both. Further key rules of the same table
+    need their own grouping. Returns ``(rule, table_name, columns, violations)``.
+    """
+    parts = []
+    lengths = [F.count_if(F.char_length(F.col(col)) > limit).alias(f"_len{i}")
+               for i, (_, _, col, limit) in enumerate(length_rules)]
+    for j, (rule, table, cols) in enumerate(key_rules):
+        extra = lengths if j == 0 else []
+        grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), *extra)
+        totals = grouped.agg(F.count_if(F.col("_n") > 1).alias("violations"),
+                             *[F.sum(f"_len{i}").alias(f"_len{i}") for i in range(len(extra))])
+        parts.append((totals, rule, table, ",".join(cols), len(extra)))
+    if not key_rules and length_rules:
+        parts.append((df.agg(*lengths), None, None, None, len(lengths)))
+    out = []
+    for totals, rule, table, cols, n_lengths in parts:
+        rows = []
+        if rule is not None:
+            rows.append(F.struct(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
+                                 F.lit(cols).alias("columns"), F.col("violations").cast("bigint").alias("violations")))
+        for i in range(n_lengths):
+            _, ltable, lcol, _ = length_rules[i]
+            rows.append(F.struct(F.lit("max_length").alias("rule"), F.lit(ltable).alias("table_name"),
+                                 F.lit(lcol).alias("columns"),
+                                 F.coalesce(F.col(f"_len{i}"), F.lit(0)).cast("bigint").alias("violations")))
+        # One row per pass turned into one row per rule, so the pass stays a single branch.
+        out.append(totals.select(F.inline(F.array(*rows))))
+    return out
+
+
 def check_constraints(primary_keys: Sequence = (), unique: Sequence = (), max_length: Sequence = (),
                       foreign_keys: Sequence = ()) -> DataFrame:
     """Report violations of declared constraints as ``(rule, table_name, columns, violations)``.
@@ -94,22 +118,22 @@ def check_constraints(primary_keys: Sequence = (), unique: Sequence = (), max_le
     * ``foreign_keys``: ``(table_name, df, col, parent_df, parent_col)``; rows with a non-NULL
       value that has no parent.
 
-    One small aggregate job per rule, unioned; each reads only the columns it checks.
+    Rules on the same table (the same DataFrame object) share passes: its length checks are
+    counted in the aggregation of its first key rule. Each pass reads only the columns it checks.
     """
-    parts = []
-
-    def tag(frame, rule, table, columns):
-        return frame.select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                            F.lit(columns).alias("columns"), F.col("violations").cast("bigint"))
-
-    for table, df, cols in primary_keys:
-        parts.append(tag(_key_violations(df, cols), "primary_key", table, ",".join(cols)))
-    for table, df, cols in unique:
-        parts.append(tag(_key_violations(df, cols), "unique", table, ",".join(cols)))
+    tables: dict = {}
+    for rule, items in (("primary_key", primary_keys), ("unique", unique)):
+        for table, df, cols in items:
+            tables.setdefault(id(df), (df, [], []))[1].append((rule, table, list(cols)))
     for table, df, col, limit in max_length:
-        parts.append(tag(_length_violations(df, col, limit), "max_length", table, col))
+        tables.setdefault(id(df), (df, [], []))[2].append(("max_length", table, col, limit))
+    parts = []
+    for df, key_rules, length_rules in tables.values():
+        parts += _table_rules(df, key_rules, length_rules)
     for table, df, col, parent, parent_col in foreign_keys:
-        parts.append(tag(_reference_violations(df, col, parent, parent_col), "foreign_key", table, col))
+        parts.append(_reference_violations(df, col, parent, parent_col).select(
+            F.lit("foreign_key").alias("rule"), F.lit(table).alias("table_name"), F.lit(col).alias("columns"),
+            F.col("violations").cast("bigint")))
     if not parts:
         raise ValueError("no constraints given")
     out = parts[0]

@@ -146,7 +146,9 @@ def load_fact_history(spark: SparkSession, base_dir: str, output_dir: str | None
     """Ingest the packs into a pack-partitioned table without repeats, empty text as NULL."""
     output_dir = output_dir or fresh_path(spark, "fact_history")
     rows = hist.dedupe_versions(_history(spark, base_dir), KEY, VERSION)
-    write_results(rows, output_dir, "overwrite", partition_by=[VERSION])
+    # Range partitioning by (pack, fact) gives each task a contiguous slice, so the writer
+    # opens about one file per task and pack boundary instead of one per task and pack.
+    write_results(rows.repartitionByRange(VERSION, KEY), output_dir, "overwrite", partition_by=[VERSION])
     return spark.read.schema(FACT_HISTORY).parquet(output_dir).select(VERSION, KEY, *ATTRIBUTES)
 
 
