@@ -76,3 +76,12 @@ def pack_stream_compare(spark: SparkSession, base_dir: str, output_dir: str | No
     SP.run_pack_stream(spark, file_glob(table_path(base_dir, "fact_history")), FACT_HISTORY,
                        output_dir, checkpoint_dir, columns=("col_v1", "col_n1", "col_d1"))
     return SP.pack_changes(spark, output_dir)
+
+
+def pack_stream_cells(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                      checkpoint_dir: str | None = None) -> DataFrame:
+    """Changed cells with old and new text of each arriving pack against the previous one."""
+    output_dir, checkpoint_dir = _folders(spark, "pack_cells_stream", output_dir, checkpoint_dir)
+    SP.run_pack_stream(spark, file_glob(table_path(base_dir, "fact_history")), FACT_HISTORY,
+                       output_dir, checkpoint_dir, columns=("col_v1", "col_n1", "col_d1"))
+    return SP.pack_cell_changes(spark, output_dir)

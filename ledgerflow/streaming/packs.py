@@ -14,9 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.compare import consecutive_statuses
+from ledgerflow.operators.compare import STATUS_MODIFIED, cell_changes, pair_versions
+from ledgerflow.session import checkpoint_root
 from ledgerflow.streaming.batches import batch_path, read_batches, run_available
 
+CELLS_SCHEMA = T.StructType([
+    T.StructField("old_pack", T.LongType()),
+    T.StructField("new_pack", T.LongType()),
+    T.StructField("id_fact", T.LongType()),
+    T.StructField("col_name", T.StringType()),
+    T.StructField("col_type", T.StringType()),
+    T.StructField("col_old_value", T.StringType()),
+    T.StructField("col_new_value", T.StringType()),
+])
+
 CHANGES_SCHEMA = T.StructType([
     T.StructField("old_pack", T.LongType()),
     T.StructField("new_pack", T.LongType()),
@@ -45,12 +56,17 @@ def _latest_state(spark: SparkSession, state_dir: str, below: int) -> str | None
 def run_pack_stream(spark: SparkSession, source: str, schema: T.StructType, output_dir: str,
                     checkpoint_dir: str, keys="id_fact", version_col: str = "id_pack",
                     columns=None, max_files_per_trigger: int | None = None) -> None:
-    """Compare every pack available at ``source`` with its predecessor, then stop."""
+    """Compare every pack available at ``source`` with its predecessor, then stop.
+
+    Writes statuses to ``output_dir/changes`` and changed cells to ``output_dir/cells``.
+    """
+    checkpoint_root(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     state_dir, changes_dir = f"{output_dir}/state", f"{output_dir}/changes"
+    cells_dir = f"{output_dir}/cells"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         previous = _latest_state(spark, state_dir, batch_id)
@@ -59,14 +75,26 @@ def run_pack_stream(spark: SparkSession, source: str, schema: T.StructType, outp
         if top is None:
             return
         # The stored state is a single pack, the smallest of this history, so every pair
-        # compared here ends in a pack of this batch.
-        changes = consecutive_statuses(history, keys, version_col, columns)
-        changes.write.mode("overwrite").parquet(batch_path(changes_dir, batch_id))
+        # compared here ends in a pack of this batch. The changed pairs are checkpointed once
+        # and written as statuses and as cells.
+        pairs, spec = pair_versions(history, keys, version_col, columns)
+        changed = (pairs.where(F.col("status") > 0)
+                   .withColumnsRenamed({"old_version": "old_pack", "new_version": "new_pack"})
+                   .checkpoint())
+        changed.select("old_pack", "new_pack", *spec.keys, "status").write.mode("overwrite").parquet(
+            batch_path(changes_dir, batch_id))
+        cell_changes(changed.where(F.col("status") == STATUS_MODIFIED), spec, extra=("old_pack", "new_pack")) \
+            .write.mode("overwrite").parquet(batch_path(cells_dir, batch_id))
         batch.where(F.col(version_col) == F.lit(top)).write.mode("overwrite").parquet(batch_path(state_dir, batch_id))
 
     run_available(stream.writeStream, store, checkpoint_dir)
 
 
+def pack_cell_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All changed cells written so far by :func:`run_pack_stream`."""
+    return read_batches(spark, f"{output_dir}/cells", CELLS_SCHEMA).drop("batch")
+
+
 def pack_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """All statuses written so far by :func:`run_pack_stream`."""
     return read_batches(spark, f"{output_dir}/changes", CHANGES_SCHEMA).drop("batch")

@@ -224,3 +224,11 @@ def test_key_profile_against_brute_force(spark, sf_dir):
                        int((g.status == 3).sum()), int((g.status == 4).sum()), int((g.status == 2).sum()),
                        int((g.status == 9).sum()))
     assert got == expected
+
+
+def test_id_salt_changes_issued_ids_only(spark):
+    req, pool = requests(spark, SCENARIO[:4]), pools(spark, [(1, 5, 0)])
+    plain, salted = decided(RS.replay_requests(req, pool)), decided(RS.replay_requests(req, pool, id_salt="s3cret"))
+    assert {s: v[0] for s, v in plain.items()} == {s: v[0] for s, v in salted.items()}
+    assert salted[1][1] == reservation_id_text(1, 1, "s3cret") != plain[1][1]
+    assert decided(RS.reserve_batch(req, pool, id_salt="s3cret"))[1][1] == salted[1][1]

@@ -91,6 +91,8 @@ def test_pack_stream_equals_batch(spark, data_root, scratch):
             SP.run_pack_stream(spark, f"{scratch}/src/*", FACT_HISTORY, f"{scratch}/out", f"{scratch}/cp",
                                max_files_per_trigger=1)
     assert {tuple(r) for r in SP.pack_changes(spark, f"{scratch}/out").collect()} == expected
+    cells = {tuple(r) for r in compare.consecutive_cells(history).collect()}
+    assert {tuple(r) for r in SP.pack_cell_changes(spark, f"{scratch}/out").collect()} == cells
     whole = f"{scratch}/whole"
     SP.run_pack_stream(spark, file_glob(f"{base}/fact_history.parquet"), FACT_HISTORY, whole, f"{whole}/cp")
     assert {tuple(r) for r in SP.pack_changes(spark, whole).collect()} == expected
