@@ -233,22 +233,26 @@ class PoolState:
 
 
 def _decide_sorted(id_salt: str | None):
-    """``mapInPandas`` function over a partition sorted by ``(pool_id, _kind, seq)``.
+    """``mapInPandas`` function over a partition sorted by ``(pool_id, _bucket, _kind, seq)``.
 
-    Seed rows (``_kind`` 0) load a pool's held reservations; requests (``_kind`` 1) are decided
-    in order. Only the current pool's state is kept, so memory is bounded by one pool's held
-    reservations, whatever the number of its requests. Each Arrow batch is split into runs of
-    one pool, and each run is decided in one call.
+    Seed rows (``_kind`` 0) load the held reservations of a pool (or of a key bucket of a
+    pool whose keys are independent); requests (``_kind`` 1) are decided in order. Only the
+    current group's state is kept, so memory is bounded by one group's held reservations,
+    whatever the number of its requests. Each Arrow batch is split into runs of one group, and
+    each run is decided in one call.
     """
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
+        state, group = None, None
         for pdf in batches:
             pools = pdf["pool_id"].to_numpy()
+            buckets = pdf["_bucket"].to_numpy()
             kinds = pdf["_kind"].to_numpy()
-            starts = [0, *(np.flatnonzero(pools[1:] != pools[:-1]) + 1).tolist(), len(pdf)]
+            change = (pools[1:] != pools[:-1]) | (buckets[1:] != buckets[:-1])
+            starts = [0, *(np.flatnonzero(change) + 1).tolist(), len(pdf)]
             statuses, ids, counters = [], [], []
             for a, b in zip(starts[:-1], starts[1:]):
-                if state is None or state.pool_id != pools[a]:
+                if group != (pools[a], buckets[a]):
+                    group = (pools[a], buckets[a])
                     state = PoolState(int(pools[a]), int(pdf["_max"].iat[a]), int(pdf["_current"].iat[a]))
                 run = pdf.iloc[a:b]
                 seeds = kinds[a:b] == 0
@@ -259,27 +263,54 @@ def _decide_sorted(id_salt: str | None):
                                        requests["key"].tolist(), requests["idr"].tolist(), id_salt)
                 statuses += decided[0]
                 ids += decided[1]
-                counters += decided[2]
+                counters += [None] * len(requests) if bool(pdf["_split"].iat[a]) else decided[2]
             rows = pdf[kinds == 1]
             if len(rows):
                 yield pd.DataFrame({
                     "seq": rows["seq"].to_numpy(), "pool_id": rows["pool_id"].to_numpy(),
                     "op": rows["op"].to_numpy(), "key": rows["key"].to_numpy(), "idr": ids,
-                    "ts": rows["ts"].to_numpy(), "status": statuses, "counter": counters})
+                    "ts": rows["ts"].to_numpy(), "status": statuses,
+                    "counter": pd.array(counters, dtype="Int64")})
     return decide
 
 
+def _key_independent_pools(pending: DataFrame) -> DataFrame:
+    """Pools whose decisions depend on each key's own requests only: ``_split`` is true.
+
+    A pool can never be full when its counter plus all its pending reserves stays within the
+    limit (each grant is a reserve, so the counter before any request is below the limit), and
+    a pool without reserves never tests its limit. One small aggregate per pool.
+    """
+    reserves = F.count_if(F.col("op") == F.lit(RESERVE))
+    per_pool = pending.groupBy("pool_id").agg(reserves.alias("_reserves"),
+                                              F.first("_max").alias("_m"), F.first("_current").alias("_c"))
+    split = (F.col("_reserves") == 0) | (F.col("_c") + F.col("_reserves") <= F.col("_m"))
+    return per_pool.select("pool_id", split.alias("_split"))
+
+
 def replay_decisions(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
-                     id_salt: str | None = None) -> DataFrame:
+                     id_salt: str | None = None, key_buckets: int | None = None) -> DataFrame:
     """Interleaved reserves and cancels decided in ``seq`` order per pool, plus the
-    pool's ``counter`` after each decided request (NULL for screened ones)."""
+    pool's ``counter`` after each decided request.
+
+    Pools that can never be full (or never test their limit) are decided per key instead:
+    their requests are spread over ``key_buckets`` buckets by a hash of the key (default: the
+    session's shuffle partitions), so a busy pool of that kind is decided by many tasks. For
+    them, and for screened requests, ``counter`` is NULL; :func:`pool_occupancy` derives the
+    counters from the statuses.
+    """
+    spark = requests.sparkSession
+    buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     screened = screen(requests, pools)
     pending = screened.where(F.col("_pre").isNull()).select(
         *REQUEST_COLUMNS, "_max", "_current", F.lit(1).alias("_kind"))
+    small = pools.count() <= MAX_BROADCAST_POOLS
+    independent = _key_independent_pools(pending)
+    independent = F.broadcast(independent) if small else independent
     if active is not None:
-        cfg = broadcast_if_small(
-            pools.select("pool_id", F.col("max_reservations").alias("_max"),
-                         F.col("current_reservations").alias("_current")), MAX_BROADCAST_POOLS)
+        cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"),
+                           F.col("current_reservations").alias("_current"))
+        cfg = F.broadcast(cfg) if small else cfg
         # Seeds sort before the pool's requests by ``_kind``; a non-NULL ``seq`` keeps the column
         # integral in pandas.
         seeds = active.join(cfg, "pool_id", "inner").select(
@@ -287,7 +318,12 @@ def replay_decisions(requests: DataFrame, pools: DataFrame, active: DataFrame |
             "key", "idr", F.lit(None).cast("timestamp_ntz").alias("ts"), "_max", "_current",
             F.lit(0).alias("_kind"))
         pending = pending.unionByName(seeds)
-    ordered = pending.repartition("pool_id").sortWithinPartitions("pool_id", "_kind", "seq")
+    split = F.coalesce(F.col("_split"), F.lit(False))
+    bucket = F.when(split, F.pmod(F.xxhash64("key"), F.lit(buckets))).otherwise(F.lit(-1)).cast("long")
+    staged = pending.join(independent, "pool_id", "left").select(
+        *REQUEST_COLUMNS, "_max", "_current", "_kind", split.alias("_split"), bucket.alias("_bucket"))
+    ordered = (staged.repartition("pool_id", "_bucket")
+               .sortWithinPartitions("pool_id", "_bucket", "_kind", "seq"))
     decided = ordered.mapInPandas(_decide_sorted(id_salt), _DECIDED_SCHEMA)
     settled = _settled(screened).withColumn("counter", F.lit(None).cast("long"))
     return decided.unionByName(settled)

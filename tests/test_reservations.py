@@ -232,3 +232,14 @@ def test_id_salt_changes_issued_ids_only(spark):
     assert {s: v[0] for s, v in plain.items()} == {s: v[0] for s, v in salted.items()}
     assert salted[1][1] == reservation_id_text(1, 1, "s3cret") != plain[1][1]
     assert decided(RS.reserve_batch(req, pool, id_salt="s3cret"))[1][1] == salted[1][1]
+
+
+def test_pools_that_cannot_fill_are_split_by_key(spark, sf_dir):
+    requests, pools, active = (spark.read.parquet(os.path.join(sf_dir, f"{n}.parquet"))
+                               for n in ("res_requests", "res_pools", "res_active"))
+    one = decided(RS.replay_decisions(requests, pools, active, key_buckets=1))
+    many = decided(RS.replay_decisions(requests, pools, active, key_buckets=13))
+    assert one == many
+    from helpers import plan_text
+    assert "hashpartitioning(pool_id" in plan_text(RS.replay_requests(requests, pools, active)) and \
+        "_bucket" in plan_text(RS.replay_requests(requests, pools, active))
