@@ -274,18 +274,20 @@ def _decide_sorted(id_salt: str | None):
     return decide
 
 
-def _key_independent_pools(pending: DataFrame) -> DataFrame:
+def _key_independent_pools(requests: DataFrame, pools: DataFrame) -> DataFrame:
     """Pools whose decisions depend on each key's own requests only: ``_split`` is true.
 
-    A pool can never be full when its counter plus all its pending reserves stays within the
-    limit (each grant is a reserve, so the counter before any request is below the limit), and
-    a pool without reserves never tests its limit. One small aggregate per pool.
+    A pool can never be full when its counter plus all its reserves stays within the limit
+    (each grant is a reserve, so the counter before any request is below the limit), and a
+    pool without reserves never tests its limit. The reserve rows are counted as stored
+    (repeats and invalid keys included): an upper bound, so the test stays exact, read from two
+    columns with a map-side combined count.
     """
-    reserves = F.count_if(F.col("op") == F.lit(RESERVE))
-    per_pool = pending.groupBy("pool_id").agg(reserves.alias("_reserves"),
-                                              F.first("_max").alias("_m"), F.first("_current").alias("_c"))
-    split = (F.col("_reserves") == 0) | (F.col("_c") + F.col("_reserves") <= F.col("_m"))
-    return per_pool.select("pool_id", split.alias("_split"))
+    reserves = (requests.where(F.col("op") == F.lit(RESERVE)).groupBy("pool_id")
+                .agg(F.count(F.lit(1)).alias("_reserves")))
+    n = F.coalesce(F.col("_reserves"), F.lit(0))
+    split = (n == 0) | (F.col("current_reservations") + n <= F.col("max_reservations"))
+    return pools.join(reserves, "pool_id", "left").select("pool_id", split.alias("_split"))
 
 
 def replay_decisions(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
@@ -305,7 +307,7 @@ def replay_decisions(requests: DataFrame, pools: DataFrame, active: DataFrame |
     pending = screened.where(F.col("_pre").isNull()).select(
         *REQUEST_COLUMNS, "_max", "_current", F.lit(1).alias("_kind"))
     small = pools.count() <= MAX_BROADCAST_POOLS
-    independent = _key_independent_pools(pending)
+    independent = _key_independent_pools(requests, pools)
     independent = F.broadcast(independent) if small else independent
     if active is not None:
         cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"),
