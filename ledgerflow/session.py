@@ -45,12 +45,14 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` when the session names it. Otherwise (a local session) a new
-    folder is made under the system temporary directory and recorded in the session, so later
-    calls in the same session agree.
+    Uses ``spark.checkpoint.dir`` when the session names it. A local session without it gets a
+    new folder under the system temporary directory, recorded in the session so later calls
+    agree. On a cluster the setting is required: executors cannot share a machine-local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
