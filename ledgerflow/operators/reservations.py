@@ -382,9 +382,13 @@ def pool_occupancy(outcomes: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def lookup_reservations(active: DataFrame, probes: DataFrame, cols=("pool_id", "key", "idr")) -> DataFrame:
-    """Held reservations named by some probe on all of ``cols`` (exact; NULL never matches)."""
+    """Held reservations named by some probe on all of ``cols`` (exact; NULL never matches).
+
+    Repeated probes are collapsed first (a map-side combined ``distinct``): a semi join's right
+    side cannot be split when one key is hot, its left side can.
+    """
     cols = list(cols)
-    return active.join(probes.select(*cols), cols, "left_semi")
+    return active.join(probes.select(*cols).distinct(), cols, "left_semi")
 
 
 def latest_attempts(attempts: DataFrame, n: int = 30) -> DataFrame:
