@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerflow.functions.keys import is_valid_key
+from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.operators.reservations import (
-    INVALID, NO_POOL, OUTCOME_COLUMNS, REQUEST_COLUMNS, RESERVE, PoolState, attempt_log)
+    INVALID, MAX_BROADCAST_POOLS, NO_POOL, OUTCOME_COLUMNS, REQUEST_COLUMNS, RESERVE, PoolState, attempt_log)
 from ledgerflow.sources.schemas import RES_REQUESTS
 from ledgerflow.streaming.batches import batch_path, read_batches, run_available
 
@@ -101,7 +102,7 @@ def process_request_stream(stream: DataFrame, pools: DataFrame, active: DataFram
     cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"),
                        F.col("current_reservations").alias("_current"))
     requests = stream.select(*REQUEST_COLUMNS).dropDuplicates(["seq"])
-    screened = requests.join(F.broadcast(cfg), "pool_id", "left").withColumn(
+    screened = requests.join(broadcast_if_small(cfg, MAX_BROADCAST_POOLS), "pool_id", "left").withColumn(
         "_pre", F.when(~is_valid_key(F.col("key")), F.lit(INVALID)).when(F.col("_max").isNull(), F.lit(NO_POOL)))
     pending = screened.where(F.col("_pre").isNull()).select(*REQUEST_COLUMNS, "_max", "_current")
     seeds = cfg.select("pool_id", "_max", "_current", F.lit(None).cast("string").alias("key"),
