@@ -8,7 +8,6 @@ Running a job again with the same folders processes only files that arrived sinc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.reservations import OUTCOME_COLUMNS
 from ledgerflow.session import fresh_path, table_path
