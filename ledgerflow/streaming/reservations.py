@@ -124,8 +124,9 @@ def run_request_stream(spark: SparkSession, source: str, pools: DataFrame, activ
                        id_salt: str | None = None) -> None:
     """Decide every request available at ``source`` and stop (``availableNow``).
 
-    Each micro-batch writes its decisions to ``output_dir/decisions/batch=<id>`` and its audit
-    rows to ``output_dir/attempts/batch=<id>``, replacing that batch's folder, so a batch
+    Each micro-batch writes its decisions to ``output_dir/decisions/batch=<id>``, its audit
+    rows to ``output_dir/attempts/batch=<id>`` and the counters of the pools it changed to
+    ``output_dir/counters/batch=<id>``, replacing that batch's folders, so a batch
     retried after a failure leaves one copy; the checkpoint records finished batches and the
     pools' state. Calling it again later picks up new files only.
     """
@@ -139,6 +140,9 @@ def run_request_stream(spark: SparkSession, source: str, pools: DataFrame, activ
         batch.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         attempt_log(stored).write.mode("overwrite").parquet(batch_path(f"{output_dir}/attempts", batch_id))
+        latest = (stored.where(F.col("decision_no").isNotNull()).groupBy("pool_id")
+                  .agg(F.max_by("counter", "decision_no").alias("current_reservations")))
+        latest.write.mode("overwrite").parquet(batch_path(f"{output_dir}/counters", batch_id))
 
     run_available(decisions.writeStream.outputMode("append"), store, checkpoint_dir)
 
@@ -153,10 +157,18 @@ def stream_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     return stream_decisions(spark, output_dir).select(*OUTCOME_COLUMNS)
 
 
+COUNTERS_SCHEMA = T.StructType([T.StructField("pool_id", T.LongType()),
+                               T.StructField("current_reservations", T.LongType())])
+
+
 def stream_counters(spark: SparkSession, output_dir: str, pools: DataFrame) -> DataFrame:
-    """Each pool's counter after its latest decision; pools without decisions keep theirs."""
-    latest = (stream_decisions(spark, output_dir).where(F.col("decision_no").isNotNull())
-              .groupBy("pool_id").agg(F.max_by("counter", "decision_no").alias("_counter")))
+    """Each pool's counter as last updated by a micro-batch; pools never touched keep theirs.
+
+    Every micro-batch of :func:`run_request_stream` writes the counters of the pools it
+    changed; the latest batch of each pool wins.
+    """
+    updates = read_batches(spark, f"{output_dir}/counters", COUNTERS_SCHEMA)
+    latest = updates.groupBy("pool_id").agg(F.max_by("current_reservations", "batch").alias("_counter"))
     return (pools.join(latest, "pool_id", "left")
             .select("pool_id", "max_reservations",
                     F.coalesce(F.col("_counter"), F.col("current_reservations")).alias("current_reservations")))
