@@ -107,7 +107,8 @@ def reserve_batch(requests: DataFrame, pools: DataFrame, active: DataFrame | Non
     later request finds the pool full (1). Otherwise a winner gets 0 and any other request 3.
     This equals replaying the reserves one by one, with no sequential step.
 
-    The cutoff is found level by level: the candidates are ranked per ``(pool, bucket)`` with
+    Only pools with at least ``R`` candidates can have a cutoff, so only their candidates are
+    ranked. The cutoff is found level by level: the candidates are ranked per ``(pool, bucket)`` with
     ``salt_levels[0]`` buckets and at most ``R`` rows of each bucket survive, then again with
     the next (smaller) bucket count, and finally per pool. A pool with a third of all requests
     is thus ranked by many tasks, and no step ranks more than ``R`` times the previous level's
@@ -128,7 +129,12 @@ def reserve_batch(requests: DataFrame, pools: DataFrame, active: DataFrame | Non
     small = pools.count() <= MAX_BROADCAST_POOLS
     places = F.broadcast(places) if small else places
     candidates = firsts.where(~F.col("_holds")).join(places, "pool_id", "inner")
-    survivors = candidates
+    # Only pools with at least R candidates have a cutoff; the others skip the ranking.
+    counts = candidates.groupBy("pool_id").agg(F.count(F.lit(1)).alias("_candidates"))
+    counts = F.broadcast(counts) if small else counts
+    survivors = (candidates.join(counts, "pool_id", "inner")
+                 .where((F.col("_places") > 0) & (F.col("_candidates") >= F.col("_places")))
+                 .drop("_candidates"))
     for level, buckets in enumerate(salt_levels):
         salt = F.pmod(F.xxhash64(F.col("key"), F.lit(level)), F.lit(buckets))
         by_bucket = Window.partitionBy("pool_id", "_salt").orderBy("_first")
