@@ -72,7 +72,7 @@ def repeated_places(docs: DataFrame, pieces: Callable[[Texts, list], Pieces], na
     result has ``doc_key`` and, packed as 32-bit numbers in ascending order, ``places``; documents
     without repeated pieces have no row.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in docs.columns if c not in ("doc_key", "text")]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, length: int, gram: int) -> DataFrame:
 
     ``docs`` needs ``doc_key``, ``text`` and the packed ``places`` of the grams that occur twice.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outbox = _Outbox(parts)
