@@ -5,8 +5,8 @@ bands, and texts that agree in a whole band are candidates. Candidates whose sig
 enough are compared on their full sets, and links are joined to groups by connected components.
 
 Texts with equal sets form one class and only one of them is compared. Near copies come in large
-groups too, so the first pass links each text with one likely partner only; the second compares
-only what the first has left in different groups.
+groups too, so the first pass links each text with one likely partner only. The second compares what
+the first has left in different groups, in blocks that hold each text once; pairs never leave a block.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ SHINGLE = 5
 MIN_SHARED = 75
 #: Two sets with 75 % in common agree in no band once in 18,000 times.
 BANDS, ROWS = 50, 6
-#: Candidates with fewer equal minima than this share of ``COMPARED`` are no links (five deviations below 0.75).
-COMPARED, MIN_AGREEMENT = 128, 0.55
+#: Candidates that agree in a smaller share of the minima of the first bands are no links (4.3 deviations below 0.75).
+FIRST_BANDS, MIN_AGREEMENT = 21, 0.585
 #: Members of a band's group that are compared with one another at a time.
-BLOCK = 1024
+BLOCK = 512
 
 _hashes = np.random.default_rng(5).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 _hashes[0] |= 1
@@ -84,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _band_groups(sketches: DataFrame) -> DataFrame:
-    """``band, doc_id, leader``: documents that agree in a band with others, and the smallest of them."""
+    """``band, number, doc_id, leader``: documents that agree in a band with others, and the smallest of them."""
     parts = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,20 +95,21 @@ def _band_groups(sketches: DataFrame) -> DataFrame:
                 bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + marks[:, :, i])
             keys = bands.ravel()
             ids = np.repeat(np.asarray(batch["doc_id"], np.int64), BANDS)
-            yield packed((keys % np.uint64(parts)).astype(np.int32), keys, ids, np.empty(0, np.uint32))
+            numbers = np.tile(np.arange(BANDS, dtype=np.uint32), len(marks))
+            yield packed((keys % np.uint64(parts)).astype(np.int32), keys, ids, numbers)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, _ = unpacked(batches)
+        keys, ids, numbers = unpacked(batches)
         order, first, repeated = sorted_groups(keys)
-        keys, ids = keys[order], ids[order]
+        keys, ids, numbers = keys[order], ids[order], numbers[order].astype(np.int32)
         leader = np.minimum.reduceat(ids, np.flatnonzero(first))[np.cumsum(first) - 1]
         for at in range(0, int(repeated.sum()), 100_000):
             some = slice(at, at + 100_000)
-            yield pa.RecordBatch.from_pydict({"band": keys[repeated][some].view(np.int64), "doc_id": ids[repeated][some],
-                                              "leader": leader[repeated][some]})
+            yield pa.RecordBatch.from_pydict({"band": keys[repeated][some].view(np.int64), "number": numbers[repeated][some],
+                                              "doc_id": ids[repeated][some], "leader": leader[repeated][some]})
 
     return sketches.select("doc_id", "signature").mapInArrow(deal, PACKED).groupBy("part").applyInArrow(
-        grouped_batches(group), "band long, doc_id long, leader long")
+        grouped_batches(group), "band long, number int, doc_id long, leader long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,41 +134,97 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _across_groups(groups: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that agree in a band, have like signatures and lie in different components so far."""
-    named = groups.select("band", "doc_id").join(labels, "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of the runs of equal values."""
+    cuts = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+    return zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)], strict=True)
+
+
+def _across_components(groups: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``block, doc_id`` for documents that may be linked with one of another component in the same block.
+
+    A pair counts in the first band in which it agrees, so few documents are in more than one block.
+    """
+    named = groups.select("band", "number", "doc_id").join(labels, "doc_id", "left").select(
+        "band", "number", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.count("*").alias("members")).where("low != high")
     # large groups are cut into blocks, and every two blocks meet in a group of their own
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    met = named.join(split.select("band", blocks.alias("blocks")), "band").withColumn("own", own).select(
-        "band", "doc_id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    short = sketches.select("doc_id", "n_shingles", F.substring("signature", 1, 2 * COMPARED).alias("signature"))
-    met = met.join(short, "doc_id").select("doc_id", "component", "n_shingles", "signature", "own", F.xxhash64(
-        "band", F.least("own", "with"), F.greatest("own", "with")).alias("block"))
-    parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    met = named.join(split.select("band", blocks.alias("blocks")), "band").withColumn("own", own).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.xxhash64("band", F.least("own", "with"), F.greatest("own", "with")).alias("block")
+    short = sketches.select("doc_id", "n_shingles", F.substring("signature", 1, 2 * FIRST_BANDS * ROWS).alias("signature"))
+    met = met.select(block, "number", "doc_id", "component").join(short, "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)).sort_by([("block", "ascending"), ("doc_id", "ascending")])
-        block, ids, component, sizes, own = (np.asarray(table[n]) for n in ("block", "doc_id", "component", "n_shingles", "own"))
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, COMPARED)
-        cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        found = []
-        for first, last in zip(cuts, np.append(cuts[1:], len(block)), strict=True):
+        table = pa.Table.from_batches(list(batches)).sort_by("block")
+        block, number, ids, component, sizes = (np.asarray(table[n]) for n in (
+            "block", "number", "doc_id", "component", "n_shingles"))
+        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, FIRST_BANDS * ROWS)
+        found = np.zeros(len(ids), bool)
+        for first, last in _runs(block):
             for i in range(first, last - 1):
                 rest = slice(i + 1, last)
                 near = (component[rest] != component[i]) & (100 * np.minimum(sizes[rest], sizes[i])
                                                             >= MIN_SHARED * np.maximum(sizes[rest], sizes[i]))
                 others = i + 1 + np.flatnonzero(near)
-                others = others[(marks[others] == marks[i]).mean(axis=1) >= MIN_AGREEMENT] if len(others) else others
-                found.append(np.stack([np.full(len(others), ids[i]), ids[others]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-        yield pa.RecordBatch.from_pydict({"a": pairs[:, 1].astype(np.int64), "b": pairs[:, 0].astype(np.int64)})
+                if len(others):
+                    agree = marks[others] == marks[i]
+                    before = agree[:, : ROWS * number[i]].reshape(len(others), -1, ROWS).all(axis=2).any(axis=1)
+                    others = others[~before & (agree.mean(axis=1) >= MIN_AGREEMENT)]
+                    found[others] = True
+                    found[i] |= len(others) > 0
+        yield pa.RecordBatch.from_pydict({"block": block[found], "doc_id": ids[found]})
 
+    parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     return met.groupBy(F.pmod("block", F.lit(parts)).alias("part")).applyInArrow(
-        grouped_batches(compare), "a long, b long").where("a != b").distinct()
+        grouped_batches(compare), "block long, doc_id long")
+
+
+def _linked(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each of a few sets, the smallest number of a set that links connect it with."""
+    sizes, count = np.diff(offsets), len(offsets) - 1
+    rows = np.repeat(np.arange(count), sizes)
+    _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    rows, column = rows[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((count, count))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((count, min(4096, int(column[b - 1]) - start + 1)), np.float32)
+        held[rows[a:b], column[a:b] - start] = 1
+        common += held @ held.T
+    links = 100 * common >= MIN_SHARED * (sizes[:, None] + sizes - common)
+    links |= np.eye(count, dtype=bool)
+    label = np.arange(count)
+    while True:
+        new = np.where(links, label, count).min(axis=1)
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that connect the linked documents of each block, found on their full shingle sets."""
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)).sort_by("block")
+        ids = np.asarray(table["doc_id"])
+        for first, last in _runs(np.asarray(table["block"])):
+            sets = [shingle_sets(part) for part in slices(table["text"].slice(first, last - first))]
+            sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+            label = _linked(np.concatenate([h for h, _ in sets]), np.concatenate([[0], np.cumsum(sizes)]))
+            own = ids[first:last]
+            linked = label != np.arange(len(label))
+            if linked.any():
+                yield pa.RecordBatch.from_pydict({"a": own[linked], "b": own[label[linked]]})
+
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    return members.join(texts, "doc_id").select("block", "doc_id", "text").groupBy(
+        F.pmod("block", F.lit(parts)).alias("part")).applyInArrow(grouped_batches(connect), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -192,8 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")))
     links = stored(_confirmed(likely.select(F.col("doc_id").alias("a"), "b"), texts), "first-links")
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
-    pairs = stored(_across_groups(groups, labels, chosen), "second-pairs")
-    more = _confirmed(pairs, texts)
+    more = _links_in_blocks(stored(_across_components(groups, labels, chosen), "blocks"), texts)
     copies = filled.join(classes, ["content", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.unionByName(more).unionByName(copies)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
