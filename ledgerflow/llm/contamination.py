@@ -3,7 +3,7 @@
 Texts are reduced to templates: numbers, units after a number and names within a sentence become
 typed placeholders, case and punctuation go. Windows of template words are hash-joined with those
 of the benchmark. What stood in the placeholders then has to be consistent: where a document
-replaces a value of the question, it must do so everywhere.
+replaces a value of the question, it must do so everywhere. A long stretch without changes is a match as it is.
 """
 
 from __future__ import annotations
@@ -137,12 +137,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matches = found.join(questions.withColumnRenamed("id", "item_id"), "window")
     changes = F.arrays_zip(F.col("slots").alias("was"), F.col("now").alias("now"))
     pairs = matches.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("place").alias("windows"), F.array_distinct(F.flatten(F.collect_set(changes))).alias("changes"))
+        F.count_distinct("place").alias("windows"),
+        F.count_distinct(F.when(F.col("slots") == F.col("now"), F.col("place"))).alias("unchanged"),
+        F.array_distinct(F.flatten(F.collect_set(changes))).alias("changes"))
     values = F.size(F.array_distinct(F.transform("changes", lambda c: c["was"])))
     replaced = F.size(F.filter("changes", lambda c: c["was"] != c["now"]))
-    return (pairs.join(sizes, "item_id")
-            .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), "size"))
-            .where(F.size("changes") - values <= MAX_CONFLICTS * F.size("changes"))
+    needed = F.least(F.lit(MIN_WINDOWS), "size")
+    return (pairs.join(sizes, "item_id").where(F.col("windows") >= needed)
+            .where((F.col("unchanged") >= needed) | (F.size("changes") - values <= MAX_CONFLICTS * replaced))
             .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("size")).alias("share"),
                     replaced.alias("replaced")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.occurrences import PACKED, grouped_batches, packed, sorted_groups, unpacked
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.texts import Texts, mixed, slices, span_hashes
+from ledgerflow.llm.texts import Texts, mixed, runs, slices, span_hashes
 from ledgerflow.sources.tables import read_table
 
 SHINGLE = 5
@@ -134,12 +134,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of the runs of equal values."""
-    cuts = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
-    return zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)], strict=True)
-
-
 def _across_components(groups: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """``block, doc_id`` for documents that may be linked with one of another component in the same block.
 
@@ -164,7 +158,7 @@ def _across_components(groups: DataFrame, labels: DataFrame, sketches: DataFrame
             "block", "number", "doc_id", "component", "n_shingles"))
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, FIRST_BANDS * ROWS)
         found = np.zeros(len(ids), bool)
-        for first, last in _runs(block):
+        for first, last in zip(*runs(block), strict=True):
             for i in range(first, last - 1):
                 rest = slice(i + 1, last)
                 near = (component[rest] != component[i]) & (100 * np.minimum(sizes[rest], sizes[i])
@@ -213,7 +207,7 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).sort_by("block")
         ids = np.asarray(table["doc_id"])
-        for first, last in _runs(np.asarray(table["block"])):
+        for first, last in zip(*runs(np.asarray(table["block"])), strict=True):
             sets = [shingle_sets(part) for part in slices(table["text"].slice(first, last - first))]
             sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
             label = _linked(np.concatenate([h for h, _ in sets]), np.concatenate([[0], np.cumsum(sizes)]))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.texts import Texts, mixed, slices
+from ledgerflow.llm.texts import Texts, mixed, runs, slices
 
 #: Pieces that a task gathers before it sends them on.
 BUFFERED = 3_000_000
@@ -27,8 +27,7 @@ def packed(part: np.ndarray, keys: np.ndarray, docs: np.ndarray, places: np.ndar
     """One row for each part that has entries."""
     order = np.argsort(part, kind="stable")
     part = part[order]
-    cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.empty(0, np.int64)
-    ends = np.append(cuts[1:], len(part))
+    cuts, ends = runs(part)
     columns = {"part": part[cuts].astype(np.int32)}
     for name, values in (("keys", keys), ("docs", docs), ("places", places)):
         values = values[order] if len(values) else values
@@ -107,8 +106,7 @@ def repeated_places(docs: DataFrame, pieces: Callable[[Texts, list], Pieces], na
         _, doc_keys, places = unpacked(batches)
         order = np.lexsort((places, doc_keys))
         doc_keys, places = doc_keys[order], places[order]
-        cuts = np.flatnonzero(np.append(True, doc_keys[1:] != doc_keys[:-1]))
-        ends = np.append(cuts[1:], len(doc_keys))
+        cuts, ends = runs(doc_keys)
         for at in range(0, len(cuts), 5000):
             some = slice(at, at + 5000)
             yield pa.RecordBatch.from_pydict({"doc_key": doc_keys[cuts[some]], name: pa.array(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.occurrences import SETTLED, grouped_batches, part_of, repeated_places, sorted_groups
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.texts import Texts, covered, slices
+from ledgerflow.llm.texts import Texts, covered, runs, slices
 from ledgerflow.sources.tables import read_table
 
 LENGTH = 200
@@ -102,8 +102,7 @@ def _entries(part: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.n
     """A row for each part; ``data`` has the bytes of the entries one after the other."""
     order = np.argsort(part, kind="stable")
     part = part[order]
-    cuts = np.flatnonzero(np.append(len(part) > 0, part[1:] != part[:-1]))
-    ends = np.append(cuts[1:], len(part))
+    cuts, ends = runs(part)
     columns = {name: [values[order[a:b]].tobytes() for a, b in zip(cuts, ends, strict=True)]
                for name, values in (("docs", docs), ("starts", starts.astype(np.uint32)), ("sizes", sizes.astype(np.uint32)))}
     at = np.cumsum(sizes) - sizes
@@ -204,8 +203,7 @@ def repeated_spans(docs: DataFrame, length: int, gram: int) -> DataFrame:
             ("docs", np.int64), ("starts", np.uint32), ("sizes", np.uint32)))
         order = np.lexsort((starts, doc_keys))
         doc_keys, starts, sizes = doc_keys[order], starts[order], sizes[order]
-        cuts = np.flatnonzero(np.append(len(order) > 0, doc_keys[1:] != doc_keys[:-1]))
-        stops = np.append(cuts[1:], len(doc_keys))
+        cuts, stops = runs(doc_keys)
         for at in range(0, len(cuts), 5000):
             some = list(zip(cuts[at : at + 5000], stops[at : at + 5000], strict=True))
             yield pa.RecordBatch.from_pydict({

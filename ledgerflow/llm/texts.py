@@ -147,6 +147,12 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last-plus-one place of each run of equal values."""
+    first = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+    return first, np.append(first[1:], len(values))[: len(first)]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """True for the positions below ``size`` that lie in any of the spans."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
