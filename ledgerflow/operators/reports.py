@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_start, month_starts, month_window, period, year_month
 from ledgerflow.functions.sizing import broadcast_if_small
+from ledgerflow.functions.text import render_decimal
 
 # Largest group (region) table that is broadcast after counting it.
 MAX_BROADCAST_GROUPS = 1_000_000
@@ -179,6 +180,11 @@ def inactive_entities(facts: DataFrame, entities: DataFrame, key: str, entity_ke
 MEASURES = ("TXN_COUNT", "TOTAL_AMOUNT", "MAX_AMOUNT")
 
 
+def _plain_decimal(name: str) -> Column:
+    """Text of a number without trailing zeros, with a zero before the point."""
+    return F.regexp_replace(render_decimal(F.col(name)), r"^(-?)(?=\.)", "$10")
+
+
 def restatements(facts: DataFrame, entities: DataFrame, key: str, entity_key: str, time_col: str,
                  amount_col: str, loaded_col: str, known_before, as_of=None, months: int = 12,
                  dedupe_key: str | None = None) -> DataFrame:
@@ -188,8 +194,6 @@ def restatements(facts: DataFrame, entities: DataFrame, key: str, entity_key: st
     aggregate over the facts. Cells absent from both are zero in both, so only groups with
     sales are compared. Columns: key, ``year_month, col_name, col_old_value, col_new_value``.
     """
-    from ledgerflow.functions.text import render_decimal
-
     start, end = month_window(as_of, months)
     cut = F.lit(period(known_before, known_before)[0])
     cond = F.col(time_col).isNotNull() & F.col(key).isNotNull() & _in_period(time_col, start, end)
@@ -207,8 +211,8 @@ def restatements(facts: DataFrame, entities: DataFrame, key: str, entity_key: st
     known_keys = entities.select(F.col(entity_key).alias("_key"))
     figures = figures.join(known_keys, "_key", "left_semi")
     cells = F.array(*[F.struct(F.lit(m).alias("col_name"),
-                               render_decimal(F.col(f"old_{m}")).alias("col_old_value"),
-                               render_decimal(F.col(f"new_{m}")).alias("col_new_value"))
+                               _plain_decimal(f"old_{m}").alias("col_old_value"),
+                               _plain_decimal(f"new_{m}").alias("col_new_value"))
                       for m in MEASURES])
     return (figures.select(F.col("_key").alias(entity_key), year_month(F.col("_month")).alias("year_month"),
                            F.inline(cells))

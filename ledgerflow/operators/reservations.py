@@ -357,13 +357,18 @@ def attempt_log(outcomes: DataFrame) -> DataFrame:
 
 
 def active_reservations(outcomes: DataFrame, active: DataFrame | None = None) -> DataFrame:
-    """Reservations held after the batch: the earlier ones and the grants, less the releases."""
+    """Reservations held after the batch: the earlier ones and the grants, less the releases.
+
+    Grants, releases and earlier reservations meet in one grouping, so the outcomes are read once.
+    """
     names = ["pool_id", "key", "idr"]
-    granted = (outcomes.where((F.col("op") == RESERVE) & (F.col("status") == OK))
-               .select(*names, F.col("ts").alias("created_at")))
-    released = outcomes.where((F.col("op") == CANCEL) & (F.col("status") == OK)).select(*names)
-    held = granted if active is None else active.select(*names, "created_at").unionByName(granted)
-    return held.join(released, names, "left_anti")
+    released = F.col("op") == CANCEL
+    events = outcomes.where(F.col("status") == OK).select(
+        *names, F.when(~released, F.col("ts")).alias("created_at"), released.alias("_released"))
+    if active is not None:
+        events = events.unionByName(active.select(*names, "created_at", F.lit(False).alias("_released")))
+    held = events.groupBy(*names).agg(F.max("created_at").alias("created_at"), F.max("_released").alias("_released"))
+    return held.where(~F.col("_released")).drop("_released")
 
 
 def pool_occupancy(outcomes: DataFrame, pools: DataFrame) -> DataFrame:

@@ -181,55 +181,9 @@ def best_customer_per_nation(spark: SparkSession, base_dir: str, start=FEB_1996[
 # A calendar cross joined with the entities and a range join to the sales, aggregated
 # after joining: a different plan from the one above, for checking it.
 
-_NUMBER_TEXT = r"regexp_replace(regexp_replace(CAST({0} AS VARCHAR), '(\.[0-9]*[1-9])0+$|\.0+$', '\1'), '^(-?)0\.', '\1.')"
-
-
-def _monthly_sql(entity_cols: str, entity_key: str, entities: str, sales: str, first_month: str,
-                 last_month: str) -> str:
-    return (
-        f"WITH months AS (SELECT CAST(m AS DATE) AS m FROM generate_series(DATE '{first_month}', "
-        f"DATE '{last_month}', INTERVAL 1 MONTH) t(m)),\ns AS ({sales})\n"
-        f"SELECT {entity_cols}, strftime(months.m, '%Y-%m') AS year_month, COUNT(s.k) AS txn_count, "
-        "COALESCE(SUM(s.amount), 0) AS total_amount, "
-        "CASE WHEN COUNT(s.k) = 0 THEN 0 ELSE CAST(SUM(s.amount) AS DOUBLE) / NULLIF(COUNT(s.amount), 0) END AS avg_amount, "
-        "COALESCE(MAX(s.amount), 0) AS max_amount "
-        f"FROM {entities} e CROSS JOIN months LEFT JOIN s ON s.seller = e.{entity_key} "
-        "AND s.dt >= months.m AND s.dt < months.m + INTERVAL 1 MONTH "
-        "GROUP BY ALL")
-
-
 _SALES = ("SELECT DISTINCT id AS k, dt, employee_id AS seller, amount FROM sale_facts "
           "WHERE dt IS NOT NULL AND employee_id IS NOT NULL")
 
-MONTHLY_REPORT_SQL = _monthly_sql("e.id AS employee_id, e.first_name, e.last_name", "id", "employees",
-                                  _SALES, "2024-11-01", "2025-10-01")
-CUSTOMER_MONTHLY_REPORT_SQL = _monthly_sql(
-    "e.c_custkey, e.c_name", "c_custkey", "customer",
-    "SELECT o_orderkey AS k, o_orderdate AS dt, o_custkey AS seller, CAST(o_totalprice AS DECIMAL(18,2)) AS amount "
-    "FROM orders WHERE o_orderdate IS NOT NULL AND o_custkey IS NOT NULL", "1997-01-01", "1997-12-01")
-SUPPLIER_MONTHLY_REPORT_SQL = _monthly_sql(
-    "e.s_suppkey, e.s_name", "s_suppkey", "supplier",
-    "SELECT 1 AS k, l_shipdate AS dt, l_suppkey AS seller, CAST(l_extendedprice AS DECIMAL(18,2)) AS amount "
-    "FROM lineitem WHERE l_shipdate IS NOT NULL AND l_suppkey IS NOT NULL", "1997-01-01", "1997-12-01")
-
-PERIOD_TOTALS_SQL = (
-    "WITH s AS (SELECT DISTINCT id, dt, employee_id, amount FROM sale_facts "
-    "WHERE dt >= TIMESTAMP '2024-02-01 00:00:00' AND dt < TIMESTAMP '2024-03-01 00:00:00')\n"
-    "SELECT r.id AS region_id, r.name AS region_name, e.id AS employee_id, e.first_name, e.last_name, "
-    "SUM(s.amount) AS total_amount FROM s JOIN employees e ON s.employee_id = e.id "
-    "JOIN sale_regions r ON e.region_id = r.id GROUP BY r.id, r.name, e.id, e.first_name, e.last_name")
-
-
-def _ranked_sql(nulls: str, keep: str, rank_col: str = "") -> str:
-    return (f"SELECT region_id, region_name, employee_id, first_name, last_name, total_amount{rank_col} FROM ("
-            f"SELECT *, ROW_NUMBER() OVER (PARTITION BY region_id ORDER BY total_amount DESC NULLS {nulls}, "
-            f"employee_id) AS rank FROM ({PERIOD_TOTALS_SQL})) WHERE rank {keep}")
-
-
-BEST_SELLER_SQL = _ranked_sql("LAST", "= 1")
-BEST_SELLER_NULLS_FIRST_SQL = _ranked_sql("FIRST", "= 1")
-TOP_THREE_SELLERS_SQL = _ranked_sql("LAST", "<= 3", ", rank")
-
 BEST_CUSTOMER_SQL = (
     "SELECT n_nationkey, n_name, c_custkey, c_name, total_amount FROM ("
     "SELECT n.n_nationkey, n.n_name, c.c_custkey, c.c_name, SUM(CAST(o.o_totalprice AS DECIMAL(18,2))) AS total_amount, "
@@ -265,27 +219,6 @@ INACTIVE_EMPLOYEES_SQL = (
     "SELECT 1 FROM sale_facts s WHERE s.employee_id = e.id AND s.dt >= TIMESTAMP '2024-11-01' "
     "AND s.dt < TIMESTAMP '2025-11-01')")
 
-_REPORT_AS = (
-    "SELECT e.id AS employee_id, strftime(months.m, '%Y-%m') AS year_month, COUNT(s.k) AS txn_count, "
-    "COALESCE(SUM(s.amount), 0) AS total_amount, COALESCE(MAX(s.amount), 0) AS max_amount "
-    "FROM employees e CROSS JOIN months LEFT JOIN ({sales}) s ON s.seller = e.id AND s.dt >= months.m "
-    "AND s.dt < months.m + INTERVAL 1 MONTH GROUP BY e.id, months.m")
-_KNOWN_SALES = ("SELECT DISTINCT id AS k, dt, employee_id AS seller, amount FROM sale_facts WHERE dt IS NOT NULL "
-                "AND employee_id IS NOT NULL AND loaded_at < TIMESTAMP '2025-11-15 00:00:00'")
-
-RESTATED_CELLS_SQL = (
-    f"WITH {_WINDOW_MONTHS},\nold AS ({_REPORT_AS.format(sales=_KNOWN_SALES)}),\n"
-    f"new AS ({_REPORT_AS.format(sales=_SALES)}),\n"
-    "j AS (SELECT n.employee_id, n.year_month, o.txn_count AS ot, n.txn_count AS nt, o.total_amount AS oa, "
-    "n.total_amount AS na, o.max_amount AS om, n.max_amount AS nm FROM old o JOIN new n "
-    "ON o.employee_id = n.employee_id AND o.year_month = n.year_month)\n"
-    "SELECT employee_id, year_month, 'TXN_COUNT' AS col_name, CAST(ot AS VARCHAR) AS col_old_value, "
-    "CAST(nt AS VARCHAR) AS col_new_value FROM j WHERE ot <> nt\n"
-    f"UNION ALL SELECT employee_id, year_month, 'TOTAL_AMOUNT', {_NUMBER_TEXT.format('oa')}, "
-    f"{_NUMBER_TEXT.format('na')} FROM j WHERE oa <> na\n"
-    f"UNION ALL SELECT employee_id, year_month, 'MAX_AMOUNT', {_NUMBER_TEXT.format('om')}, "
-    f"{_NUMBER_TEXT.format('nm')} FROM j WHERE om <> nm")
-
 LATE_SALES_SQL = (
     "SELECT strftime(dt, '%Y-%m') AS year_month, COUNT(*) AS sales, "
     "COUNT(*) FILTER (WHERE loaded_at >= date_trunc('month', dt) + INTERVAL 1 MONTH) AS late_sales, "

@@ -61,8 +61,20 @@ def lookup_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_attempts(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    """The newest ``n`` audit rows, oldest first."""
-    return RS.latest_attempts(attempt_log(spark, base_dir), n)
+    """The newest ``n`` audit rows, oldest first.
+
+    Pools don't influence one another, so only those of the newest ``n`` requests are replayed.
+    """
+    requests, pools, active = _inputs(spark, base_dir)
+    newest = requests.select("seq", "pool_id").distinct().orderBy(F.col("seq").desc()).limit(n)
+    concerned = F.broadcast(newest.select("pool_id").distinct())
+    requests, active = (df.join(concerned, "pool_id", "left_semi") for df in (requests, active))
+    return RS.latest_attempts(RS.attempt_log(RS.replay_requests(requests, pools, active)), n)
+
+
+def hot_pool_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decide the requests of a rush, in which one pool gets a third of all and keeps reusing freed places."""
+    return RS.replay_requests(read_table(spark, base_dir, "rush_requests"), read_table(spark, base_dir, "rush_pools"))
 
 
 def pool_sellout_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +107,7 @@ def approx_distinct_requesters(spark: SparkSession, base_dir: str) -> DataFrame:
 def conform_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests in the declared schema, once per ``seq``, with empty key and id as NULL."""
     return conform(read_table(spark, base_dir, "res_requests"), RES_REQUESTS,
-                   empty_as_null=("key", "idr"), dedupe_on=("seq",))
+                   empty_as_null=("key", "idr")).distinct()
 
 
 def load_request_inputs(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COL = "batch"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold streaming state in RocksDB, so that it may outgrow the executors' memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -28,9 +28,7 @@ from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.operators.reservations import (
     INVALID, MAX_BROADCAST_POOLS, NO_POOL, OUTCOME_COLUMNS, REQUEST_COLUMNS, RESERVE, PoolState, attempt_log)
 from ledgerflow.sources.schemas import RES_REQUESTS
-from ledgerflow.streaming.batches import batch_path, read_batches, run_available
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from ledgerflow.streaming.batches import batch_path, keep_state_on_disk, read_batches, run_available
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -59,9 +57,13 @@ class PoolProcessor(StatefulProcessor):
         self.state = handle.getValueState("pool", _STATE_SCHEMA)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        # a pool with many held reservations arrives in several batches, each adding to the state
         held = initialState[initialState["key"].notna()]
-        self.state.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]),
-                           held["key"].tolist(), held["idr"].tolist(), None, 0))
+        keys, idrs = held["key"].tolist(), held["idr"].tolist()
+        if self.state.exists():
+            _, _, earlier_keys, earlier_idrs, _, _ = self.state.get()
+            keys, idrs = [*(earlier_keys or []), *keys], [*(earlier_idrs or []), *idrs]
+        self.state.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]), keys, idrs, None, 0))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
@@ -96,9 +98,7 @@ class PoolProcessor(StatefulProcessor):
 def process_request_stream(stream: DataFrame, pools: DataFrame, active: DataFrame | None = None,
                            id_salt: str | None = None) -> DataFrame:
     """Streaming decisions (``DECISION_SCHEMA``) for a stream of requests."""
-    spark = stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    keep_state_on_disk(stream.sparkSession)
     cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"),
                        F.col("current_reservations").alias("_current"))
     requests = stream.select(*REQUEST_COLUMNS).dropDuplicates(["seq"])

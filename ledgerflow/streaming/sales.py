@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import year_month
 from ledgerflow.sources.schemas import SALE_FACTS
-from ledgerflow.streaming.batches import BATCH_COL, batch_path, read_batches, run_available
+from ledgerflow.streaming.batches import BATCH_COL, batch_path, keep_state_on_disk, read_batches, run_available
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("employee_id", T.LongType()),
@@ -36,6 +36,7 @@ def month_totals_stream(stream: DataFrame) -> DataFrame:
 def run_sales_stream(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Fold every sales file available at ``source`` into the totals, then stop."""
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(SALE_FACTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

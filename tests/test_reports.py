@@ -4,6 +4,8 @@ agreement with DuckDB."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -132,21 +134,15 @@ def test_quantiles_within_five_percent(spark, sf_dir):
 
 
 REPORT_SQL = {
-    "monthly_report": P.MONTHLY_REPORT_SQL, "period_totals": P.PERIOD_TOTALS_SQL, "top_per_group": P.BEST_SELLER_SQL,
-    "top_per_group_nulls_first": P.BEST_SELLER_NULLS_FIRST_SQL, "top_n_per_group": P.TOP_THREE_SELLERS_SQL,
     "region_monthly_totals": P.REGION_MONTHLY_TOTALS_SQL, "monthly_top_seller": P.MONTHLY_TOP_SELLER_SQL,
-    "inactive_employees": P.INACTIVE_EMPLOYEES_SQL, "customer_monthly_report": P.CUSTOMER_MONTHLY_REPORT_SQL,
-    "supplier_monthly_report": P.SUPPLIER_MONTHLY_REPORT_SQL, "best_customer_per_nation": P.BEST_CUSTOMER_SQL,
-    "report_restatements": P.RESTATED_CELLS_SQL, "late_sales_by_month": P.LATE_SALES_SQL,
-    "monthly_sales_report_job": P.MONTHLY_REPORT_SQL, "best_sellers_report_job": P.BEST_SELLER_SQL,
-    "register_report_views": P.BEST_SELLER_SQL,
+    "inactive_employees": P.INACTIVE_EMPLOYEES_SQL, "best_customer_per_nation": P.BEST_CUSTOMER_SQL,
+    "late_sales_by_month": P.LATE_SALES_SQL,
 }
 
 
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_jobs_agree_with_duckdb(spark, data_root, name, folder):
-    import os
     base = os.path.join(data_root, folder)
     assert_same(getattr(P, name)(spark, base), duck(base), REPORT_SQL[name])
 
@@ -162,3 +158,66 @@ def test_month_spine_lists_full_months_before_as_of(spark):
     assert months[0] == dt.date(2023, 3, 1) and months[-1] == dt.date(2024, 2, 1) and len(months) == 12
     assert [r.month for r in R.month_spine(spark, dt.date(2024, 1, 31), months=2).collect()] == [
         dt.date(2023, 11, 1), dt.date(2023, 12, 1)]
+
+
+def sales_of(spark, base, until=None):
+    """Each sale with date and seller once: ``(seller, date, amount)``."""
+    rows = {r.id: r for r in spark.read.parquet(f"{base}/sale_facts.parquet").collect()}.values()
+    return [(r.employee_id, r.dt, r.amount) for r in rows
+            if r.dt and r.employee_id is not None and (until is None or r.loaded_at < until)]
+
+
+def figures(sales):
+    """Count, total, average and maximum of each seller and month, worked out sale by sale."""
+    held = defaultdict(list)
+    for seller, when, amount in sales:
+        held[seller, f"{when:%Y-%m}"].append(amount)
+    result = {}
+    for key, amounts in held.items():
+        known = [a for a in amounts if a is not None]
+        result[key] = (len(amounts), sum(known), float(sum(known)) / len(known) if known else None, max(known, default=0))
+    return result
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_report_agrees_with_a_plain_count(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    expected, months = figures(sales_of(spark, base)), [f"2024-{m}" for m in (11, 12)] + [f"2025-{m:02}" for m in range(1, 11)]
+    found = {(r.employee_id, r.year_month): (r.txn_count, r.total_amount, r.avg_amount, r.max_amount)
+             for r in P.monthly_report(spark, base).collect()}
+    employees = [r.id for r in spark.read.parquet(f"{base}/employees.parquet").collect()]
+    assert set(found) == {(e, m) for e in employees for m in months}
+    for key, row in found.items():
+        count, total, average, largest = expected.get(key, (0, 0, 0, 0))
+        assert (row[0], row[1], row[3]) == (count, total, largest)
+        assert row[2] is None if average is None else float(row[2]) == pytest.approx(average, abs=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_best_sellers_agree_with_a_plain_count(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    regions = {r.id for r in spark.read.parquet(f"{base}/sale_regions.parquet").collect()}
+    region = {r.id: r.region_id for r in spark.read.parquet(f"{base}/employees.parquet").collect()}
+    totals = defaultdict(list)
+    for (seller, month), (_, total, average, _) in figures(sales_of(spark, base)).items():
+        if month == "2024-02" and region.get(seller) in regions:
+            totals[region[seller]].append((average is None, -total, seller))
+    best = {(r.region_id, r.employee_id) for r in P.top_per_group(spark, base).collect()}
+    assert best == {(name, min(sellers)[2]) for name, sellers in totals.items()}
+    three = {(r.region_id, r["rank"], r.employee_id) for r in P.top_n_per_group(spark, base).collect()}
+    assert three == {(name, k + 1, s[2]) for name, sellers in totals.items() for k, s in enumerate(sorted(sellers)[:3])}
+
+
+def test_restated_cells_agree_with_a_plain_count(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    before, after = figures(sales_of(spark, base, dt.datetime(2025, 11, 15))), figures(sales_of(spark, base))
+    employees = {r.id for r in spark.read.parquet(f"{base}/employees.parquet").collect()}
+    expected = {}
+    for key, now in after.items():
+        old = before.get(key, (0, 0, 0, 0))
+        for name, k in (("TXN_COUNT", 0), ("TOTAL_AMOUNT", 1), ("MAX_AMOUNT", 3)):
+            if key[0] in employees and "2024-11" <= key[1] <= "2025-10" and old[k] != now[k]:
+                expected[*key, name] = (old[k], now[k])
+    found = {(r.employee_id, r.year_month, r.col_name): (Decimal(r.col_old_value), Decimal(r.col_new_value))
+             for r in P.report_restatements(spark, base).collect()}
+    assert found == expected

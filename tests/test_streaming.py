@@ -51,6 +51,22 @@ def test_request_stream_equals_batch_across_restart(spark, data_root, scratch):
     assert attempts.count() == len(expected)
 
 
+def test_held_reservations_may_span_arrow_batches(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    requests, pools, active = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("res_requests", "res_pools", "res_active"))
+    largest = active.groupBy("pool_id").count().agg(F.max("count")).first()[0]
+    expected = {r.seq: (r.status, r.idr) for r in RS.replay_requests(requests, pools, active).collect()}
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(1, largest // 4))
+    try:
+        SR.run_request_stream(spark, file_glob(f"{base}/res_requests.parquet"), pools, active, f"{scratch}/out", f"{scratch}/cp")
+        found = {r.seq: (r.status, r.idr) for r in SR.stream_decisions(spark, f"{scratch}/out").collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert found == expected
+
+
 def test_late_and_repeated_arrivals(spark, scratch):
     schema = "seq long, pool_id long, op string, key string, idr string, ts timestamp_ntz"
     pools = spark.createDataFrame([(1, 5, 0)], "pool_id long, max_reservations long, current_reservations long")
