@@ -21,9 +21,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
     Documents without letters, or whose language can't be told, go.
     """
-    named = docs.select(F.struct(*docs.columns).alias("doc"), "text", "source")
-    found = languages.identify(languages.from_documents(named).drop("source"), languages.fit(docs)).where("kept")
-    return found.select("doc.*", "language").withColumn("lang", F.col("language")).select(docs.columns)
+    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text", "source"))
+    texts = languages.from_documents(keyed.select("doc_key", "text", "source")).drop("source")
+    found = languages.identify(texts, languages.fit(docs)).where("kept").select("doc_key", "language").dropDuplicates(["doc_key"])
+    return keyed.join(found, "doc_key").withColumn("lang", F.col("language")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -135,6 +135,9 @@ def identify(pages: DataFrame, model: LetterModel) -> DataFrame:
     declared = _sums(rows.where("declared is not null"), size, "declared").crossJoin(F.broadcast(
         _sums(rows.where("declared is not null"), size).withColumnRenamed("held", "all_held"))).select(
         "declared", F.zip_with("held", "all_held", lambda own, all_: F.log((own + 0.5) / (all_ + 5.0))).alias("by_declared"))
+    # rows without a key get one of their own: as nulls they would all meet in one task
+    alone = F.concat(F.lit("\0"), F.xxhash64("evidence").cast("string"))
+    rows = rows.withColumns({c: F.coalesce(c, alone) for c in ("declared", "suffix", "host")})
     joined = (rows.join(declared, "declared", "left").join(suffixes, "suffix", "left").join(hosts, "host", "left")
               .crossJoin(F.broadcast(overall)))
     general = F.coalesce("by_suffix", "overall")
