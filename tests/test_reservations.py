@@ -243,3 +243,11 @@ def test_pools_that_cannot_fill_are_split_by_key(spark, sf_dir):
     from helpers import plan_text
     assert "hashpartitioning(pool_id" in plan_text(RS.replay_requests(requests, pools, active)) and \
         "_bucket" in plan_text(RS.replay_requests(requests, pools, active))
+
+
+def test_rush_replay_matches_model(spark, sf_dir):
+    requests = {r.seq: r for r in spark.read.parquet(f"{sf_dir}/rush_requests.parquet").collect()}
+    pools = [tuple(r) for r in spark.read.parquet(f"{sf_dir}/rush_pools.parquet").select(
+        "pool_id", "max_reservations", "current_reservations").collect()]
+    expected = reservation_model([(r.seq, r.pool_id, r.op, r.key, r.idr) for r in requests.values()], pools, [])[0]
+    assert {r.seq: (r.status, r.idr) for r in P.hot_pool_replay(spark, sf_dir).collect()} == expected
