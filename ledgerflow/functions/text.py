@@ -37,11 +37,17 @@ def render_decimal(col: Column) -> Column:
 
 
 def render_floating(col: Column) -> Column:
-    """Plain text of a float or double: exact decimal expansion of its shortest form."""
-    # A double's string form may use an exponent; going through a wide decimal removes it.
-    as_decimal = col.cast("string").try_cast(T.DecimalType(38, 18))
-    return F.when(col.isNull(), None).otherwise(
-        F.coalesce(render_decimal(as_decimal), col.cast("string")))
+    """Plain text of a float or double: its shortest digits, with the exponent written out as zeros."""
+    text = col.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$", ""), r"[-.]", "")
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    # places before the point; the text has the point after its first digits
+    whole = F.length(F.regexp_extract(text, r"^-?([0-9]+)\.", 1)) + exponent
+    padded = F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)).otherwise(
+        F.concat(F.rpad(F.substring(digits, F.lit(1), whole), whole, F.lit("0")), F.lit("."),
+                 F.substring(digits, whole + 1, F.length(digits)), F.lit("0")))
+    plain = F.concat(F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")), padded)
+    return F.when(text.rlike("[0-9]"), render_decimal(plain)).otherwise(text)
 
 
 def render_value(col: Column, dtype: T.DataType) -> Column:

@@ -9,9 +9,9 @@ column. A key missing from a pack is deleted there. Comparing an old and a new v
 
 and, for status 1, one cell difference per unequal column with both values as text.
 
-Plan: the rows are de-duplicated first (map-side combined, so a group of copies never lands
-in one task), then shuffled once by key. A window over each key's rows ordered by version
-pairs every row with the key's row in the preceding version. The same pass yields statuses,
+Plan: the rows are shuffled once, by key, and repeated rows are dropped where they arrive. A
+window over each key's rows ordered by version pairs every row with the key's row in the
+preceding version. The same pass yields statuses,
 cells and per-key change histories, for one pair of versions or for every consecutive pair,
 instead of one self join per status.
 """
@@ -38,18 +38,17 @@ CONFLICT_MESSAGE = "a key repeats within one version with different values"
 
 STATUS_MODIFIED, STATUS_ADDED, STATUS_DELETED = 1, 2, 3
 
-# Largest number of versions for which the version list is broadcast to every task.
-MAX_BROADCAST_VERSIONS = 1_000_000
-
 
 @dataclass(frozen=True)
 class CompareSpec:
-    """What is compared: key columns, version column, compared columns and their types."""
+    """What is compared: key columns, version column, compared columns, the types they are
+    compared in, and the names of their own types."""
 
     keys: tuple[str, ...]
     version_col: str
     columns: tuple[str, ...]
     dtypes: tuple[T.DataType, ...]
+    labels: tuple[str, ...] = ()
 
 
 def _as_list(cols) -> list[str]:
@@ -69,35 +68,66 @@ def _spec(df: DataFrame, keys, version_col: str | None, columns) -> CompareSpec:
                        tuple(fields[c] for c in columns))
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return isinstance(dtype, T.MapType) or (isinstance(dtype, T.ArrayType) and _has_map(dtype.elementType))
+
+
+def _without_maps(col: Column, dtype: T.DataType) -> tuple[Column, T.DataType]:
+    """The value with every map, however deeply nested, as an array of entries sorted by key."""
+    if not _has_map(dtype):
+        return col, dtype
+    if isinstance(dtype, T.StructType):
+        parts = [(f.name, *_without_maps(col.getField(f.name), f.dataType)) for f in dtype.fields]
+        value = F.when(col.isNotNull(), F.struct(*[part.alias(name) for name, part, _ in parts]))
+        return value, T.StructType([T.StructField(name, kind) for name, _, kind in parts])
+    if isinstance(dtype, T.ArrayType):
+        kind = _without_maps(F.lit(None), dtype.elementType)[1]
+        return F.transform(col, lambda item: _without_maps(item, dtype.elementType)[0]), T.ArrayType(kind)
+    kind = T.StructType([T.StructField("key", dtype.keyType),
+                         T.StructField("value", _without_maps(F.lit(None), dtype.valueType)[1])])
+    entries = F.transform(F.map_entries(col), lambda entry: F.struct(
+        entry["key"].alias("key"), _without_maps(entry["value"], dtype.valueType)[0].alias("value")))
+    return F.array_sort(entries), T.ArrayType(kind)
+
+
 def _normalise(col: Column, dtype: T.DataType, empty_as_null: bool, null_sentinels: bool):
-    """The value that is compared; maps become sorted entry arrays so they can be compared."""
-    if isinstance(dtype, T.MapType):
-        return F.array_sort(F.map_entries(col)), T.ArrayType(
-            T.StructType([T.StructField("key", dtype.keyType), T.StructField("value", dtype.valueType)]))
+    """The value that is compared and its type; placeholders for NULL widen small number types."""
     if isinstance(dtype, T.StringType):
         if empty_as_null or null_sentinels:
             col = blank_to_null(col)
         if null_sentinels:
             col = F.coalesce(col, F.lit(NULL_TEXT))
+    elif null_sentinels and isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+        return F.coalesce(col.cast("long"), F.lit(int(NULL_NUMBER))), T.LongType()
+    elif null_sentinels and isinstance(dtype, T.DecimalType) and dtype.precision - dtype.scale < 12:
+        wide = T.DecimalType(min(dtype.scale + 12, 38), min(dtype.scale, 26))
+        return F.coalesce(col.cast(wide), F.lit(NULL_NUMBER).cast(wide)), wide
     elif null_sentinels and isinstance(dtype, T.NumericType):
         col = F.coalesce(col, F.lit(NULL_NUMBER).cast(dtype))
     elif null_sentinels and isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         col = F.coalesce(col, F.lit(NULL_DATE).cast(dtype))
-    return col, dtype
+    return _without_maps(col, dtype)
 
 
 def prepare(history: DataFrame, keys, version_col: str, columns=None, *,
             empty_as_null: bool = True, null_sentinels: bool = False) -> tuple[DataFrame, CompareSpec]:
-    """Distinct, normalised ``(version, keys, columns)`` rows and the comparison spec."""
+    """Distinct, normalised ``(version, keys, columns)`` rows and the comparison spec.
+
+    The rows are dealt by key first: rows that are equal share their key, so ``distinct`` and
+    every later step per key run where the rows already are.
+    """
     spec = _spec(history, keys, version_col, columns)
     projected, dtypes = [], []
     for name, dtype in zip(spec.columns, spec.dtypes):
         col, new_type = _normalise(F.col(name), dtype, empty_as_null, null_sentinels)
         projected.append(col.alias(name))
         dtypes.append(new_type)
-    spec = CompareSpec(spec.keys, spec.version_col, spec.columns, tuple(dtypes))
-    rows = history.select(F.col(version_col), *[F.col(k) for k in spec.keys], *projected).distinct()
-    return rows, spec
+    labels = tuple(type_label(dtype) for dtype in spec.dtypes)
+    spec = CompareSpec(spec.keys, spec.version_col, spec.columns, tuple(dtypes), labels)
+    rows = history.select(F.col(version_col), *[F.col(k) for k in spec.keys], *projected)
+    return rows.repartition(*spec.keys).distinct(), spec
 
 
 def _windowed(rows: DataFrame, spec: CompareSpec) -> DataFrame:
@@ -134,32 +164,17 @@ def _single_pair(rows: DataFrame, spec: CompareSpec, old, new) -> DataFrame:
                        F.when(ordinal == 0, F.lit(new)).alias("_next_version"))
 
 
-def version_list(rows: DataFrame, version_col: str,
-                 max_versions: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
+def version_list(history: DataFrame, version_col: str) -> DataFrame:
     """Distinct versions with their position and neighbours, smallest first.
 
-    The versions are counted first; up to ``max_versions`` of them (the usual case: one per
-    snapshot) are collected and returned as a small broadcast frame. Beyond that bound they are
-    ranked with a window over the distinct list and joined with a shuffle instead.
+    The list has one entry per snapshot ever taken, so it is gathered as one array, from the
+    version column alone.
     """
-    versions = rows.select(version_col).distinct()
-    if versions.count() <= max_versions:
-        values = sorted(r[0] for r in versions.collect())
-        last = len(values) - 1
-        data = [(v, i, values[i - 1] if i > 0 else None, values[i + 1] if i < last else None)
-                for i, v in enumerate(values)]
-        vtype = rows.schema[version_col].dataType
-        schema = T.StructType([T.StructField(version_col, vtype), T.StructField("_ord", T.IntegerType()),
-                               T.StructField("_prev_version", vtype), T.StructField("_next_version", vtype)])
-        return F.broadcast(rows.sparkSession.createDataFrame(data, schema))
-    order = Window.orderBy(version_col)
-    return versions.select(version_col, (F.row_number().over(order) - 1).alias("_ord"),
-                           F.lag(version_col).over(order).alias("_prev_version"),
-                           F.lead(version_col).over(order).alias("_next_version"))
-
-
-def _consecutive(rows: DataFrame, spec: CompareSpec) -> DataFrame:
-    return rows.join(version_list(rows, spec.version_col), spec.version_col, "inner")
+    listed = history.agg(F.array_sort(F.collect_set(version_col)).alias("_all"))
+    placed = listed.select("_all", F.posexplode("_all").alias("_ord", version_col))
+    return placed.select(version_col, "_ord",
+                         F.when(F.col("_ord") > 0, F.get("_all", F.col("_ord") - 1)).alias("_prev_version"),
+                         F.get("_all", F.col("_ord") + 1).alias("_next_version"))
 
 
 def windowed_history(history: DataFrame, keys, version_col: str, columns=None, *, old=None,
@@ -173,7 +188,10 @@ def windowed_history(history: DataFrame, keys, version_col: str, columns=None, *
                          empty_as_null=empty_as_null, null_sentinels=null_sentinels)
     if (old is None) != (new is None):
         raise ValueError("give both old and new, or neither")
-    staged = _single_pair(rows, spec, old, new) if old is not None else _consecutive(rows, spec)
+    if old is not None:
+        staged = _single_pair(rows, spec, old, new)
+    else:
+        staged = rows.join(version_list(history, version_col), version_col)
     return _windowed(staged, spec), spec
 
 
@@ -219,11 +237,11 @@ def pair_versions(history: DataFrame, keys, version_col: str, columns=None, *, o
 def _cells(spec: CompareSpec, only_changed: bool = True) -> Column:
     """Array of cell structs (name, type, old text, new text, changed) of a pair record."""
     items = []
-    for c, dtype in zip(spec.columns, spec.dtypes):
+    for c, dtype, label in zip(spec.columns, spec.dtypes, spec.labels):
         old, new = F.col(f"old_{c}"), F.col(f"new_{c}")
         items.append(F.struct(
             F.lit(c.upper()).alias("col_name"),
-            F.lit(type_label(dtype)).alias("col_type"),
+            F.lit(label).alias("col_type"),
             render_value(old, dtype).alias("col_old_value"),
             render_value(new, dtype).alias("col_new_value"),
             (~old.eqNullSafe(new)).alias("changed")))

@@ -156,7 +156,8 @@ def write_statuses(spark: SparkSession, base_dir: str, old: int = 1, new: int =
                    output_dir: str | None = None) -> DataFrame:
     """Write the statuses twice in replace mode and read them back: one copy remains."""
     output_dir = output_dir or fresh_path(spark, "statuses")
-    status = compare.diff_status(_history(spark, base_dir), old, new, KEY, VERSION, ATTRIBUTES)
+    checkpoint_root(spark)
+    status = compare.diff_status(_history(spark, base_dir), old, new, KEY, VERSION, ATTRIBUTES).checkpoint()
     write_results(status, output_dir, "overwrite")
     write_results(status, output_dir, "overwrite")
     return spark.read.parquet(output_dir)

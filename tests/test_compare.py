@@ -159,6 +159,39 @@ def test_any_table_every_type(spark):
         C.diff_tables(old, new.drop("s"), "k")
 
 
+def test_maps_are_compared_at_any_depth_and_keep_their_type_name(spark):
+    schema = "k int, m map<string,int>, s struct<x:int,m:map<string,int>>, a array<map<string,int>>"
+    old = spark.createDataFrame([(1, {"x": 1, "y": 2}, (1, {"p": 1, "q": 2}), [{"x": 1}]),
+                                 (2, {"x": 1, "y": 2}, (1, {"p": 1, "q": 2}), None)], schema)
+    new = spark.createDataFrame([(1, {"y": 2, "x": 3}, (1, {"q": 2, "p": 5}), [{"x": 2}]),
+                                 (2, {"y": 2, "x": 1}, (1, {"q": 2, "p": 1}), None)], schema)
+    status, cells = C.diff_tables(old, new, "k")
+    assert statuses(status) == [(1, 1)]
+    assert {r.col_name: r.col_type for r in cells.collect()} == {
+        "M": "MAP<STRING,INT>", "S": "STRUCT<X:INT,M:MAP<STRING,INT>>", "A": "ARRAY<MAP<STRING,INT>>"}
+
+
+@pytest.mark.parametrize("value,text", [(1e-20, ".00000000000000000001"), (2.5e-7, ".00000025"), (-0.5, "-.5"), (0.0, "0"),
+                                        (-0.0, "0"), (1.25, "1.25"), (1.5e25, "15" + "0" * 24), (123456789.125, "123456789.125"),
+                                        (1e7, "10000000"), (float("inf"), "Infinity"), (float("nan"), "NaN"), (None, None)])
+def test_text_of_doubles_has_no_exponent(spark, value, text):
+    frame = spark.createDataFrame([(value,)], "x double")
+    assert frame.select(render_value(F.col("x"), frame.schema["x"].dataType).alias("t")).first().t == text
+
+
+def test_placeholders_fit_small_number_types(spark):
+    schema = "k int, i int, b byte, d decimal(5,2)"
+    old = spark.createDataFrame([(1, None, None, None), (2, 5, 1, Decimal("1.50"))], schema)
+    new = spark.createDataFrame([(1, None, None, None), (2, None, 1, Decimal("1.25"))], schema)
+    status, cells = C.diff_tables(old, new, "k", null_sentinels=True)
+    assert statuses(status) == [(2, 1)]
+    assert {r.col_name: r.col_old_value for r in cells.collect()} == {"I": "5", "D": "1.5"}
+
+
+def test_history_is_shuffled_once(spark, sf_dir):
+    assert plan_text(P.diff_status(spark, sf_dir)).count("hashpartitioning(") == 1
+
+
 small_rows = st.lists(
     st.tuples(st.integers(1, 3), st.integers(1, 6), st.sampled_from([None, "", "a", "A"]),
               st.sampled_from([None, 0, 1, 2.5]), st.sampled_from([None, D(2024, 1, 1), D(2024, 1, 2)])),
