@@ -14,12 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_start, month_starts, month_window, period, year_month
-from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.functions.text import render_decimal
 
-# Largest group (region) table that is broadcast after counting it.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def _in_period(time_col: str, start, end) -> Column:
     return (F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))
@@ -110,7 +106,6 @@ def period_totals(facts: DataFrame, entities: DataFrame, groups: DataFrame, key:
     totals = (clean_sales(facts, key, time_col, amount_col, start, end, dedupe_key, amount_type)
               .groupBy("_key").agg(F.sum("_amount").cast(sum_type).alias("total_amount")))
     with_entity = totals.join(entities, totals["_key"] == entities[entity_key], "inner").drop("_key")
-    groups = broadcast_if_small(groups, MAX_BROADCAST_GROUPS)
     return with_entity.join(groups, with_entity[group_key] == groups[group_id], "inner")
 
 
@@ -162,7 +157,7 @@ def monthly_top(facts: DataFrame, entities: DataFrame, groups: DataFrame, key: s
     totals = (sales.groupBy("_key", month_start(F.col("_time")).alias("_month"))
               .agg(F.sum("_amount").cast("decimal(28,2)").alias("total_amount")))
     ent = entities.select(F.col(entity_key).alias("_key"), F.col(group_key).alias("_group"))
-    grp = broadcast_if_small(groups.select(F.col(group_id).alias("_group")), MAX_BROADCAST_GROUPS)
+    grp = groups.select(F.col(group_id).alias("_group"))
     placed = totals.join(ent, "_key", "inner").join(grp, "_group", "inner")
     best = top_per_group(placed, ["_group", "_month"], "total_amount", ["_key"], n=1)
     return best.select("_group", year_month(F.col("_month")).alias("year_month"), "_key", "total_amount")

@@ -21,14 +21,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.counters import final_value, floored_totals
+from ledgerflow.functions.counters import DEFAULT_BLOCK, final_value, floored_totals
 from ledgerflow.functions.keys import ELEVEN_DIGITS, is_valid_key, reservation_id, reservation_id_text
-from ledgerflow.functions.sizing import broadcast_if_small
 
 OK, FULL, INVALID, HELD, NOT_FOUND, NO_POOL = 0, 1, 2, 3, 4, 9
 RESERVE, CANCEL = "reserve", "cancel"
@@ -49,12 +48,6 @@ MESSAGES = {
 REQUEST_COLUMNS = ["seq", "pool_id", "op", "key", "idr", "ts"]
 OUTCOME_COLUMNS = REQUEST_COLUMNS + ["status"]
 
-# Pools are broadcast to the request scan after counting them, up to this many rows.
-MAX_BROADCAST_POOLS = 2_000_000
-# Bucket counts, level by level, that a pool's candidates are spread over when picking its
-# first R of them: each level keeps at most R rows per bucket, the last level ranks the pool.
-DEFAULT_SALT_LEVELS = (64, 8)
-
 
 def validate_keys(requests: DataFrame, key_col: str = "key", pattern: str = ELEVEN_DIGITS) -> DataFrame:
     """One row per distinct ``seq`` with its key and ``valid`` (format only, no checksum)."""
@@ -76,11 +69,9 @@ def screen(requests: DataFrame, pools: DataFrame) -> DataFrame:
     """Distinct requests with their pool's limit and counter and the order-free statuses.
 
     ``_pre`` is 2 for an invalid key, 9 for an unknown pool and NULL for a request that still
-    has to be decided. The pools table is broadcast after counting it.
+    has to be decided.
     """
-    cfg = broadcast_if_small(
-        pools.select("pool_id", F.col("max_reservations").alias("_max"),
-                     F.col("current_reservations").alias("_current")), MAX_BROADCAST_POOLS)
+    cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"), F.col("current_reservations").alias("_current"))
     joined = distinct_requests(requests).join(cfg, "pool_id", "left")
     pre = (F.when(~is_valid_key(F.col("key")), F.lit(INVALID))
            .when(F.col("_max").isNull(), F.lit(NO_POOL)))
@@ -97,53 +88,47 @@ def _settled(screened: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reserves only
 
+def _cutoffs(candidates: DataFrame, block: int) -> DataFrame:
+    """``seq`` of each pool's last winner, for pools with at least ``_places`` candidates.
+
+    Candidates are counted per range of ``seq``; the running count tells in which range a pool's
+    last place goes, and only the candidates of that range are ranked.
+    """
+    ranged = candidates.withColumn("_block", F.floor(F.col("_first") / F.lit(block)))
+    up_to = Window.partitionBy("pool_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (ranged.groupBy("pool_id", "_block", "_places").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_upto", F.sum("_n").over(up_to))
+            .withColumn("_wanted", F.col("_places") - F.col("_upto") + F.col("_n"))
+            .where((F.col("_wanted") >= 1) & (F.col("_wanted") <= F.col("_n")))
+            .select("pool_id", "_block", "_wanted"))
+    within = Window.partitionBy("pool_id", "_block").orderBy("_first")
+    return (ranged.join(last, ["pool_id", "_block"]).withColumn("_rank", F.row_number().over(within))
+            .where(F.col("_rank") == F.col("_wanted")).select("pool_id", F.col("_first").alias("_cutoff")))
+
+
 def reserve_batch(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
-                  salt_levels=DEFAULT_SALT_LEVELS, id_salt: str | None = None) -> DataFrame:
+                  id_salt: str | None = None, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Decide the reserve requests as one batch: first come first served, one per key.
 
     With ``R = max(limit - counter, 0)`` places left in a pool, the candidates are each key's
     first request, for keys holding no reservation; the first ``R`` candidates win. When there
-    are more than ``R`` candidates, the ``R``-th one's ``seq`` is the pool's cutoff and every
+    are at least ``R`` candidates, the ``R``-th one's ``seq`` is the pool's cutoff and every
     later request finds the pool full (1). Otherwise a winner gets 0 and any other request 3.
-    This equals replaying the reserves one by one, with no sequential step.
-
-    The cutoff is found level by level: the candidates are ranked per ``(pool, bucket)`` with
-    ``salt_levels[0]`` buckets and at most ``R`` rows of each bucket survive, then again with
-    the next (smaller) bucket count, and finally per pool. A pool with a third of all requests
-    is thus ranked by many tasks, and no step ranks more than ``R`` times the previous level's
-    bucket count for one pool.
+    This equals replaying the reserves one by one, with no sequential step. No task ranks more
+    than the candidates among ``block`` consecutive ``seq`` values, however busy a pool is.
     """
     screened = screen(requests.where(F.col("op") == F.lit(RESERVE)), pools)
     pending = screened.where(F.col("_pre").isNull())
-    firsts = pending.groupBy("pool_id", "key").agg(F.min("seq").alias("_first"))
+    places = F.greatest(F.col("_max") - F.col("_current"), F.lit(0))
+    firsts = pending.groupBy("pool_id", "key").agg(F.min("seq").alias("_first"), F.first(places).alias("_places"))
     if active is not None:
         holders = active.select("pool_id", "key").distinct().withColumn("_holds", F.lit(True))
         firsts = firsts.join(holders, ["pool_id", "key"], "left")
     else:
         firsts = firsts.withColumn("_holds", F.lit(None).cast("boolean"))
     firsts = firsts.withColumn("_holds", F.coalesce(F.col("_holds"), F.lit(False)))
-    places = pools.select("pool_id", F.greatest(F.col("max_reservations") - F.col("current_reservations"),
-                                                F.lit(0)).alias("_places"))
-    # The cutoffs have at most one row per pool, so both are as small as the pools table.
-    small = pools.count() <= MAX_BROADCAST_POOLS
-    places = F.broadcast(places) if small else places
-    candidates = firsts.where(~F.col("_holds")).join(places, "pool_id", "inner")
-    survivors = candidates
-    for level, buckets in enumerate(salt_levels):
-        salt = F.pmod(F.xxhash64(F.col("key"), F.lit(level)), F.lit(buckets))
-        by_bucket = Window.partitionBy("pool_id", "_salt").orderBy("_first")
-        survivors = (survivors.withColumn("_salt", salt)
-                     .withColumn("_rank", F.row_number().over(by_bucket))
-                     .where(F.col("_rank") <= F.col("_places"))
-                     .drop("_salt", "_rank"))
-    by_pool = Window.partitionBy("pool_id").orderBy("_first")
-    cutoffs = (survivors.withColumn("_rank", F.row_number().over(by_pool))
-               .where(F.col("_rank") == F.col("_places"))
-               .select("pool_id", F.col("_first").alias("_cutoff")))
-    cutoffs = F.broadcast(cutoffs) if small else cutoffs
-    decided = (pending.join(firsts, ["pool_id", "key"], "left")
-               .join(places, "pool_id", "left")
-               .join(cutoffs, "pool_id", "left"))
+    cutoffs = _cutoffs(firsts.where(~F.col("_holds")).select("pool_id", "_first", "_places"), block)
+    decided = pending.join(firsts.join(cutoffs, "pool_id", "left"), ["pool_id", "key"])
     full = (F.col("_places") <= 0) | (F.col("_cutoff").isNotNull() & (F.col("seq") > F.col("_cutoff")))
     wins = (F.col("seq") == F.col("_first")) & ~F.col("_holds")
     status = F.when(full, F.lit(FULL)).when(wins, F.lit(OK)).otherwise(F.lit(HELD))
@@ -184,7 +169,6 @@ _DECIDED_SCHEMA = T.StructType([
     T.StructField("idr", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()),
     T.StructField("status", T.IntegerType()),
-    T.StructField("counter", T.LongType()),
 ])
 
 
@@ -233,49 +217,43 @@ class PoolState:
 
 
 def _decide_sorted(id_salt: str | None):
-    """``mapInPandas`` function over a partition sorted by ``(pool_id, _bucket, _kind, seq)``.
+    """``mapInArrow`` function over a partition sorted by ``(pool_id, _bucket, _kind, seq)``.
 
     Seed rows (``_kind`` 0) load the held reservations of a pool (or of a key bucket of a
     pool whose keys are independent); requests (``_kind`` 1) are decided in order. Only the
     current group's state is kept, so memory is bounded by one group's held reservations,
     whatever the number of its requests. Each Arrow batch is split into runs of one group, and
-    each run is decided in one call.
+    each run is decided in one call; columns that play no part in a decision pass untouched.
     """
-    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, group = None, None
-        for pdf in batches:
-            pools = pdf["pool_id"].to_numpy()
-            buckets = pdf["_bucket"].to_numpy()
-            kinds = pdf["_kind"].to_numpy()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            pools, buckets, kinds, limits, counters = (
+                batch.column(name).to_numpy() for name in ("pool_id", "_bucket", "_kind", "_max", "_current"))
+            seqs, ops, keys, idrs = (batch.column(name).to_pylist() for name in ("seq", "op", "key", "idr"))
             change = (pools[1:] != pools[:-1]) | (buckets[1:] != buckets[:-1])
-            starts = [0, *(np.flatnonzero(change) + 1).tolist(), len(pdf)]
-            statuses, ids, counters = [], [], []
+            starts = [0, *(np.flatnonzero(change) + 1).tolist(), len(pools)]
+            statuses, ids = [], []
             for a, b in zip(starts[:-1], starts[1:]):
                 if group != (pools[a], buckets[a]):
                     group = (pools[a], buckets[a])
-                    state = PoolState(int(pools[a]), int(pdf["_max"].iat[a]), int(pdf["_current"].iat[a]))
-                run = pdf.iloc[a:b]
-                seeds = kinds[a:b] == 0
-                if seeds.any():
-                    state.held.update(zip(run["key"][seeds].tolist(), run["idr"][seeds].tolist()))
-                requests = run[~seeds]
-                decided = state.decide(requests["seq"].tolist(), requests["op"].tolist(),
-                                       requests["key"].tolist(), requests["idr"].tolist(), id_salt)
+                    state = PoolState(int(pools[a]), int(limits[a]), int(counters[a]))
+                first = a + int((kinds[a:b] == 0).sum())
+                state.held.update(zip(keys[a:first], idrs[a:first]))
+                decided = state.decide(seqs[first:b], ops[first:b], keys[first:b], idrs[first:b], id_salt)
                 statuses += decided[0]
                 ids += decided[1]
-                counters += [None] * len(requests) if bool(pdf["_split"].iat[a]) else decided[2]
-            rows = pdf[kinds == 1]
-            if len(rows):
-                yield pd.DataFrame({
-                    "seq": rows["seq"].to_numpy(), "pool_id": rows["pool_id"].to_numpy(),
-                    "op": rows["op"].to_numpy(), "key": rows["key"].to_numpy(), "idr": ids,
-                    "ts": rows["ts"].to_numpy(), "status": statuses,
-                    "counter": pd.array(counters, dtype="Int64")})
+            rows = batch.filter(pa.array(kinds == 1))
+            values = {name: rows.column(name) for name in REQUEST_COLUMNS}
+            values |= {"idr": pa.array(ids, rows.schema.field("idr").type), "status": pa.array(statuses, pa.int32())}
+            yield pa.RecordBatch.from_pydict(values)
     return decide
 
 
 def _key_independent_pools(requests: DataFrame, pools: DataFrame) -> DataFrame:
-    """Pools whose decisions depend on each key's own requests only: ``_split`` is true.
+    """Pools whose decisions depend on each key's own requests only.
 
     A pool can never be full when its counter plus all its reserves stays within the limit
     (each grant is a reserve, so the counter before any request is below the limit), and a
@@ -283,58 +261,40 @@ def _key_independent_pools(requests: DataFrame, pools: DataFrame) -> DataFrame:
     (repeats and invalid keys included): an upper bound, so the test stays exact, read from two
     columns with a map-side combined count.
     """
-    reserves = (requests.where(F.col("op") == F.lit(RESERVE)).groupBy("pool_id")
+    reserves = (requests.where(F.col("op") == F.lit(RESERVE)).groupBy(F.col("pool_id").alias("_pool"))
                 .agg(F.count(F.lit(1)).alias("_reserves")))
-    n = F.coalesce(F.col("_reserves"), F.lit(0))
-    split = (n == 0) | (F.col("current_reservations") + n <= F.col("max_reservations"))
-    return pools.join(reserves, "pool_id", "left").select("pool_id", split.alias("_split"))
+    may_fill = (F.col("pool_id") == F.col("_pool")) & (
+        F.col("current_reservations") + F.col("_reserves") > F.col("max_reservations"))
+    return pools.join(reserves, may_fill, "left_anti").select("pool_id", F.lit(True).alias("_split"))
 
 
-def replay_decisions(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
-                     id_salt: str | None = None, key_buckets: int | None = None) -> DataFrame:
-    """Interleaved reserves and cancels decided in ``seq`` order per pool, plus the
-    pool's ``counter`` after each decided request.
+def replay_requests(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
+                    id_salt: str | None = None, key_buckets: int | None = None) -> DataFrame:
+    """Decide interleaved reserve and cancel requests; a freed place can be taken again.
 
-    Pools that can never be full (or never test their limit) are decided per key instead:
-    their requests are spread over ``key_buckets`` buckets by a hash of the key (default: the
-    session's shuffle partitions), so a busy pool of that kind is decided by many tasks. For
-    them, and for screened requests, ``counter`` is NULL; :func:`pool_occupancy` derives the
-    counters from the statuses.
+    Pools that can never be full (or never test their limit) are decided per key instead of as
+    a whole: their requests are spread over ``key_buckets`` buckets by a hash of the key (default:
+    the session's shuffle partitions), so a busy pool of that kind is decided by many tasks.
     """
-    spark = requests.sparkSession
-    buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = key_buckets or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     screened = screen(requests, pools)
     pending = screened.where(F.col("_pre").isNull()).select(
         *REQUEST_COLUMNS, "_max", "_current", F.lit(1).alias("_kind"))
-    small = pools.count() <= MAX_BROADCAST_POOLS
-    independent = _key_independent_pools(requests, pools)
-    independent = F.broadcast(independent) if small else independent
     if active is not None:
         cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"),
                            F.col("current_reservations").alias("_current"))
-        cfg = F.broadcast(cfg) if small else cfg
-        # Seeds sort before the pool's requests by ``_kind``; a non-NULL ``seq`` keeps the column
-        # integral in pandas.
+        # Seeds sort before the pool's requests by ``_kind``.
         seeds = active.join(cfg, "pool_id", "inner").select(
             F.lit(-1).cast("long").alias("seq"), "pool_id", F.lit(None).cast("string").alias("op"),
             "key", "idr", F.lit(None).cast("timestamp_ntz").alias("ts"), "_max", "_current",
             F.lit(0).alias("_kind"))
         pending = pending.unionByName(seeds)
-    split = F.coalesce(F.col("_split"), F.lit(False))
-    bucket = F.when(split, F.pmod(F.xxhash64("key"), F.lit(buckets))).otherwise(F.lit(-1)).cast("long")
-    staged = pending.join(independent, "pool_id", "left").select(
-        *REQUEST_COLUMNS, "_max", "_current", "_kind", split.alias("_split"), bucket.alias("_bucket"))
+    bucket = F.when(F.col("_split"), F.pmod(F.xxhash64("key"), F.lit(buckets))).otherwise(F.lit(-1)).cast("long")
+    staged = pending.join(_key_independent_pools(requests, pools), "pool_id", "left").select(
+        *REQUEST_COLUMNS, "_max", "_current", "_kind", bucket.alias("_bucket"))
     ordered = (staged.repartition("pool_id", "_bucket")
                .sortWithinPartitions("pool_id", "_bucket", "_kind", "seq"))
-    decided = ordered.mapInPandas(_decide_sorted(id_salt), _DECIDED_SCHEMA)
-    settled = _settled(screened).withColumn("counter", F.lit(None).cast("long"))
-    return decided.unionByName(settled)
-
-
-def replay_requests(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None,
-                    id_salt: str | None = None) -> DataFrame:
-    """Decide interleaved reserve and cancel requests; a freed place can be taken again."""
-    return replay_decisions(requests, pools, active, id_salt).select(*OUTCOME_COLUMNS)
+    return ordered.mapInArrow(_decide_sorted(id_salt), _DECIDED_SCHEMA).unionByName(_settled(screened))
 
 
 # ---------------------------------------------------------------- views of the outcomes

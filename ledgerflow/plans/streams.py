@@ -60,6 +60,13 @@ def stream_pool_occupancy(spark: SparkSession, base_dir: str, output_dir: str |
     return SR.stream_counters(spark, output_dir, pools)
 
 
+def stream_active_reservations(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                               checkpoint_dir: str | None = None) -> DataFrame:
+    """Reservations held now, as the request stream grants and releases them."""
+    output_dir, _ = _run_requests(spark, base_dir, output_dir, checkpoint_dir, "held_stream")
+    return SR.stream_active_reservations(spark, output_dir, read_table(spark, base_dir, "res_active"))
+
+
 def sales_stream_month_totals(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """Per-seller monthly count and total kept up to date from the sales stream."""

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COL = "batch"
+BATCH_BYTES = 1 << 28
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -15,6 +16,15 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files of ``source`` as a stream; a micro-batch takes ``max_files`` files, or else
+    about ``BATCH_BYTES``, so that a long backlog is worked off in pieces."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files).parquet(source)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     """Folder of one micro-batch's output, as a ``batch=<id>`` partition of ``root``."""
     return f"{root}/{BATCH_COL}={batch_id}"

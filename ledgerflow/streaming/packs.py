@@ -1,11 +1,10 @@
-"""Snapshot packs compared as they arrive.
-
-Every micro-batch brings one or more whole packs. The previous pack is kept as state: a
-folder written per batch next to the output. A batch is compared as one history made of the
-stored previous pack and the new packs, so several packs arriving together are compared in
-consecutive pairs in one distributed job; the batch then stores its highest pack as the new
-state. Output and state folders are per batch and overwritten on a retry, and the stream's
-checkpoint records which batches are done.
+"""Snapshot packs compared as they arrive, whole or in pieces.
+
+Arrived rows are stored by pack. A micro-batch compares again every pair of neighbouring packs
+that it brought rows for, and notes which pairs it compared. Of each pack, the comparison made
+last counts: it replaces what was found while rows, or a pack in between, were still missing.
+Folders are per batch and overwritten on a retry, and the stream's checkpoint records which
+batches are done.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.compare import STATUS_MODIFIED, cell_changes, pair_versions
+from ledgerflow.operators.compare import cell_changes, pair_versions, version_list
 from ledgerflow.session import checkpoint_root
-from ledgerflow.streaming.batches import batch_path, read_batches, run_available
+from ledgerflow.streaming.batches import BATCH_COL, batch_path, file_stream, read_batches, run_available
 
 CELLS_SCHEMA = T.StructType([
     T.StructField("old_pack", T.LongType()),
@@ -36,21 +35,10 @@ CHANGES_SCHEMA = T.StructType([
 ])
 
 
-def _latest_state(spark: SparkSession, state_dir: str, below: int) -> str | None:
-    """Folder of the newest state written by a batch before ``below``, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            batch = int(name.split("=", 1)[1])
-            if batch < below:
-                ids.append(batch)
-    return batch_path(state_dir, max(ids)) if ids else None
+PAIRS_SCHEMA = T.StructType([
+    T.StructField("old_pack", T.LongType()),
+    T.StructField("new_pack", T.LongType()),
+])
 
 
 def run_pack_stream(spark: SparkSession, source: str, schema: T.StructType, output_dir: str,
@@ -58,43 +46,48 @@ def run_pack_stream(spark: SparkSession, source: str, schema: T.StructType, outp
                     columns=None, max_files_per_trigger: int | None = None) -> None:
     """Compare every pack available at ``source`` with its predecessor, then stop.
 
-    Writes statuses to ``output_dir/changes`` and changed cells to ``output_dir/cells``.
+    Writes arrived rows to ``output_dir/packs``, compared pairs to ``output_dir/pairs``, statuses
+    to ``output_dir/changes`` and changed cells to ``output_dir/cells``; read the last two with
+    :func:`pack_changes` and :func:`pack_cell_changes`.
     """
     checkpoint_root(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    state_dir, changes_dir = f"{output_dir}/state", f"{output_dir}/changes"
-    cells_dir = f"{output_dir}/cells"
+    version = F.col(version_col)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_state(spark, state_dir, batch_id)
-        history = batch if previous is None else spark.read.schema(schema).parquet(previous).unionByName(batch)
-        top = batch.agg(F.max(version_col)).first()[0]
-        if top is None:
-            return
-        # The stored state is a single pack, the smallest of this history, so every pair
-        # compared here ends in a pack of this batch. The changed pairs are checkpointed once
-        # and written as statuses and as cells.
-        pairs, spec = pair_versions(history, keys, version_col, columns)
+        arrived, pairs_dir, changes_dir, cells_dir = (
+            batch_path(f"{output_dir}/{name}", batch_id) for name in ("packs", "pairs", "changes", "cells"))
+        batch.where(version.isNotNull()).write.mode("overwrite").partitionBy(version_col).parquet(arrived)
+        stored = spark.read.schema(schema).parquet(f"{output_dir}/packs").select(schema.names)
+        # one number for each pack of the batch and its neighbours
+        touched = [r[0] for r in spark.read.schema(schema).parquet(arrived).select(version_col).distinct().collect()]
+        neighbours = version_list(stored, version_col).where(
+            F.col("_prev_version").isNotNull() & (version.isin(touched) | F.col("_prev_version").isin(touched)))
+        neighbours.select(F.col("_prev_version").alias("old_pack"), version.alias("new_pack")).coalesce(1).write.mode(
+            "overwrite").parquet(pairs_dir)
+        due = spark.read.parquet(pairs_dir)
+        needed = sorted({number for pair in due.collect() for number in pair})
+        pairs, spec = pair_versions(stored.where(version.isin(needed)), keys, version_col, columns)
         changed = (pairs.where(F.col("status") > 0)
                    .withColumnsRenamed({"old_version": "old_pack", "new_version": "new_pack"})
-                   .checkpoint())
-        changed.select("old_pack", "new_pack", *spec.keys, "status").write.mode("overwrite").parquet(
-            batch_path(changes_dir, batch_id))
-        cell_changes(changed.where(F.col("status") == STATUS_MODIFIED), spec, extra=("old_pack", "new_pack")) \
-            .write.mode("overwrite").parquet(batch_path(cells_dir, batch_id))
-        batch.where(F.col(version_col) == F.lit(top)).write.mode("overwrite").parquet(batch_path(state_dir, batch_id))
+                   .join(due, ["old_pack", "new_pack"], "left_semi").checkpoint())
+        changed.select("old_pack", "new_pack", *spec.keys, "status").write.mode("overwrite").parquet(changes_dir)
+        cell_changes(changed, spec, extra=("old_pack", "new_pack")).write.mode("overwrite").parquet(cells_dir)
+
+    run_available(file_stream(spark, source, schema, max_files_per_trigger).writeStream, store, checkpoint_dir)
+
 
-    run_available(stream.writeStream, store, checkpoint_dir)
+def _latest(spark: SparkSession, output_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of each pack's last comparison."""
+    last = read_batches(spark, f"{output_dir}/pairs", PAIRS_SCHEMA).groupBy("new_pack").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    rows = read_batches(spark, f"{output_dir}/{name}", schema)
+    return rows.join(last, ["new_pack", BATCH_COL], "left_semi").select([c for c in rows.columns if c != BATCH_COL])
 
 
 def pack_cell_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """All changed cells written so far by :func:`run_pack_stream`."""
-    return read_batches(spark, f"{output_dir}/cells", CELLS_SCHEMA).drop("batch")
+    return _latest(spark, output_dir, "cells", CELLS_SCHEMA)
 
 
 def pack_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """All statuses written so far by :func:`run_pack_stream`."""
-    return read_batches(spark, f"{output_dir}/changes", CHANGES_SCHEMA).drop("batch")
+    return _latest(spark, output_dir, "changes", CHANGES_SCHEMA)

@@ -24,11 +24,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerflow.functions.keys import is_valid_key
-from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.operators.reservations import (
-    INVALID, MAX_BROADCAST_POOLS, NO_POOL, OUTCOME_COLUMNS, REQUEST_COLUMNS, RESERVE, PoolState, attempt_log)
+    INVALID, NO_POOL, OUTCOME_COLUMNS, REQUEST_COLUMNS, RESERVE, PoolState, active_reservations, attempt_log)
 from ledgerflow.sources.schemas import RES_REQUESTS
-from ledgerflow.streaming.batches import batch_path, keep_state_on_disk, read_batches, run_available
+from ledgerflow.streaming.batches import batch_path, file_stream, keep_state_on_disk, read_batches, run_available
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -43,6 +42,8 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("arrived_late", T.BooleanType()),
 ])
 
+_DECIDED_SCHEMA = T.StructType([T.StructField("ts", T.StringType()) if f.name == "ts" else f for f in DECISION_SCHEMA])
+
 _STATE_SCHEMA = ("limit LONG, counter LONG, keys ARRAY<STRING>, idrs ARRAY<STRING>, "
                  "max_seq LONG, decided LONG")
 
@@ -102,15 +103,18 @@ def process_request_stream(stream: DataFrame, pools: DataFrame, active: DataFram
     cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"),
                        F.col("current_reservations").alias("_current"))
     requests = stream.select(*REQUEST_COLUMNS).dropDuplicates(["seq"])
-    screened = requests.join(broadcast_if_small(cfg, MAX_BROADCAST_POOLS), "pool_id", "left").withColumn(
+    screened = requests.join(cfg, "pool_id", "left").withColumn(
         "_pre", F.when(~is_valid_key(F.col("key")), F.lit(INVALID)).when(F.col("_max").isNull(), F.lit(NO_POOL)))
     pending = screened.where(F.col("_pre").isNull()).select(*REQUEST_COLUMNS, "_max", "_current")
+    # as text, since pandas can't hold every timestamp
+    pending = pending.withColumn("ts", F.col("ts").cast("string"))
     seeds = cfg.select("pool_id", "_max", "_current", F.lit(None).cast("string").alias("key"),
                        F.lit(None).cast("string").alias("idr"))
     if active is not None:
         seeds = seeds.unionByName(active.join(cfg, "pool_id", "inner").select("pool_id", "_max", "_current", "key", "idr"))
     decided = pending.groupBy("pool_id").transformWithStateInPandas(
-        PoolProcessor(id_salt), DECISION_SCHEMA, "Append", "None", initialState=seeds.groupBy("pool_id"))
+        PoolProcessor(id_salt), _DECIDED_SCHEMA, "Append", "None", initialState=seeds.groupBy("pool_id"))
+    decided = decided.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
     idr = F.when(F.col("op") == F.lit(RESERVE), F.lit(None).cast("string")).otherwise(F.col("idr"))
     settled = screened.where(F.col("_pre").isNotNull()).select(
         "seq", "pool_id", "op", "key", idr.alias("idr"), "ts", F.col("_pre").cast("int").alias("status"),
@@ -130,10 +134,8 @@ def run_request_stream(spark: SparkSession, source: str, pools: DataFrame, activ
     retried after a failure leaves one copy; the checkpoint records finished batches and the
     pools' state. Calling it again later picks up new files only.
     """
-    reader = spark.readStream.schema(RES_REQUESTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    decisions = process_request_stream(reader.parquet(source), pools, active, id_salt)
+    stream = file_stream(spark, source, RES_REQUESTS, max_files_per_trigger)
+    decisions = process_request_stream(stream, pools, active, id_salt)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         path = batch_path(f"{output_dir}/decisions", batch_id)
@@ -157,6 +159,11 @@ def stream_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     return stream_decisions(spark, output_dir).select(*OUTCOME_COLUMNS)
 
 
+def stream_active_reservations(spark: SparkSession, output_dir: str, active: DataFrame | None = None) -> DataFrame:
+    """Reservations held now: the ``active`` ones the stream started from and its grants, less its releases."""
+    return active_reservations(stream_outcomes(spark, output_dir), active)
+
+
 COUNTERS_SCHEMA = T.StructType([T.StructField("pool_id", T.LongType()),
                                T.StructField("current_reservations", T.LongType())])
 

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import year_month
 from ledgerflow.sources.schemas import SALE_FACTS
-from ledgerflow.streaming.batches import BATCH_COL, batch_path, keep_state_on_disk, read_batches, run_available
+from ledgerflow.streaming.batches import (
+    BATCH_COL, batch_path, file_stream, keep_state_on_disk, read_batches, run_available)
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("employee_id", T.LongType()),
@@ -37,10 +38,7 @@ def run_sales_stream(spark: SparkSession, source: str, output_dir: str, checkpoi
                      max_files_per_trigger: int | None = None) -> None:
     """Fold every sales file available at ``source`` into the totals, then stop."""
     keep_state_on_disk(spark)
-    reader = spark.readStream.schema(SALE_FACTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = month_totals_stream(reader.parquet(source))
+    totals = month_totals_stream(file_stream(spark, source, SALE_FACTS, max_files_per_trigger))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(output_dir, batch_id))

@@ -10,7 +10,7 @@ import pytest
 from helpers import plan_text
 from ledgerflow.plans import comparison, reporting, reservations
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
 JOBS = {
     "diff_status": comparison.diff_status, "diff_columns": comparison.diff_columns,
@@ -34,7 +34,7 @@ def test_no_python_and_no_global_window(spark, sf_dir, name):
 
 def test_python_only_in_the_ordered_replay(spark, sf_dir):
     plan = plan_text(reservations.replay_requests(spark, sf_dir))
-    assert plan.count("MapInPandas") >= 1
+    assert plan.count("MapInArrow") >= 1
     assert "Exchange" in plan and "hashpartitioning(pool_id" in plan
 
 

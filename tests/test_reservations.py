@@ -119,12 +119,19 @@ def test_repeated_delivery_decided_once(spark):
     assert RS.replay_requests(req, pools(spark, [(1, 5, 0)])).count() == 2
 
 
-def test_salted_cutoff_matches_one_bucket(spark):
+@pytest.mark.parametrize("limit", [0, 3, 4, 23, 39, 40, 41])
+def test_last_place_is_found_in_blocks(spark, limit):
     rows = [(s, 1, "reserve", f"{s % 37:011d}", None) for s in range(1, 300)]
-    req, pool = requests(spark, rows), pools(spark, [(1, 20, 3)])
-    one_step = decided(RS.reserve_batch(req, pool, salt_levels=()))
-    assert one_step == decided(RS.reserve_batch(req, pool, salt_levels=(16,)))
-    assert one_step == decided(RS.reserve_batch(req, pool, salt_levels=(32, 4)))
+    req, pool = requests(spark, rows), [(1, limit, 3)]
+    expected = reservation_model(rows, pool, [])[0]
+    for block in (1, 7, 1 << 20):
+        assert decided(RS.reserve_batch(req, pools(spark, pool), block=block)) == expected
+
+
+def test_replay_takes_every_timestamp(spark):
+    last = dt.datetime(9999, 12, 31, 23, 59, 59)
+    req = spark.createDataFrame([(1, 1, "reserve", "11111111111", None, last)], RES_REQUESTS)
+    assert RS.replay_requests(req, pools(spark, [(1, 5, 0)])).first().ts == last
 
 
 KEYS = ["11111111111", "22222222222", "33333333333", "44444444444", "1234"]
@@ -237,8 +244,8 @@ def test_id_salt_changes_issued_ids_only(spark):
 def test_pools_that_cannot_fill_are_split_by_key(spark, sf_dir):
     requests, pools, active = (spark.read.parquet(os.path.join(sf_dir, f"{n}.parquet"))
                                for n in ("res_requests", "res_pools", "res_active"))
-    one = decided(RS.replay_decisions(requests, pools, active, key_buckets=1))
-    many = decided(RS.replay_decisions(requests, pools, active, key_buckets=13))
+    one = decided(RS.replay_requests(requests, pools, active, key_buckets=1))
+    many = decided(RS.replay_requests(requests, pools, active, key_buckets=13))
     assert one == many
     from helpers import plan_text
     assert "hashpartitioning(pool_id" in plan_text(RS.replay_requests(requests, pools, active)) and \

@@ -47,6 +47,8 @@ def test_request_stream_equals_batch_across_restart(spark, data_root, scratch):
     counters = {r.pool_id: r.current_reservations for r in SR.stream_counters(spark, out, pools).collect()}
     batch = {r.pool_id: r.current_reservations for r in RS.pool_occupancy(RS.replay_requests(requests, pools, active), pools).collect()}
     assert counters == batch
+    held = {tuple(r) for r in SR.stream_active_reservations(spark, out, active).collect()}
+    assert held == {tuple(r) for r in RS.active_reservations(RS.replay_requests(requests, pools, active), active).collect()}
     attempts = spark.read.parquet(f"{out}/attempts")
     assert attempts.count() == len(expected)
 
@@ -112,3 +114,17 @@ def test_pack_stream_equals_batch(spark, data_root, scratch):
     whole = f"{scratch}/whole"
     SP.run_pack_stream(spark, file_glob(f"{base}/fact_history.parquet"), FACT_HISTORY, whole, f"{whole}/cp")
     assert {tuple(r) for r in SP.pack_changes(spark, whole).collect()} == expected
+
+
+def test_packs_may_arrive_in_pieces_and_out_of_order(spark, data_root, scratch):
+    history = spark.read.schema(FACT_HISTORY).parquet(os.path.join(data_root, "sf0.001", "fact_history.parquet")).where("id_pack <= 4")
+    half = F.pmod(F.xxhash64("id_fact"), F.lit(2))
+    # made-up order of arrival: pack 2 is complete only after pack 4 came, and pack 3 comes last
+    for n, (pack, part) in enumerate([(1, 0), (1, 1), (2, 0), (4, 0), (4, 1), (2, 1), (3, 0), (3, 1)]):
+        history.where((F.col("id_pack") == pack) & (half == part)).coalesce(1).write.parquet(f"{scratch}/src/{n}")
+        if n in (2, 7):
+            SP.run_pack_stream(spark, f"{scratch}/src/*", FACT_HISTORY, f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1)
+    for found, expected in ((SP.pack_changes(spark, f"{scratch}/out"), compare.consecutive_statuses(history)),
+                            (SP.pack_cell_changes(spark, f"{scratch}/out"), compare.consecutive_cells(history))):
+        names = expected.columns
+        assert sorted(map(str, found.select(names).collect())) == sorted(map(str, expected.collect()))
