@@ -43,3 +43,29 @@ def floored_totals(events: DataFrame, group_col: str, order_col: str, delta_col:
 def final_value(initial, total, lowest):
     """Column expression of the final floored counter from its start, total and lowest sum."""
     return total + F.greatest(initial, -lowest)
+
+
+def peaks(events: DataFrame, group_col: str, order_col: str, delta_col: str, initial_col: str,
+          block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per group: ``peak``, the counter's highest value after any event, and ``peak_at``, where it first has it.
+
+    ``initial_col`` holds the group's starting value in every event. A block that is entered with
+    ``x`` peaks at the higher of ``x`` plus its highest running sum and its steepest rise from a low.
+    """
+    within = Window.partitionBy(group_col, "_block").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    first = (-F.col(order_col)).alias("first")
+    per_block = (events.withColumn("_block", F.floor(F.col(order_col) / F.lit(block)))
+                 .withColumn("_running", F.sum(delta_col).over(within))
+                 .withColumn("_lowest", F.min("_running").over(within))
+                 .groupBy(group_col, "_block", initial_col)
+                 .agg(F.sum(delta_col).alias("_sum"), F.min("_running").alias("_low"),
+                      F.max(F.struct(F.col("_running").alias("value"), first)).alias("_top"),
+                      F.max(F.struct((F.col("_running") - F.col("_lowest")).alias("value"), first)).alias("_rise")))
+    before = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    entered = (per_block.withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+               .withColumn("_before", F.coalesce(F.min(F.col("_offset") + F.col("_low")).over(before), F.lit(0)))
+               .withColumn("_entry", final_value(F.col(initial_col), F.col("_offset"), F.col("_before"))))
+    top = F.struct((F.col("_entry") + F.col("_top.value")).alias("value"), F.col("_top.first").alias("first"))
+    return (entered.groupBy(group_col).agg(F.max(F.greatest(top, F.col("_rise"))).alias("_peak"))
+            .select(group_col, F.col("_peak.value").alias("peak"), (-F.col("_peak.first")).alias("peak_at")))

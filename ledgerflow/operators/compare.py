@@ -382,6 +382,23 @@ def consecutive_cells(history: DataFrame, keys="id_fact", version_col: str = "id
     return cell_changes(pairs, spec, extra=("old_pack", "new_pack"))
 
 
+def undone_changes(history: DataFrame, keys="id_fact", version_col: str = "id_pack",
+                   columns=None, **options) -> DataFrame:
+    """``keys, col_name, changed_pack, undone_pack`` for changed cells whose next change restores the old value."""
+    pairs, spec = pair_versions(history, keys, version_col, columns, **options)
+    later = Window.partitionBy(*spec.keys).orderBy(F.col("new_version").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cells = []
+    for c in spec.columns:
+        changed = ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        change = F.when(changed, F.struct(F.col("new_version").alias("pack"), F.col(f"new_{c}").alias("value")))
+        following = F.last(change, ignorenulls=True).over(later)
+        undone = changed & following.isNotNull() & following["value"].eqNullSafe(F.col(f"old_{c}"))
+        cells.append(F.struct(F.lit(c.upper()).alias("col_name"), F.col("new_version").alias("changed_pack"),
+                              F.when(undone, following["pack"]).alias("undone_pack")))
+    listed = pairs.where(F.col("status") == STATUS_MODIFIED).select(*spec.keys, F.array(*cells).alias("_cells"))
+    return listed.select(*spec.keys, F.inline("_cells")).where(F.col("undone_pack").isNotNull())
+
+
 def column_change_counts(history: DataFrame, keys="id_fact", version_col: str = "id_pack",
                          columns=None, **options) -> DataFrame:
     """Changed cells per column for every consecutive pair, zero counts included."""

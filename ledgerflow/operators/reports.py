@@ -229,6 +229,25 @@ def late_by_month(facts: DataFrame, time_col: str, amount_col: str, loaded_col:
                   .cast("decimal(28,2)").alias("late_amount")))
 
 
+def monthly_postings(sales: DataFrame, key: str, time_col: str, amount_col: str, loaded_col: str) -> DataFrame:
+    """Sales per key and accounting month, late ones as corrections of the month in which they arrived.
+
+    A month gets no more sales once it has ended, so its rows never change afterwards. ``sales`` holds
+    each sale once, with key and time.
+    """
+    month = month_start(F.col(time_col))
+    late = F.col(loaded_col) >= F.add_months(month, 1).cast("timestamp_ntz")
+    posted = sales.select(key, F.col(amount_col).alias("_amount"), late.alias("_late"), year_month(
+        F.when(late, month_start(F.col(loaded_col))).otherwise(month)).alias("year_month"))
+
+    def total(chosen: Column) -> Column:
+        return F.coalesce(F.sum(F.when(chosen, F.col("_amount"))), F.lit(0)).cast("decimal(28,2)")
+
+    return posted.groupBy(key, "year_month").agg(
+        F.count(F.lit(1)).alias("txn_count"), total(~F.col("_late")).alias("regular_amount"),
+        total(F.col("_late")).alias("correction_amount"))
+
+
 def amount_quantiles(facts: DataFrame, entities: DataFrame, key: str, entity_key: str, group_key: str,
                      time_col: str, amount_col: str, start, end, dedupe_key: str | None = None,
                      probabilities=(0.5, 0.9), accuracy: int = 100_000) -> DataFrame:

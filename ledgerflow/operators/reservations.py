@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.counters import DEFAULT_BLOCK, final_value, floored_totals
+from ledgerflow.functions.counters import DEFAULT_BLOCK, final_value, floored_totals, peaks
 from ledgerflow.functions.keys import ELEVEN_DIGITS, is_valid_key, reservation_id, reservation_id_text
 
 OK, FULL, INVALID, HELD, NOT_FOUND, NO_POOL = 0, 1, 2, 3, 4, 9
@@ -379,6 +379,46 @@ def sellout_times(outcomes: DataFrame, pools: DataFrame) -> DataFrame:
                     F.coalesce(F.col("granted"), F.lit(0)).cast("bigint").alias("granted")))
 
 
+def capacity_needed(requests: DataFrame, pools: DataFrame, active: DataFrame | None = None) -> DataFrame:
+    """Per pool: the places it would have needed to serve everyone, and the request that first needed them.
+
+    Requests are replayed without limits, which makes every pool independent by key. ``peak_seq`` is
+    NULL where the counter is never above its start.
+    """
+    unlimited = pools.withColumn("max_reservations", F.lit(1 << 62))
+    changes = replay_requests(requests, unlimited, active).where(F.col("status") == OK).select(
+        "pool_id", "seq", F.when(F.col("op") == RESERVE, F.lit(1)).otherwise(F.lit(-1)).alias("_delta"))
+    started = changes.join(pools.select("pool_id", "current_reservations"), "pool_id")
+    highest = peaks(started, "pool_id", "seq", "_delta", "current_reservations")
+    above = F.col("peak") > F.col("current_reservations")
+    return pools.join(highest, "pool_id", "left").select(
+        "pool_id", "max_reservations",
+        F.when(above, F.col("peak")).otherwise(F.col("current_reservations")).alias("needed_places"),
+        F.when(above, F.col("peak_at")).alias("peak_seq"))
+
+
+def waiting_list(outcomes: DataFrame, active: DataFrame | None = None, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Persons turned away by a full pool who hold no place there, in the order in which to offer them one.
+
+    They wait since their first refusal after their last successful request in the pool. Positions are
+    counted per range of ``seq`` first, so a long list is not ranked in one task. The outcomes are read
+    several times: store them before.
+    """
+    person = ["pool_id", "key"]
+    served = outcomes.where(F.col("status") == OK).groupBy(*person).agg(F.max("seq").alias("_served"))
+    refused = outcomes.where((F.col("op") == RESERVE) & (F.col("status") == FULL)).select(*person, "seq")
+    waiting = (refused.join(served, person, "left").where(F.col("_served").isNull() | (F.col("seq") > F.col("_served")))
+               .groupBy(*person).agg(F.min("seq").alias("waiting_since_seq"))
+               .join(active_reservations(outcomes, active).select(*person).distinct(), person, "left_anti")
+               .withColumn("_block", F.floor(F.col("waiting_since_seq") / F.lit(block))))
+    earlier = Window.partitionBy("pool_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (waiting.groupBy("pool_id", "_block").agg(F.count(F.lit(1)).alias("_n"))
+             .select("pool_id", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_ahead")))
+    within = Window.partitionBy("pool_id", "_block").orderBy("waiting_since_seq")
+    return waiting.join(ahead, ["pool_id", "_block"]).select(
+        *person, "waiting_since_seq", (F.col("_ahead") + F.row_number().over(within)).alias("position"))
+
+
 def counter_drift(pools: DataFrame, active: DataFrame) -> DataFrame:
     """Pools whose stored counter differs from the number of reservations they hold."""
     held = active.groupBy("pool_id").agg(F.count(F.lit(1)).alias("held_rows"))

@@ -114,6 +114,11 @@ def consecutive_cell_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare.consecutive_cells(_history(spark, base_dir), KEY, VERSION, ATTRIBUTES)
 
 
+def undone_cell_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changed cells that a later pack set back: mistakes and flapping sources, not real changes."""
+    return compare.undone_changes(_history(spark, base_dir), KEY, VERSION, ATTRIBUTES)
+
+
 def column_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changed cells per attribute for every pair of consecutive packs."""
     return compare.column_change_counts(_history(spark, base_dir), KEY, VERSION, ATTRIBUTES)

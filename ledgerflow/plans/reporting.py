@@ -27,6 +27,19 @@ def _sales(spark, base_dir):
             read_table(spark, base_dir, "sale_regions"))
 
 
+def month_close_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Post every sale once to an accounting month; sales without date or seller go to a table of their own.
+
+    Late sales are corrections of the month in which they arrive, so closed months keep their figures.
+    """
+    output_dir = output_dir or fresh_path(spark, "month_close")
+    sales = read_table(spark, base_dir, "sale_facts").dropDuplicates(["id"])
+    complete = F.col("dt").isNotNull() & F.col("employee_id").isNotNull()
+    write_results(sales.where(~complete), f"{output_dir}/unposted", "overwrite")
+    postings = R.monthly_postings(sales.where(complete), "employee_id", "dt", "amount", "loaded_at")
+    return spark.read.parquet(write_results(postings, f"{output_dir}/postings", "overwrite"))
+
+
 def _employee_report(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("id", "employee_id")
 

@@ -83,6 +83,18 @@ def pool_sellout_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.sellout_times(RS.replay_requests(requests, pools, active), pools)
 
 
+def pool_capacity_needed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many places each pool would have needed to serve everyone who asked, and when demand peaked."""
+    return RS.capacity_needed(*_inputs(spark, base_dir))
+
+
+def waiting_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons turned away by full pools who still have no place, in the order to offer them one."""
+    checkpoint_root(spark)
+    requests, pools, active = _inputs(spark, base_dir)
+    return RS.waiting_list(RS.replay_requests(requests, pools, active).checkpoint(), active)
+
+
 def outcome_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decided requests per pool, operation and status."""
     return RS.outcome_summary(RS.replay_requests(*_inputs(spark, base_dir)))
