@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, units after a number and names within a sentence become
 typed placeholders, case and punctuation go. Windows of template words are hash-joined with those
 of the benchmark. What stood in the placeholders then has to be consistent: where a document
-replaces a value of the question, it must do so everywhere. A long stretch without changes is a match as it is.
+replaces a value of the question, it must do so throughout that copy of the question; another copy
+may have other values. A long stretch without changes is a match as it is.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
@@ -120,33 +121,49 @@ def _filter(questions: DataFrame) -> np.ndarray:
     return chosen
 
 
+def _stretches(shift: Column, words: Column) -> Column:
+    """The parts of a document that a match counts for, by how far its place lies behind that in the question.
+
+    A plain copy has one shift. Words put in or left out change it, so there are also bands of
+    shifts: each is half a question wide, which keeps copies apart, and overlaps the next by half.
+    The last part is the whole document, for questions with longer texts in between.
+    """
+    step = F.greatest(F.lit(1), F.floor(words / 4))
+    band = F.floor(shift / step)
+    parts = [("copy", shift), ("band", band), ("band", band - 1), ("document", F.lit(0))]
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in parts])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, windows, share, replaced`` for each question that a document contains.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are ignored.
     ``windows`` counts the question's windows found, ``share`` relates them to all it has, and
-    ``replaced`` counts its values that the document has changed. Of questions with equal texts the
+    ``replaced`` counts its values that the document has changed; of several copies the most complete
+    one with the fewest changes is reported. Of questions with equal texts the
     smallest ``item_id`` is reported. Null and short texts have no windows and match nothing;
     repeated rows give one result.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("id"))
     questions = stored(template_windows(items), "questions")
-    sizes = questions.groupBy("id").agg(F.count_distinct("place").alias("size")).withColumnRenamed("id", "item_id")
+    sizes = questions.groupBy("id").agg(F.count_distinct("place").alias("size"), (F.max("place") + WINDOW).alias("words"))
     found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), _filter(questions)).select(
-        "window", F.col("id").alias("doc_id"), F.col("slots").alias("now")).distinct()
-    matches = found.join(questions.withColumnRenamed("id", "item_id"), "window")
+        "window", F.col("id").alias("doc_id"), F.col("place").alias("at"), F.col("slots").alias("now"))
+    matches = found.join(questions.join(sizes, "id").withColumnRenamed("id", "item_id"), "window").withColumn(
+        "stretch", F.explode(_stretches(F.col("at") - F.col("place"), F.col("words"))))
     changes = F.arrays_zip(F.col("slots").alias("was"), F.col("now").alias("now"))
-    pairs = matches.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("place").alias("windows"),
-        F.count_distinct(F.when(F.col("slots") == F.col("now"), F.col("place"))).alias("unchanged"),
+    copies = matches.groupBy("doc_id", "item_id", "size", "stretch").agg(
+        F.size(F.collect_set("place")).alias("windows"),
+        F.size(F.collect_set(F.when(F.col("slots") == F.col("now"), F.col("place")))).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(changes))).alias("changes"))
     values = F.size(F.array_distinct(F.transform("changes", lambda c: c["was"])))
-    replaced = F.size(F.filter("changes", lambda c: c["was"] != c["now"]))
     needed = F.least(F.lit(MIN_WINDOWS), "size")
-    return (pairs.join(sizes, "item_id").where(F.col("windows") >= needed)
-            .where((F.col("unchanged") >= needed) | (F.size("changes") - values <= MAX_CONFLICTS * replaced))
-            .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("size")).alias("share"),
-                    replaced.alias("replaced")))
+    passed = copies.withColumn("replaced", F.size(F.filter("changes", lambda c: c["was"] != c["now"]))).where(
+        (F.col("windows") >= needed)
+        & ((F.col("unchanged") >= needed) | (F.size("changes") - values <= MAX_CONFLICTS * F.col("replaced"))))
+    best = passed.groupBy("doc_id", "item_id", "size").agg(F.max(F.struct("windows", (-F.col("replaced")).alias("kept"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.windows", (F.col("best.windows") / F.col("size")).alias("share"),
+                       (-F.col("best.kept")).alias("replaced"))
 
 
 def contamination_report(spark: SparkSession, tables: str) -> DataFrame:

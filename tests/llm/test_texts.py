@@ -146,3 +146,18 @@ def test_reworded_questions_are_found_only_with_consistent_values(spark):
     assert set(found) == {0, 1}
     assert (found[0].item_id, found[0].replaced, found[1].replaced) == (7, 0, 3)
     assert contamination.contaminated(docs_of(spark, texts), items.where("item_id < 0")).collect() == []
+
+
+def leaks(spark, texts, questions):
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r for r in contamination.contaminated(docs_of(spark, texts), items).collect()}
+
+
+def test_each_copy_of_a_question_may_have_its_own_values(spark):
+    question = "A baker sells 12 rolls every morning and 5 cakes every evening. How many does the baker sell in 7 days?"
+    first = question.replace("12", "30").replace("5", "8").replace("7", "9")
+    second = question.replace("12", "44").replace("5", "6").replace("7", "3")
+    longer = [text.replace("and", "and also") for text in (first, second)]
+    found = leaks(spark, [first, second, f"{first} {second}", f"{first}\n{second}\n{question}", " ".join(longer)], [question])
+    assert set(found) == {(i, 0) for i in range(5)}
+    assert [found[i, 0].replaced for i in range(5)] == [3, 3, 3, 0, 3]
