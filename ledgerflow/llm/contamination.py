@@ -4,7 +4,8 @@ Texts are reduced to templates: numbers, units after a number and names within a
 typed placeholders, case and punctuation go. Windows of template words are hash-joined with those
 of the benchmark. What stood in the placeholders then has to be consistent: where a document
 replaces a value of the question, it must do so throughout that copy of the question; another copy
-may have other values. A long stretch without changes is a match as it is.
+may have other values. A long stretch without changes is a match as it is. Questions too short or too
+full of values for templates are searched for word by word.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _MARKS = byte_set("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 _DIGITS, _CAPITALS, _STOPS = byte_set("0123456789"), byte_set("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), byte_set(".!?:")
 NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 FOUND = "window long, id long, place int, slots array<long>"
+#: ``words`` is the length of a question that is searched for as a whole, ``lead`` the hash of its first words.
+ASKED = f"{FOUND}, words int, lead long"
 
 
 def _plain(texts: Texts) -> Texts:
@@ -74,61 +77,108 @@ def templates(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
     return plain, hashes, kinds
 
 
-def _windows(texts: Texts, chosen: np.ndarray | None) -> dict[str, np.ndarray | pa.Array]:
-    plain, hashes, kinds = templates(texts)
-    at = plain.windows(WINDOW)
-    literals = np.concatenate([[0], np.cumsum(kinds == 0)])
-    at = at[literals[at + WINDOW] - literals[at] >= MIN_LITERALS]
-    keys = span_hashes(np.where(kinds > 0, kinds, hashes), at, at + WINDOW)
-    if chosen is not None:
-        bit = keys % np.uint64(FILTER_BITS)
-        some = (chosen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-        at, keys = at[some], keys[some]
+def _among(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """True for the hashes whose bit is set in the filter."""
+    bit = keys % np.uint64(FILTER_BITS)
+    return (chosen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _rows(ids: np.ndarray, plain: Texts, at: np.ndarray, keys: np.ndarray, slots: pa.Array | None = None) -> dict[str, object]:
+    """Columns of ``FOUND`` for the spans that start at the words ``at``; whole questions have no placeholders."""
+    if slots is None:
+        slots = pa.ListArray.from_arrays(pa.array(np.zeros(len(at) + 1), pa.int32()), pa.array([], pa.int64()))
+    rows = plain.rows[at]
+    return {"window": keys.view(np.int64), "id": ids[plain.first + rows], "place": (at - plain.bounds[rows]).astype(np.int32),
+            "slots": slots}
+
+
+def _slots(hashes: np.ndarray, kinds: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The values in the placeholders of each window."""
     filled = np.flatnonzero(kinds)
     first, last = np.searchsorted(filled, at), np.searchsorted(filled, at + WINDOW)
     sizes = last - first
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     values = hashes[filled][np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)].view(np.int64)
-    return {"window": keys.view(np.int64), "rows": plain.rows[at], "place": (at - plain.bounds[plain.rows[at]]).astype(np.int32),
-            "slots": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))}
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
 
 
-def template_windows(table: DataFrame, chosen: np.ndarray | None = None) -> DataFrame:
+def question_windows(items: DataFrame) -> DataFrame:
     """The template windows of ``id, text``: hash, place and the values in their placeholders.
 
-    ``chosen`` is a bit filter over the hashes of interest.
+    A text without any has one row for all its words as they are.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch["id"], np.int64)
             for texts in slices(batch["text"]):
-                found = _windows(texts, chosen)
-                rows = found.pop("rows")
-                if len(rows):
-                    yield pa.RecordBatch.from_pydict({"window": found["window"], "id": ids[texts.first + rows],
-                                                      "place": found["place"], "slots": found["slots"]})
-
-    return table.select("id", "text").where("id is not null").mapInArrow(run, FOUND)
+                plain, hashes, kinds = templates(texts)
+                at = plain.windows(WINDOW)
+                literals = np.concatenate([[0], np.cumsum(kinds == 0)])
+                at = at[literals[at + WINDOW] - literals[at] >= MIN_LITERALS]
+                keys = span_hashes(np.where(kinds > 0, kinds, hashes), at, at + WINDOW)
+                yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, keys, _slots(hashes, kinds, at)) | {
+                    "words": pa.nulls(len(at), pa.int32()), "lead": pa.nulls(len(at), pa.int64())})
+                words = np.diff(plain.bounds)
+                whole = np.flatnonzero((words > 0) & (np.bincount(plain.rows[at], minlength=len(plain)) == 0))
+                at, words = plain.bounds[whole], words[whole]
+                lead = span_hashes(hashes, at, at + np.minimum(words, WINDOW))
+                yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, span_hashes(hashes, at, at + words)) | {
+                    "words": words.astype(np.int32), "lead": lead.view(np.int64)})
+
+    return items.where("id is not null").mapInArrow(run, ASKED)
+
+
+def document_windows(docs: DataFrame, chosen: np.ndarray, lengths: list[int]) -> DataFrame:
+    """The windows of ``id, text`` that questions may have, like those of ``question_windows``.
+
+    ``chosen`` is a bit filter over the hashes of interest, and ``lengths`` has the numbers of words
+    of the questions that are searched for as a whole.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.asarray(batch["id"], np.int64)
+            for texts in slices(batch["text"]):
+                plain, hashes, kinds = templates(texts)
+                at = plain.windows(WINDOW)
+                keys = span_hashes(np.where(kinds > 0, kinds, hashes), at, at + WINDOW)
+                some = _among(keys, chosen)
+                at, keys = at[some], keys[some]
+                if len(at):
+                    yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, keys, _slots(hashes, kinds, at)))
+                leads = {}
+                for length in lengths:
+                    lead = min(length, WINDOW)
+                    if lead not in leads:
+                        at = plain.windows(lead)
+                        leads[lead] = at[_among(span_hashes(hashes, at, at + lead), chosen)]
+                    at = leads[lead]
+                    at = at[at + length <= plain.bounds[plain.rows[at] + 1]]
+                    keys = span_hashes(hashes, at, at + length)
+                    some = _among(keys, chosen)
+                    if some.any():
+                        yield pa.RecordBatch.from_pydict(_rows(ids, plain, at[some], keys[some]))
+
+    return docs.where("id is not null").mapInArrow(run, FOUND)
 
 
 def _filter(questions: DataFrame) -> np.ndarray:
-    """The bits of the windows' hashes, a fixed number whatever the benchmark's size."""
-    bit = F.pmod("window", F.lit(FILTER_BITS))
-    words = questions.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("place")).agg(
+    """The bits of the questions' hashes, a fixed number whatever the benchmark's size."""
+    keys = questions.select(F.explode(F.array_compact(F.array("window", "lead"))).alias("key"))
+    words = keys.select(F.pmod("key", F.lit(FILTER_BITS)).alias("bit")).groupBy(F.shiftright("bit", 3).alias("place")).agg(
         F.expr("bit_or(shiftleft(1, int(bit % 8)))").alias("bits")).toArrow()
     chosen = np.zeros(FILTER_BITS // 8, np.uint8)
     chosen[np.asarray(words["place"], np.int64)] = np.asarray(words["bits"], np.int64).astype(np.uint8)
     return chosen
 
 
-def _stretches(shift: Column, words: Column) -> Column:
+def _stretches(shift: Column, length: Column) -> Column:
     """The parts of a document that a match counts for, by how far its place lies behind that in the question.
 
     A plain copy has one shift. Words put in or left out change it, so there are also bands of
     shifts: each is half a question wide, which keeps copies apart, and overlaps the next by half.
     The last part is the whole document, for questions with longer texts in between.
     """
-    step = F.greatest(F.lit(1), F.floor(words / 4))
+    step = F.greatest(F.lit(1), F.floor(length / 4))
     band = F.floor(shift / step)
     parts = [("copy", shift), ("band", band), ("band", band - 1), ("document", F.lit(0))]
     return F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in parts])
@@ -141,16 +191,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``windows`` counts the question's windows found, ``share`` relates them to all it has, and
     ``replaced`` counts its values that the document has changed; of several copies the most complete
     one with the fewest changes is reported. Of questions with equal texts the
-    smallest ``item_id`` is reported. Null and short texts have no windows and match nothing;
-    repeated rows give one result.
+    smallest ``item_id`` is reported. Questions without template windows count as one window and are
+    found as they stand, apart from case and punctuation, however short: one of a single word is found
+    in every document with that word. Null texts and those without words match nothing; repeated rows
+    give one result.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("id"))
-    questions = stored(template_windows(items), "questions")
-    sizes = questions.groupBy("id").agg(F.count_distinct("place").alias("size"), (F.max("place") + WINDOW).alias("words"))
-    found = template_windows(docs.select(F.col("doc_id").alias("id"), "text"), _filter(questions)).select(
+    questions = stored(question_windows(items), "questions")
+    sizes = questions.groupBy("id").agg(F.count_distinct("place").alias("size"), (F.max("place") + WINDOW).alias("length"))
+    lengths = sorted(r.words for r in questions.where("words is not null").select("words").distinct().collect())
+    found = document_windows(docs.select(F.col("doc_id").alias("id"), "text"), _filter(questions), lengths).select(
         "window", F.col("id").alias("doc_id"), F.col("place").alias("at"), F.col("slots").alias("now"))
     matches = found.join(questions.join(sizes, "id").withColumnRenamed("id", "item_id"), "window").withColumn(
-        "stretch", F.explode(_stretches(F.col("at") - F.col("place"), F.col("words"))))
+        "stretch", F.explode(_stretches(F.col("at") - F.col("place"), F.col("length"))))
     changes = F.arrays_zip(F.col("slots").alias("was"), F.col("now").alias("now"))
     copies = matches.groupBy("doc_id", "item_id", "size", "stretch").agg(
         F.size(F.collect_set("place")).alias("windows"),

@@ -161,3 +161,12 @@ def test_each_copy_of_a_question_may_have_its_own_values(spark):
     found = leaks(spark, [first, second, f"{first} {second}", f"{first}\n{second}\n{question}", " ".join(longer)], [question])
     assert set(found) == {(i, 0) for i in range(5)}
     assert [found[i, 0].replaced for i in range(5)] == [3, 3, 3, 0, 3]
+
+
+def test_short_questions_and_those_full_of_numbers_are_found_as_they_stand(spark):
+    questions = ["What is the capital of France?", "Add 12 and 7 and 5 and 9 and 31 and 8.", "?!", "", "Why"]
+    texts = [f"Some text before. {questions[0]} Paris.", f"so: {questions[1].lower()}", "What is the capital of Spain?",
+             "Add 12 and 7 and 5 and 9 and 31 and 9.", "add 12 and 7 and 5 and 9 and 31 and", "the capital of France", "But why?"]
+    found = leaks(spark, texts, questions)
+    assert set(found) == {(0, 0), (1, 1), (6, 4)}
+    assert {(r.windows, r.share, r.replaced) for r in found.values()} == {(1, 1.0, 0)}
