@@ -1,7 +1,8 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Texts are reduced to templates: numbers, units after a number and names within a sentence become
-typed placeholders, case and punctuation go. Windows of template words are hash-joined with those
+typed placeholders, case and punctuation go. A capital at the start of a sentence may be a name or not,
+so windows with one are looked up both ways. Windows of template words are hash-joined with those
 of the benchmark. What stood in the placeholders then has to be consistent: where a document
 replaces a value of the question, it must do so throughout that copy of the question; another copy
 may have other values. A long stretch without changes is a match as it is. Questions too short or too
@@ -54,8 +55,11 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(units.word_hashes)
 
 
-def templates(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """The texts without punctuation, the hash of each of their words, and its placeholder or 0."""
+def templates(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts without punctuation, the hash of each of their words, and its placeholder or 0.
+
+    The last array has the placeholders if capitalised words that open a sentence are names, too.
+    """
     plain = _plain(texts)
     # words of punctuation alone vanish
     left = np.concatenate([[0], np.cumsum(~_MARKS[texts.data])])
@@ -74,7 +78,7 @@ def templates(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
     follows = np.append(False, number[:-1])[: len(number)] & ~opens
     kinds[follows & np.isin(hashes, _unit_hashes())] = UNIT
     kinds[number] = NUMBER
-    return plain, hashes, kinds
+    return plain, hashes, kinds, np.where(capital & opens, NAME, kinds)
 
 
 def _among(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -102,6 +106,13 @@ def _slots(hashes: np.ndarray, kinds: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
 
 
+def _readings(kinds: np.ndarray, named: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The placeholders without and with names that open a sentence, and the windows to look up with them."""
+    yield kinds, at
+    differ = np.concatenate([[0], np.cumsum(kinds != named)])
+    yield named, at[differ[at + WINDOW] > differ[at]]
+
+
 def question_windows(items: DataFrame) -> DataFrame:
     """The template windows of ``id, text``: hash, place and the values in their placeholders.
 
@@ -111,13 +122,14 @@ def question_windows(items: DataFrame) -> DataFrame:
         for batch in batches:
             ids = np.asarray(batch["id"], np.int64)
             for texts in slices(batch["text"]):
-                plain, hashes, kinds = templates(texts)
+                plain, hashes, kinds, named = templates(texts)
                 at = plain.windows(WINDOW)
                 literals = np.concatenate([[0], np.cumsum(kinds == 0)])
                 at = at[literals[at + WINDOW] - literals[at] >= MIN_LITERALS]
-                keys = span_hashes(np.where(kinds > 0, kinds, hashes), at, at + WINDOW)
-                yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, keys, _slots(hashes, kinds, at)) | {
-                    "words": pa.nulls(len(at), pa.int32()), "lead": pa.nulls(len(at), pa.int64())})
+                for filled, some in _readings(kinds, named, at):
+                    keys = span_hashes(np.where(filled > 0, filled, hashes), some, some + WINDOW)
+                    yield pa.RecordBatch.from_pydict(_rows(ids, plain, some, keys, _slots(hashes, filled, some)) | {
+                        "words": pa.nulls(len(some), pa.int32()), "lead": pa.nulls(len(some), pa.int64())})
                 words = np.diff(plain.bounds)
                 whole = np.flatnonzero((words > 0) & (np.bincount(plain.rows[at], minlength=len(plain)) == 0))
                 at, words = plain.bounds[whole], words[whole]
@@ -138,13 +150,13 @@ def document_windows(docs: DataFrame, chosen: np.ndarray, lengths: list[int]) ->
         for batch in batches:
             ids = np.asarray(batch["id"], np.int64)
             for texts in slices(batch["text"]):
-                plain, hashes, kinds = templates(texts)
-                at = plain.windows(WINDOW)
-                keys = span_hashes(np.where(kinds > 0, kinds, hashes), at, at + WINDOW)
-                some = _among(keys, chosen)
-                at, keys = at[some], keys[some]
-                if len(at):
-                    yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, keys, _slots(hashes, kinds, at)))
+                plain, hashes, kinds, named = templates(texts)
+                for filled, at in _readings(kinds, named, plain.windows(WINDOW)):
+                    keys = span_hashes(np.where(filled > 0, filled, hashes), at, at + WINDOW)
+                    some = _among(keys, chosen)
+                    at, keys = at[some], keys[some]
+                    if len(at):
+                        yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, keys, _slots(hashes, filled, at)))
                 leads = {}
                 for length in lengths:
                     lead = min(length, WINDOW)
@@ -214,7 +226,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passed = copies.withColumn("replaced", F.size(F.filter("changes", lambda c: c["was"] != c["now"]))).where(
         (F.col("windows") >= needed)
         & ((F.col("unchanged") >= needed) | (F.size("changes") - values <= MAX_CONFLICTS * F.col("replaced"))))
-    best = passed.groupBy("doc_id", "item_id", "size").agg(F.max(F.struct("windows", (-F.col("replaced")).alias("kept"))).alias("best"))
+    best = passed.groupBy("doc_id", "item_id", "size").agg(
+        F.max(F.struct("windows", (-F.col("replaced")).alias("kept"))).alias("best"))
     return best.select("doc_id", "item_id", "best.windows", (F.col("best.windows") / F.col("size")).alias("share"),
                        (-F.col("best.kept")).alias("replaced"))
 

@@ -170,3 +170,11 @@ def test_short_questions_and_those_full_of_numbers_are_found_as_they_stand(spark
     found = leaks(spark, texts, questions)
     assert set(found) == {(0, 0), (1, 1), (6, 4)}
     assert {(r.windows, r.share, r.replaced) for r in found.values()} == {(1, 1.0, 0)}
+
+
+def test_names_that_open_sentences_can_be_replaced(spark):
+    question = ("Tom has 12 apples. Tom buys 5 more apples. Tom gives 3 apples to his sister. Tom eats 2 apples. "
+                "How many apples are left?")
+    other = question.replace("Tom", "Ann")
+    found = leaks(spark, [other, f"Exercise\n{other}", other.replace("12", "40"), question], [question])
+    assert {i: r.replaced for (i, _), r in found.items()} == {0: 1, 1: 1, 2: 2, 3: 0}
