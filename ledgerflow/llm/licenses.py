@@ -1,8 +1,9 @@
 """Find the licences that texts carry, with DataFrame functions only.
 
-A text is cut into sentences, each normalised sentence that is known gets its identifier, and the
-sequence of identifiers is matched against rules: a licence is present when all sentences of its
-rule occur in order. Other sentences may stand between them, such as the holder's name.
+Known sentences are looked up wherever a sentence or a line begins, whatever their case, punctuation,
+line breaks and comment marks. The sequence of their identifiers is matched against rules: a licence
+is present when all sentences of its rule occur in order. Other sentences may stand between them,
+such as the holder's name.
 """
 
 from __future__ import annotations
@@ -70,8 +71,11 @@ CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
 #: Every known sentence has one of these, so texts without them need no splitting.
 CUES = ("licens", "permission", "redistribut", "copyright", "warranty")
 
-_SENTENCE_END = r"(?<=[.:!?])\s+|\n\s*\n"
 _SEPARATORS = r"[^a-z0-9]+"
+#: A sentence or line begins here, after marks such as those of a comment or a list.
+_BEGIN = r"(?<=(?:^|\n|[.:!?][^a-z0-9\s]{0,3}\s)[^a-z0-9\n]{0,20})(?<![a-z0-9])"
+#: A sentence or line ends here.
+_END = r"(?![a-z0-9])(?=[^a-z0-9\s]*+(?:\s*$|[^\S\n]*+\n)|[^a-z0-9\s]*[.:!?][^a-z0-9\s]*+\s)"
 
 
 def plain(sentence: str) -> str:
@@ -79,13 +83,20 @@ def plain(sentence: str) -> str:
     return re.sub(_SEPARATORS, " ", sentence.lower()).strip()
 
 
-def _identifiers(parts: Column) -> Column:
-    """Identifiers of the known sentences among ``parts``, in order."""
+def _pattern(texts: list[str]) -> str:
+    """An expression for any of the sentences, the longest first."""
+    by_word: dict[str, list[str]] = {}
+    for words in sorted({tuple(plain(text).split()) for text in texts}, key=len, reverse=True):
+        by_word.setdefault(words[0], []).append("".join(f"[^a-z0-9]++{word}" for word in words[1:]))
+    return "|".join(f"{word}(?:{'|'.join(rest)})" for word, rest in by_word.items())
+
+
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences of a text in lower case, in order."""
     known = F.create_map(*[F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (plain(text), name)])
-    longest = 2 * max(len(text) for texts in SENTENCES.values() for text in texts)
-    short = F.filter(parts, lambda part: F.length(part) <= longest)
-    return F.filter(F.transform(short, lambda part: F.try_element_at(
-        known, F.trim(F.regexp_replace(part, _SEPARATORS, " ")))), lambda name: name.isNotNull())
+    every = _pattern([text for texts in SENTENCES.values() for text in texts])
+    found = F.regexp_extract_all(text, F.lit(f"(?=[a-z]){_BEGIN}(?:{every}){_END}"), F.lit(0))
+    return F.transform(found, lambda part: F.try_element_at(known, F.trim(F.regexp_replace(part, _SEPARATORS, " "))))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -101,11 +112,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     for cue in CUES:
         cued = cued | F.contains(text, F.lit(cue))
     found = docs.select("doc_id", F.when(cued, text).alias("text")).select(
-        "doc_id", *[F.coalesce(_identifiers(F.split("text", cut)), F.array().cast("array<string>")).alias(name)
-                    for name, cut in (("by_sentence", _SENTENCE_END), ("by_line", "\n"))])
-    # a notice without a full stop ends with its line; wrapped licence texts only show as sentences
-    found = found.select("doc_id", F.when(F.size("by_line") > F.size("by_sentence"), F.col("by_line"))
-                         .otherwise(F.col("by_sentence")).alias("sentences"))
+        "doc_id", F.coalesce(_identifiers(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     matches = {name: F.greatest(*[sequence.rlike(".*".join(f" {s}(?= )" for s in rule)) for rule in rules], F.lit(False))
                for name, rules in RULES.items()}

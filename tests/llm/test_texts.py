@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -178,3 +179,28 @@ def test_names_that_open_sentences_can_be_replaced(spark):
     other = question.replace("Tom", "Ann")
     found = leaks(spark, [other, f"Exercise\n{other}", other.replace("12", "40"), question], [question])
     assert {i: r.replaced for (i, _), r in found.items()} == {0: 1, 1: 1, 2: 2, 3: 0}
+
+
+GPL_NOTICE = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def licences_of(spark, texts):
+    return [r.licenses for r in licenses.scan_licenses(docs_of(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_every_licence_is_found_in_wrapped_texts_and_comments(spark):
+    rules = [(name, rule) for name, rules in licenses.RULES.items() for rule in rules]
+    wrapped = ["\n\n".join(textwrap.fill(" ".join(licenses.SENTENCES[s][0].split()), 60) for s in rule) for _, rule in rules]
+    comments = [textwrap.indent(f"Copyright (C) 2020 A\n\n{text}", " * ", lambda line: True) for text in wrapped]
+    assert licences_of(spark, wrapped + comments) == [[name] for name, _ in rules] * 2
+    assert licences_of(spark, [f"Copyright (C) 2020 A\n{GPL_NOTICE}", textwrap.indent(GPL_NOTICE, "# ", lambda line: True)]) == [
+        ["GPL-3.0-or-later"]] * 2
