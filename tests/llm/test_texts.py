@@ -204,3 +204,10 @@ def test_every_licence_is_found_in_wrapped_texts_and_comments(spark):
     assert licences_of(spark, wrapped + comments) == [[name] for name, _ in rules] * 2
     assert licences_of(spark, [f"Copyright (C) 2020 A\n{GPL_NOTICE}", textwrap.indent(GPL_NOTICE, "# ", lambda line: True)]) == [
         ["GPL-3.0-or-later"]] * 2
+
+
+def test_notices_on_lines_and_in_running_text_count_together(spark):
+    wrapped = "\n\n".join(textwrap.fill(" ".join(licenses.SENTENCES[s][0].split()), 60) for s in ("mit-grant", "mit-notice"))
+    texts = ["Licensed under CC BY 4.0\nA line of text. Released under the MIT License. More text.",
+             f"Pictures\nLicensed under CC BY 4.0\nCopyright (c) 2020 A\n{wrapped}\nLicensed under the Apache License, Version 2.0\nEnd"]
+    assert licences_of(spark, texts) == [["CC-BY-4.0", "MIT"], ["Apache-2.0", "CC-BY-4.0", "MIT"]]
