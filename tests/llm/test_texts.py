@@ -211,3 +211,22 @@ def test_notices_on_lines_and_in_running_text_count_together(spark):
     texts = ["Licensed under CC BY 4.0\nA line of text. Released under the MIT License. More text.",
              f"Pictures\nLicensed under CC BY 4.0\nCopyright (c) 2020 A\n{wrapped}\nLicensed under the Apache License, Version 2.0\nEnd"]
     assert licences_of(spark, texts) == [["CC-BY-4.0", "MIT"], ["Apache-2.0", "CC-BY-4.0", "MIT"]]
+
+
+def test_common_licences_and_wordings_are_known(spark):
+    bsd = " ".join(licenses.SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    google = ("   * Neither the name of Google Inc. nor the names of its\ncontributors may be used to endorse or promote products "
+              "derived from\nthis software without specific prior written permission.")
+    cases = {
+        f"{bsd}\n{google}": ["BSD-3-Clause"], f"{bsd}\n{google}\n\n{bsd}": ["BSD-2-Clause", "BSD-3-Clause"],
+        GPL_NOTICE.replace("version 3", "version 2"): ["GPL-2.0-or-later"],
+        GPL_NOTICE.replace("GNU General", "GNU Affero General"): ["AGPL-3.0-or-later"],
+        GPL_NOTICE.replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1"): ["LGPL-2.1-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Released under the MIT License. Text v1.2 is available under CC BY 4.0.": ["CC-BY-4.0", "MIT"],
+        "The text is available under the Creative Commons Attribution-ShareAlike 4.0 License.": ["CC-BY-SA-4.0"],
+        "Released under CC BY-SA 3.0": ["CC-BY-SA-3.0"], "// SPDX-License-Identifier: GPL-2.0+\nint x;": ["GPL-2.0-or-later"],
+        "To the extent possible under law, Ann Lee has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "This file is not licensed under the MIT License.": [], "Licensed under the GPLv2.": ["GPL-2.0-only"],
+    }
+    assert dict(zip(cases, licences_of(spark, list(cases)), strict=True)) == cases
