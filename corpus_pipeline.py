@@ -27,11 +27,22 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return keyed.join(found, "doc_key").withColumn("lang", F.col("language")).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``doc_key`` that tells different texts under one ``doc_id`` apart."""
+    return docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("doc_key").alias("doc_id"), "text")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near copies, and every document without copies."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    kept = docs.join(gone.distinct(), "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    """Keep the document with the smallest id of each group of near copies, and every document without copies."""
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(_texts(keyed)).select(F.col("doc_id").alias("doc_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
+    kept = keyed.select("doc_id", "doc_key").join(groups, "doc_key").groupBy("component_id").agg(first).select("first.doc_key")
+    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(docs.columns)
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,8 +53,9 @@ def without_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain a benchmark question."""
-    leaks = contamination.contaminated(docs, read_table(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = contamination.contaminated(_texts(keyed), read_table(spark, tables, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("doc_key")).distinct(), "doc_key", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

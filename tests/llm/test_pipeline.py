@@ -28,3 +28,15 @@ def test_each_stage_takes_effect(spark, scratch):
     found = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(found) == {*range(12), 15, 16}
     assert all(found.values())
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark, scratch):
+    rnd = random.Random(4)
+    first, second, third, question = (" ".join(f"w{rnd.randrange(9999)}x" for _ in range(60)) for _ in range(4))
+    rows = [(1, first), (1, second), (2, first), (3, third), (3, third), (None, second), (4, question), (4, "a clean text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect())) == sorted({(1, first), (1, second), (3, third), (4, question), (4, "a clean text")})
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, docs, scratch)
+    assert sorted(r.text for r in clean.collect()) == sorted(text for _, text in rows if text != question)
