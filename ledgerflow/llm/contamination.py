@@ -6,7 +6,8 @@ so windows with one are looked up both ways. Windows of template words are hash-
 of the benchmark. What stood in the placeholders then has to be consistent: where a document
 replaces a value of the question, it must do so throughout that copy of the question; another copy
 may have other values. A long stretch without changes is a match as it is. Questions too short or too
-full of values for templates are searched for word by word.
+full of values for templates are searched for word by word, and those of a few words only where they
+stand as a sentence or a line: such words also occur in texts that have never seen the question.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ weeks month months year years cent cents dollar dollars euro euros usd eur gbp p
 
 _MARKS = byte_set("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 _DIGITS, _CAPITALS, _STOPS = byte_set("0123456789"), byte_set("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), byte_set(".!?:")
+_QUOTES = byte_set("\"')]")
 NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 FOUND = "window long, id long, place int, slots array<long>"
-#: ``words`` is the length of a question that is searched for as a whole, ``lead`` the hash of its first words.
+#: ``words`` is the length of a question; ``lead`` is the hash of its first words if it is searched for as a whole.
 ASKED = f"{FOUND}, words int, lead long"
 
 
@@ -50,6 +52,24 @@ def _plain(texts: Texts) -> Texts:
     return Texts(texts.first, texts.data[keep], np.concatenate([[0], np.cumsum(texts.sums(keep))]))
 
 
+def _words_left(texts: Texts) -> np.ndarray:
+    """The words that remain without punctuation; those of punctuation alone vanish."""
+    left = np.concatenate([[0], np.cumsum(~_MARKS[texts.data])])
+    return np.flatnonzero(left[texts.ends] > left[texts.starts])
+
+
+def sentence_starts(texts: Texts) -> np.ndarray:
+    """True for each remaining word that begins a text, a line or a sentence, and once more at the end."""
+    alive = _words_left(texts)
+    rows, lines = texts.rows[alive], np.concatenate([[0], np.cumsum(texts.data == 10)])
+    last = texts.ends[alive - 1] - 1
+    last -= _QUOTES[texts.data[last]] & (last > 0)
+    starts = _STOPS[texts.data[last]]
+    starts[1:] |= (rows[1:] != rows[:-1]) | (lines[texts.starts[alive[1:]]] > lines[texts.ends[alive[:-1]]])
+    starts[:1] = True
+    return np.append(starts, True)
+
+
 def _unit_hashes() -> np.ndarray:
     units = next(slices(pa.array([" ".join(UNITS)])))
     return np.sort(units.word_hashes)
@@ -60,10 +80,7 @@ def templates(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
 
     The last array has the placeholders if capitalised words that open a sentence are names, too.
     """
-    plain = _plain(texts)
-    # words of punctuation alone vanish
-    left = np.concatenate([[0], np.cumsum(~_MARKS[texts.data])])
-    alive = np.flatnonzero(left[texts.ends] > left[texts.starts])
+    plain, alive = _plain(texts), _words_left(texts)
     opens = _STOPS[texts.data[texts.ends[alive - 1] - 1]]
     opens[plain.bounds[:-1][np.diff(plain.bounds) > 0]] = True
     hashes = plain.lowered().word_hashes
@@ -126,11 +143,11 @@ def question_windows(items: DataFrame) -> DataFrame:
                 at = plain.windows(WINDOW)
                 literals = np.concatenate([[0], np.cumsum(kinds == 0)])
                 at = at[literals[at + WINDOW] - literals[at] >= MIN_LITERALS]
+                words = np.diff(plain.bounds)
                 for filled, some in _readings(kinds, named, at):
                     keys = span_hashes(np.where(filled > 0, filled, hashes), some, some + WINDOW)
                     yield pa.RecordBatch.from_pydict(_rows(ids, plain, some, keys, _slots(hashes, filled, some)) | {
-                        "words": pa.nulls(len(some), pa.int32()), "lead": pa.nulls(len(some), pa.int64())})
-                words = np.diff(plain.bounds)
+                        "words": words[plain.rows[some]].astype(np.int32), "lead": pa.nulls(len(some), pa.int64())})
                 whole = np.flatnonzero((words > 0) & (np.bincount(plain.rows[at], minlength=len(plain)) == 0))
                 at, words = plain.bounds[whole], words[whole]
                 lead = span_hashes(hashes, at, at + np.minimum(words, WINDOW))
@@ -157,7 +174,7 @@ def document_windows(docs: DataFrame, chosen: np.ndarray, lengths: list[int]) ->
                     at, keys = at[some], keys[some]
                     if len(at):
                         yield pa.RecordBatch.from_pydict(_rows(ids, plain, at, keys, _slots(hashes, filled, at)))
-                leads = {}
+                leads, starts = {}, sentence_starts(texts)
                 for length in lengths:
                     lead = min(length, WINDOW)
                     if lead not in leads:
@@ -165,6 +182,8 @@ def document_windows(docs: DataFrame, chosen: np.ndarray, lengths: list[int]) ->
                         leads[lead] = at[_among(span_hashes(hashes, at, at + lead), chosen)]
                     at = leads[lead]
                     at = at[at + length <= plain.bounds[plain.rows[at] + 1]]
+                    if length < WINDOW:
+                        at = at[starts[at] & starts[at + length]]
                     keys = span_hashes(hashes, at, at + length)
                     some = _among(keys, chosen)
                     if some.any():
@@ -197,27 +216,27 @@ def _stretches(shift: Column, length: Column) -> Column:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, windows, share, replaced`` for each question that a document contains.
+    """``doc_id, item_id, words, windows, share, replaced`` for each question that a document contains.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are ignored.
-    ``windows`` counts the question's windows found, ``share`` relates them to all it has, and
+    ``words`` is the length of the question, ``windows`` counts the question's windows found, ``share`` relates them to all it has, and
     ``replaced`` counts its values that the document has changed; of several copies the most complete
     one with the fewest changes is reported. Of questions with equal texts the
     smallest ``item_id`` is reported. Questions without template windows count as one window and are
-    found as they stand, apart from case and punctuation, however short: one of a single word is found
-    in every document with that word. Null texts and those without words match nothing; repeated rows
+    found as they stand, apart from case and punctuation; those of fewer than ``WINDOW`` words only as a
+    whole sentence or line. Null texts and those without words match nothing; repeated rows
     give one result.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("id"))
     questions = stored(question_windows(items), "questions")
-    sizes = questions.groupBy("id").agg(F.count_distinct("place").alias("size"), (F.max("place") + WINDOW).alias("length"))
-    lengths = sorted(r.words for r in questions.where("words is not null").select("words").distinct().collect())
+    sizes = questions.groupBy("id").agg(F.first("words").alias("words"), F.count_distinct("place").alias("size"), (F.max("place") + WINDOW).alias("length"))
+    lengths = sorted(r.words for r in questions.where("lead is not null").select("words").distinct().collect())
     found = document_windows(docs.select(F.col("doc_id").alias("id"), "text"), _filter(questions), lengths).select(
         "window", F.col("id").alias("doc_id"), F.col("place").alias("at"), F.col("slots").alias("now"))
-    matches = found.join(questions.join(sizes, "id").withColumnRenamed("id", "item_id"), "window").withColumn(
+    matches = found.join(questions.drop("words").join(sizes, "id").withColumnRenamed("id", "item_id"), "window").withColumn(
         "stretch", F.explode(_stretches(F.col("at") - F.col("place"), F.col("length"))))
     changes = F.arrays_zip(F.col("slots").alias("was"), F.col("now").alias("now"))
-    copies = matches.groupBy("doc_id", "item_id", "size", "stretch").agg(
+    copies = matches.groupBy("doc_id", "item_id", "words", "size", "stretch").agg(
         F.size(F.collect_set("place")).alias("windows"),
         F.size(F.collect_set(F.when(F.col("slots") == F.col("now"), F.col("place")))).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(changes))).alias("changes"))
@@ -226,9 +245,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passed = copies.withColumn("replaced", F.size(F.filter("changes", lambda c: c["was"] != c["now"]))).where(
         (F.col("windows") >= needed)
         & ((F.col("unchanged") >= needed) | (F.size("changes") - values <= MAX_CONFLICTS * F.col("replaced"))))
-    best = passed.groupBy("doc_id", "item_id", "size").agg(
+    best = passed.groupBy("doc_id", "item_id", "words", "size").agg(
         F.max(F.struct("windows", (-F.col("replaced")).alias("kept"))).alias("best"))
-    return best.select("doc_id", "item_id", "best.windows", (F.col("best.windows") / F.col("size")).alias("share"),
+    return best.select("doc_id", "item_id", "words", "best.windows", (F.col("best.windows") / F.col("size")).alias("share"),
                        (-F.col("best.kept")).alias("replaced"))
 
 

@@ -40,3 +40,24 @@ def test_different_texts_under_one_id_are_judged_apart(spark, scratch):
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     clean = corpus_pipeline.without_benchmarks(spark, docs, scratch)
     assert sorted(r.text for r in clean.collect()) == sorted(text for _, text in rows if text != question)
+
+
+def test_short_questions_remove_no_documents(spark, scratch):
+    docs = spark.createDataFrame([(1, "This is why it rains."), (2, "Why? What is it?"), (3, None)], "doc_id long, text string")
+    spark.createDataFrame([(1, "Why"), (2, "What is it")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.without_benchmarks(spark, docs, scratch).collect()) == [1, 2, 3]
+
+
+def test_other_columns_pass_through_and_empty_tables_are_fine(spark, scratch):
+    rnd = random.Random(3)
+    extra = ["language", "places", "doc_key", "doc_key_", "n_words", "n_removed", "probability", "component_id", "declared"]
+    texts = [" ".join(rnd.choice(["the", "rain", "falls", "over", "green", "hills", "while", "people", "walk"]) for _ in range(60)) for _ in range(8)]
+    rows = [(i, t, "en", "src", len(t), *[f"{c}{i}" for c in extra]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{c} string" for c in extra))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, scratch)
+        assert after.columns == docs.columns
+        assert sorted(map(tuple, after.collect()), key=str) == sorted(rows, key=str)
+        assert stage(spark, docs.where("doc_id < 0"), scratch).collect() == []

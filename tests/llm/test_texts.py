@@ -169,10 +169,41 @@ def test_short_questions_and_those_full_of_numbers_are_found_as_they_stand(spark
     texts = [f"Some text before. {questions[0]} Paris.", f"so: {questions[1].lower()}", "What is the capital of Spain?",
              "Add 12 and 7 and 5 and 9 and 31 and 9.", "add 12 and 7 and 5 and 9 and 31 and", "the capital of France", "But why?"]
     found = leaks(spark, texts, questions)
-    assert set(found) == {(0, 0), (1, 1), (6, 4)}
+    assert set(found) == {(0, 0), (1, 1)}
     assert {(r.windows, r.share, r.replaced) for r in found.values()} == {(1, 1.0, 0)}
 
 
+def test_short_questions_count_only_as_a_sentence_or_line(spark):
+    texts = ["But why?", "That is why it rains.", "Why?", 'He left. "Why?" nobody knew.', "Title\nwhy\nnext line", "And what is it, then?",
+             "Well: what is it? A cat.", "what is it", "why why", "Know why. Ask why"]
+    found = leaks(spark, texts, ["Why", "What is it"])
+    assert {k: r.words for k, r in found.items()} == {(2, 0): 1, (3, 0): 1, (4, 0): 1, (6, 1): 3, (7, 1): 3}
+
+
+def test_copies_of_questions_match_a_plain_search(spark):
+    """Without values to replace, a question is found wherever six of its windows, or all of them, stand."""
+    rnd = random.Random(12)
+    words = [f"w{chr(97 + i)}" for i in range(26)]
+    questions = [" ".join(rnd.choice(words) for _ in range(n)) for n in (8, 9, 12, 13, 14, 30)]
+    texts = []
+    for k in range(120):
+        part = rnd.choice(questions).split()
+        a = rnd.randrange(len(part))
+        own = [rnd.choice(words) for _ in range(rnd.randrange(30))]
+        texts.append(" ".join([*own, *part[a if k % 3 else 0 :], *own[:5]]))
+    found = leaks(spark, texts, questions)
+    expected = set()
+    for i, text in enumerate(texts):
+        split = text.split()
+        held = {tuple(split[k:k + 8]) for k in range(len(split) - 7)}
+        for j, question in enumerate(questions):
+            asked = question.split()
+            windows = [tuple(asked[k:k + 8]) for k in range(len(asked) - 7)]
+            if sum(w in held for w in windows) >= min(6, len(windows)):
+                expected.add((i, j))
+    assert set(found) == expected and len(expected) > 40
+
+
 def test_names_that_open_sentences_can_be_replaced(spark):
     question = ("Tom has 12 apples. Tom buys 5 more apples. Tom gives 3 apples to his sister. Tom eats 2 apples. "
                 "How many apples are left?")
