@@ -16,46 +16,65 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.sources.tables import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents in a known language and note it in ``lang``.
+#: Shortest benchmark question, in words, that removes a document; a few common words prove no leak.
+MIN_LEAK_WORDS = 8
 
-    Documents without letters, or whose language can't be told, go.
-    """
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text", "source"))
-    texts = languages.from_documents(keyed.select("doc_key", "text", "source")).drop("source")
-    found = languages.identify(texts, languages.fit(docs)).where("kept").select("doc_key", "language").dropDuplicates(["doc_key"])
-    return keyed.join(found, "doc_key").withColumn("lang", F.col("language")).select(docs.columns)
 
+def _keyed(docs: DataFrame, *parts: str) -> tuple[DataFrame, str]:
+    """The documents with a hash of ``parts`` in a column that they don't have yet, and its name."""
+    key = "doc_key"
+    while key in docs.columns:
+        key += "_"
+    return docs.withColumn(key, F.xxhash64(*parts)), key
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``doc_key`` that tells different texts under one ``doc_id`` apart."""
-    return docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
 
+def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep documents in a known language and note it in ``lang``.
 
-def _texts(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col("doc_key").alias("doc_id"), "text")
+    Documents with null or empty texts, without letters, or whose language can't be told, go.
+    """
+    keyed, key = _keyed(docs, "doc_id", "text", "source")
+    texts = languages.from_documents(keyed.select(F.col(key).alias("key"), "text", "source")).drop("source")
+    found = languages.identify(texts, languages.fit(docs.select("doc_id", "text", "lang"))).where("kept")
+    told = found.select(F.col("key").alias(key), F.struct("language").alias(f"{key}_told")).dropDuplicates([key])
+    return keyed.join(told, key).withColumn("lang", F.col(f"{key}_told.language")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and every document without copies."""
-    keyed = _keyed(docs)
-    groups = near_duplicates.near_duplicates(_texts(keyed)).select(F.col("doc_id").alias("doc_key"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
-    kept = keyed.select("doc_id", "doc_key").join(groups, "doc_key").groupBy("component_id").agg(first).select("first.doc_key")
-    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and every document without copies.
+
+    Different texts under one ``doc_id`` are judged apart. Documents with null or empty texts are no
+    copies of others; repeated rows are.
+    """
+    keyed, key = _keyed(docs, "doc_id", "text")
+    texts = keyed.select(F.col(key).alias("doc_id"), "text")
+    groups = near_duplicates.near_duplicates(texts).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = (keyed.select("doc_id", F.col(key).alias("key")).join(groups, "key").groupBy("component_id").agg(first)
+            .select(F.col("first.key").alias(key)))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages that occur more than once; documents of which nothing is left go."""
-    cut = passages.drop_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages that occur more than once; documents of which nothing is left go.
+
+    Null texts and those without words stay as they are.
+    """
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    cut = passages.drop_repeated_passages(docs.withColumnsRenamed(others)).where("n_removed < n_words or n_words = 0")
+    kept = cut.select("doc_id", "text", *others.values()).withColumnsRenamed({new: old for old, new in others.items()})
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that contain a benchmark question."""
-    keyed = _keyed(docs)
-    leaks = contamination.contaminated(_texts(keyed), read_table(spark, tables, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("doc_key")).distinct(), "doc_key", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark question of ``MIN_LEAK_WORDS`` words or more.
+
+    Documents with null or empty texts stay.
+    """
+    keyed, key = _keyed(docs, "doc_id", "text")
+    texts = keyed.select(F.col(key).alias("doc_id"), "text")
+    leaks = contamination.contaminated(texts, read_table(spark, tables, "benchmark")).where(F.col("words") >= MIN_LEAK_WORDS)
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
