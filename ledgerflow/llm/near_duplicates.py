@@ -134,23 +134,36 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def meetings(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """``block, number, doc_id, component``: blocks in which members of a band's group meet those of other components.
+
+    A group is cut into blocks. Members of its largest component stay in theirs, to which the others
+    come, a block's worth at a time. So a large group of linked texts with a few others makes about as
+    many rows as it has members, and no block has more than about twice ``BLOCK``.
+    """
+    named = groups.select("band", "number", "doc_id").join(labels, "doc_id", "left").select(
+        "band", "number", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = (named.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members"), F.count("*").alias("components"))
+             .where("components > 1")
+             .select("band", F.col("largest.component").alias("most"), F.ceil(F.col("members") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).alias("visits")))
+    own, visit = F.pmod(F.xxhash64("doc_id"), "blocks"), F.pmod(F.xxhash64("doc_id", F.lit("visit")), "visits")
+    at_home = F.transform(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1), lambda v: F.col("own") * F.col("visits") + v)
+    abroad = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("own")),
+                         lambda b: b * F.col("visits") + F.col("visit"))
+    places = F.when(F.col("component") == F.col("most"), at_home).otherwise(F.concat(at_home, abroad))
+    met = named.join(split, "band").withColumns({"own": own, "visit": visit}).withColumn("place", F.explode(places))
+    return met.select(F.xxhash64("band", "place").alias("block"), "number", "doc_id", "component")
+
+
 def _across_components(groups: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """``block, doc_id`` for documents that may be linked with one of another component in the same block.
 
     A pair counts in the first band in which it agrees, so few documents are in more than one block.
     """
-    named = groups.select("band", "number", "doc_id").join(labels, "doc_id", "left").select(
-        "band", "number", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.count("*").alias("members")).where("low != high")
-    # large groups are cut into blocks, and every two blocks meet in a group of their own
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    met = named.join(split.select("band", blocks.alias("blocks")), "band").withColumn("own", own).withColumn(
-        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    block = F.xxhash64("band", F.least("own", "with"), F.greatest("own", "with")).alias("block")
     short = sketches.select("doc_id", "n_shingles", F.substring("signature", 1, 2 * FIRST_BANDS * ROWS).alias("signature"))
-    met = met.select(block, "number", "doc_id", "component").join(short, "doc_id")
+    met = meetings(groups, labels).join(short, "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).sort_by("block")

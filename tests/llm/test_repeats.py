@@ -134,3 +134,17 @@ def test_repeated_rows_and_missing_ids(spark):
                                       near_duplicates.near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("others", [5, 700])
+def test_members_of_a_group_meet_all_those_of_other_components(spark, others):
+    def met(size):
+        groups = spark.range(size + others).selectExpr("7L as band", "0 as number", "id as doc_id")
+        labels = spark.range(size).selectExpr("id as doc_id", "0L as component")
+        return near_duplicates.meetings(groups, labels).toPandas()
+
+    small, large = met(2000), met(20_000)
+    together = small.merge(small[small.doc_id >= 2000], on="block").drop_duplicates(["doc_id_x", "doc_id_y"])
+    assert len(together) == others * (2000 + others)
+    assert not small.duplicated(["block", "doc_id"]).any() and small.groupby("block").size().max() < 3 * near_duplicates.BLOCK
+    assert len(large) < 10.5 * len(small)
