@@ -13,6 +13,7 @@ from ledgerflow.operators.reservations import OUTCOME_COLUMNS
 from ledgerflow.session import fresh_path, table_path
 from ledgerflow.sources.schemas import FACT_HISTORY
 from ledgerflow.sources.tables import read_table
+from ledgerflow.streaming import fairness
 from ledgerflow.streaming import packs as SP
 from ledgerflow.streaming import reservations as SR
 from ledgerflow.streaming import sales as SS
@@ -67,6 +68,15 @@ def stream_active_reservations(spark: SparkSession, base_dir: str, output_dir: s
     return SR.stream_active_reservations(spark, output_dir, read_table(spark, base_dir, "res_active"))
 
 
+def fair_request_stream(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                        checkpoint_dir: str | None = None) -> DataFrame:
+    """Requests decided in the order people made them, each held back for up to a day."""
+    output_dir, checkpoint_dir = _folders(spark, "fair_stream", output_dir, checkpoint_dir)
+    fairness.run_fair_stream(spark, file_glob(table_path(base_dir, "res_requests")), read_table(spark, base_dir, "res_pools"),
+                             read_table(spark, base_dir, "res_active"), output_dir, checkpoint_dir)
+    return fairness.fair_decisions(spark, output_dir)
+
+
 def sales_stream_month_totals(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """Per-seller monthly count and total kept up to date from the sales stream."""

@@ -3,7 +3,8 @@
 The stream is de-duplicated by ``seq`` (a repeated delivery is decided once, whenever it
 arrives), screened against the static pools table for statuses 2 and 9, and the remaining
 requests are grouped by pool into a stateful processor. Each pool's state is its limit, its
-counter and its held reservations; it is seeded from ``pools`` and ``active`` when the query
+counter and a map with an entry for each held reservation, of which a micro-batch writes only those
+it grants or releases; it is seeded from ``pools`` and ``active`` when the query
 first starts and lives in the checkpointed state store afterwards, so a restart resumes
 without deciding anything twice. Within a micro-batch a pool's requests are decided in
 ``seq`` order; a request that arrives after a higher-numbered one is decided on arrival and
@@ -15,7 +16,7 @@ are one group, so the trigger's batch size bounds the group size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,34 @@ DECISION_SCHEMA = T.StructType([
 
 _DECIDED_SCHEMA = T.StructType([T.StructField("ts", T.StringType()) if f.name == "ts" else f for f in DECISION_SCHEMA])
 
-_STATE_SCHEMA = ("limit LONG, counter LONG, keys ARRAY<STRING>, idrs ARRAY<STRING>, "
-                 "max_seq LONG, decided LONG")
+_STATE_SCHEMA = "limit LONG, counter LONG, held LONG, max_seq LONG, decided LONG"
+
+
+class HeldReservations:
+    """A pool's held reservations in the state store, one map entry for each."""
+
+    #: Asking for one entry costs about as much as reading so many in a row.
+    READ_AHEAD = 20
+
+    def __init__(self, handle: StatefulProcessorHandle):
+        self.entries = handle.getMapState("held", "key STRING", "idr STRING")
+
+    def of(self, keys: Iterable[str], held: int) -> dict[str, str]:
+        """The ids that these persons hold; ``held`` is the number of entries in all."""
+        wanted = set(keys)
+        if len(wanted) * self.READ_AHEAD > held:
+            return {key: idr for (key,), (idr,) in self.entries.iterator() if key in wanted} if held else {}
+        found = {key: self.entries.getValue((key,)) for key in wanted}
+        return {key: value[0] for key, value in found.items() if value is not None}
+
+    def change(self, before: dict[str, str], after: dict[str, str]) -> int:
+        """Write what differs between the two; returns by how many entries the map has grown."""
+        for key in before.keys() - after.keys():
+            self.entries.removeKey((key,))
+        for key, idr in after.items():
+            if before.get(key) != idr:
+                self.entries.updateValue((key,), (idr,))
+        return len(after) - len(before)
 
 
 class PoolProcessor(StatefulProcessor):
@@ -56,26 +83,24 @@ class PoolProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("pool", _STATE_SCHEMA)
+        self.reservations = HeldReservations(handle)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         # a pool with many held reservations arrives in several batches, each adding to the state
-        held = initialState[initialState["key"].notna()]
-        keys, idrs = held["key"].tolist(), held["idr"].tolist()
-        if self.state.exists():
-            _, _, earlier_keys, earlier_idrs, _, _ = self.state.get()
-            keys, idrs = [*(earlier_keys or []), *keys], [*(earlier_idrs or []), *idrs]
-        self.state.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]), keys, idrs, None, 0))
+        seeds = initialState[initialState["key"].notna()]
+        held = self.state.get()[2] if self.state.exists() else 0
+        held += self.reservations.change({}, dict(zip(seeds["key"], seeds["idr"])))
+        self.state.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]), held, None, 0))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         pool_id = int(key[0])
         if self.state.exists():
-            limit, counter, keys, idrs, max_seq, decided = self.state.get()
-            held = dict(zip(keys or [], idrs or []))
+            limit, counter, held, max_seq, decided = self.state.get()
         else:
-            limit, counter = int(pdf["_max"].iloc[0]), int(pdf["_current"].iloc[0])
-            held, max_seq, decided = {}, None, 0
-        pool = PoolState(pool_id, int(limit), int(counter), held)
+            limit, counter, held, max_seq, decided = int(pdf["_max"].iloc[0]), int(pdf["_current"].iloc[0]), 0, None, 0
+        before = self.reservations.of(pdf["key"], held)
+        pool = PoolState(pool_id, int(limit), int(counter), dict(before))
         seqs = pdf["seq"].tolist()
         late = []
         for seq in seqs:
@@ -85,8 +110,8 @@ class PoolProcessor(StatefulProcessor):
                                               pdf["idr"].tolist(), self.id_salt)
         numbers = list(range(decided + 1, decided + len(seqs) + 1))
         decided += len(seqs)
-        self.state.update((pool.limit, pool.counter, list(pool.held.keys()), list(pool.held.values()),
-                           int(max_seq), int(decided)))
+        held += self.reservations.change(before, pool.held)
+        self.state.update((pool.limit, pool.counter, held, int(max_seq), int(decided)))
         yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pool_id": pdf["pool_id"].to_numpy(),
                             "op": pdf["op"].to_numpy(), "key": pdf["key"].to_numpy(), "idr": ids,
                             "ts": pdf["ts"].to_numpy(), "status": statuses, "counter": counters,
