@@ -229,16 +229,23 @@ def late_by_month(facts: DataFrame, time_col: str, amount_col: str, loaded_col:
                   .cast("decimal(28,2)").alias("late_amount")))
 
 
+def _late(time_col: str, loaded_col: str) -> Column:
+    return F.col(loaded_col) >= F.add_months(month_start(F.col(time_col)), 1).cast("timestamp_ntz")
+
+
+def accounting_month(time_col: str, loaded_col: str) -> Column:
+    """``yyyy-MM`` of the month to which a sale is posted: its own, or that of its arrival if it came too late."""
+    return year_month(F.when(_late(time_col, loaded_col), F.col(loaded_col)).otherwise(F.col(time_col)))
+
+
 def monthly_postings(sales: DataFrame, key: str, time_col: str, amount_col: str, loaded_col: str) -> DataFrame:
     """Sales per key and accounting month, late ones as corrections of the month in which they arrived.
 
     A month gets no more sales once it has ended, so its rows never change afterwards. ``sales`` holds
     each sale once, with key and time.
     """
-    month = month_start(F.col(time_col))
-    late = F.col(loaded_col) >= F.add_months(month, 1).cast("timestamp_ntz")
-    posted = sales.select(key, F.col(amount_col).alias("_amount"), late.alias("_late"), year_month(
-        F.when(late, month_start(F.col(loaded_col))).otherwise(month)).alias("year_month"))
+    posted = sales.select(key, F.col(amount_col).alias("_amount"), _late(time_col, loaded_col).alias("_late"),
+                          accounting_month(time_col, loaded_col).alias("year_month"))
 
     def total(chosen: Column) -> Column:
         return F.coalesce(F.sum(F.when(chosen, F.col("_amount"))), F.lit(0)).cast("decimal(28,2)")

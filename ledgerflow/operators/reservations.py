@@ -454,6 +454,21 @@ def key_profile(outcomes: DataFrame) -> DataFrame:
                  F.count_if(status == NO_POOL).alias("unknown_pool")))
 
 
+def request_bursts(requests: DataFrame, minutes: int = 60) -> DataFrame:
+    """Bursts of at least two requests under one valid key, each less than ``minutes`` after the one before.
+
+    Session windows by key: requests of one key are merged by time, whatever their ``seq``, operation or
+    pool. Requests without a time are left out.
+    """
+    timed = distinct_requests(requests.where(is_valid_key(F.col("key")) & F.col("ts").isNotNull()))
+    # sessions that touch are merged, so the gap ends just before the next burst may begin
+    gap = f"{minutes * 60_000_000 - 1} microseconds"
+    sessions = timed.groupBy("key", F.session_window("ts", gap).alias("_burst")).agg(
+        F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"), F.count(F.lit(1)).alias("requests"),
+        F.size(F.collect_set("pool_id")).cast("long").alias("pools"))
+    return sessions.where("requests > 1").drop("_burst")
+
+
 def triage_requests(requests: DataFrame, pools: DataFrame) -> DataFrame:
     """Distinct requests with a ``reason`` to set them aside: ``invalid_key``, ``unknown_pool``
     or NULL for an accepted request."""

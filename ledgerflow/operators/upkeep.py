@@ -47,11 +47,13 @@ def write_results(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> str:
     """Store ``df`` as Parquet at ``path``: ``overwrite`` replaces, ``append`` adds to a log.
 
-    Never point ``path`` at a table the plan of ``df`` is reading: write new state to a new path.
+    ``overwrite_partitions`` replaces only the partitions that ``df`` has rows for. Never point ``path`` at a table the plan of ``df`` is reading: write new state to a new path.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError("mode must be 'overwrite' or 'append'")
-    writer = df.write.mode(mode)
+    if mode not in ("overwrite", "append", "overwrite_partitions"):
+        raise ValueError("mode must be 'overwrite', 'append' or 'overwrite_partitions'")
+    writer = df.write.mode(mode.removesuffix("_partitions"))
+    if mode == "overwrite_partitions":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

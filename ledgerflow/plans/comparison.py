@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import blank_to_null
 from ledgerflow.functions.text import render_value as render
 from ledgerflow.operators import compare, history as hist
+from ledgerflow.operators.matching import match_rows
+from ledgerflow.operators.ranges import RangedTable, count_differences
 from ledgerflow.operators.upkeep import write_results
 from ledgerflow.session import checkpoint_root, fresh_path
 from ledgerflow.sources.schemas import FACT_HISTORY
@@ -168,6 +171,31 @@ def write_statuses(spark: SparkSession, base_dir: str, old: int = 1, new: int =
     return spark.read.parquet(output_dir)
 
 
+
+def verify_copy(history: DataFrame, copy: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Compare a copy of the history with the original by range, report the differences and repair it.
+
+    Both are stored under ``output_dir`` with their digests; the copy there ends up repaired.
+    """
+    spark = history.sparkSession
+    output_dir = output_dir or fresh_path(spark, "verify_copy")
+    tables = [RangedTable(spark, f"{output_dir}/{name}", VERSION, KEY) for name in ("original", "copy")]
+    for table, rows in zip(tables, (history, copy)):
+        table.write(rows)
+    original, other = tables
+    damaged = spark.read.parquet(write_results(original.differing(other), f"{output_dir}/damaged"))
+    report = write_results(count_differences(original, other, damaged, list(ATTRIBUTES)), f"{output_dir}/report")
+    other.repair(original, damaged)
+    return spark.read.parquet(report)
+
+
+def renumbered_facts(old: DataFrame, new: DataFrame, least: int = 2) -> DataFrame:
+    """Facts of snapshot ``old`` that ``new`` holds under another id, told by at least ``least`` equal attributes."""
+    old, new = (df.withColumn("col_v1", blank_to_null(F.col("col_v1"))).distinct() for df in (old, new))
+    pairs = match_rows(old.join(new, KEY, "left_anti"), new.join(old, KEY, "left_anti"), KEY, list(ATTRIBUTES), least)
+    return pairs.select(F.col("old").alias("old_id_fact"), F.col("new").alias("new_id_fact"), F.col("equal").alias("equal_attributes"))
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Written as one join per status and one query per column, so that it checks the
 # single-pass plans above independently.

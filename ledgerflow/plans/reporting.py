@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.calendar import year_month
 from ledgerflow.operators import reports as R
 from ledgerflow.operators.upkeep import register_views, write_results
 from ledgerflow.session import fresh_path
@@ -27,17 +28,42 @@ def _sales(spark, base_dir):
             read_table(spark, base_dir, "sale_regions"))
 
 
-def month_close_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Post every sale once to an accounting month; sales without date or seller go to a table of their own.
+POSTINGS = "employee_id long, txn_count long, regular_amount decimal(28,2), correction_amount decimal(28,2), year_month string"
+
+
+def close_months(sales: DataFrame, output_dir: str) -> DataFrame:
+    """Post sales to accounting months; those without date or seller go to a table of their own.
 
     Late sales are corrections of the month in which they arrive, so closed months keep their figures.
+    The tables under ``output_dir`` are partitioned by month. A later run replaces only the months that
+    were open when the last one ended, and reads only sales that can belong to them; ``closes`` keeps
+    how far each run has got. A run that fails is simply repeated.
     """
-    output_dir = output_dir or fresh_path(spark, "month_close")
-    sales = read_table(spark, base_dir, "sale_facts").dropDuplicates(["id"])
+    spark = sales.sparkSession
+    loaded = year_month(F.col("loaded_at"))
+    write_results(spark.createDataFrame([], "loaded_until timestamp_ntz"), f"{output_dir}/closes", "append")
+    until = spark.read.parquet(f"{output_dir}/closes").agg(F.max("loaded_until")).first()[0]
+    latest = sales.agg(F.max("loaded_at").alias("loaded_until"))
+    if until is not None:
+        # a sale loaded from now on is posted to a month that ends later than this
+        open_from = dt.datetime(until.year, until.month, 1)
+        sales = sales.where((F.col("dt") >= F.lit(open_from)) | (F.col("loaded_at") >= F.lit(open_from)))
     complete = F.col("dt").isNotNull() & F.col("employee_id").isNotNull()
-    write_results(sales.where(~complete), f"{output_dir}/unposted", "overwrite")
+    month = F.when(complete, R.accounting_month("dt", "loaded_at")).otherwise(loaded)
+    if until is not None:
+        sales = sales.where(month >= F.lit(f"{open_from:%Y-%m}"))
+    sales = sales.dropDuplicates(["id"])
+    write_results(sales.where(~complete).withColumn("loaded_month", loaded), f"{output_dir}/unposted", "overwrite_partitions",
+                  ["loaded_month"])
     postings = R.monthly_postings(sales.where(complete), "employee_id", "dt", "amount", "loaded_at")
-    return spark.read.parquet(write_results(postings, f"{output_dir}/postings", "overwrite"))
+    write_results(postings.repartition("year_month"), f"{output_dir}/postings", "overwrite_partitions", ["year_month"])
+    write_results(latest, f"{output_dir}/closes", "append")
+    return spark.read.schema(POSTINGS).parquet(f"{output_dir}/postings").select(*postings.columns)
+
+
+def month_close_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Post every sale once to an accounting month; later runs with the same folder go on from there."""
+    return close_months(read_table(spark, base_dir, "sale_facts"), output_dir or fresh_path(spark, "month_close"))
 
 
 def _employee_report(df: DataFrame) -> DataFrame:

@@ -116,6 +116,11 @@ def approx_distinct_requesters(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.distinct_requesters(read_table(spark, base_dir, "res_requests"))
 
 
+def request_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of requests under one person key in quick succession."""
+    return RS.request_bursts(read_table(spark, base_dir, "res_requests"))
+
+
 def conform_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests in the declared schema, once per ``seq``, with empty key and id as NULL."""
     return conform(read_table(spark, base_dir, "res_requests"), RES_REQUESTS,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import reservation_model
 from ledgerflow.functions.counters import peaks
+from ledgerflow.operators import reservations as RS
 from ledgerflow.plans import comparison, reporting, reservations
+from ledgerflow.sources.schemas import RES_REQUESTS
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -98,3 +103,43 @@ def test_month_close(spark, tables, scratch):
     got = {(r[0], r[1]): list(r[2:]) for r in reporting.month_close_job(spark, tables, scratch).collect()}
     assert got == expected
     assert {r.id for r in spark.read.parquet(f"{scratch}/unposted").collect()} == unposted
+
+
+def test_closed_months_keep_their_files(spark, tables, scratch):
+    sales = spark.read.parquet(f"{tables}/sale_facts.parquet")
+    cut = dt.datetime(2025, 3, 10)
+    reporting.close_months(sales.where(F.col("loaded_at") < F.lit(cut)), f"{scratch}/steps").collect()
+    before = {m: set(os.listdir(f"{scratch}/steps/postings/{m}")) for m in os.listdir(f"{scratch}/steps/postings") if "=" in m}
+    steps = reporting.close_months(sales, f"{scratch}/steps")
+    once = reporting.close_months(sales, f"{scratch}/once")
+    assert sorted(map(tuple, steps.collect())) == sorted(map(tuple, once.collect()))
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/steps/unposted").collect()) == sorted(
+        r.id for r in spark.read.parquet(f"{scratch}/once/unposted").collect())
+    kept = {m for m, files in before.items() if files == set(os.listdir(f"{scratch}/steps/postings/{m}"))}
+    assert kept == {m for m in before if m < "year_month=2025-03"}
+
+
+def test_request_bursts(spark, tables):
+    times = defaultdict(list)
+    for seq, key, pool, when in table(spark, tables, "res_requests", "seq", "key", "pool_id", "ts"):
+        if when and re.fullmatch(r"[0-9]{11}", key or ""):
+            times[key].append((when, pool))
+    expected = set()
+    for key, found in times.items():
+        found.sort()
+        burst = []
+        for when, pool in [*found, (dt.datetime.max, 0)]:
+            if burst and when - burst[-1][0] >= dt.timedelta(hours=1):
+                if len(burst) > 1:
+                    expected.add((key, burst[0][0], burst[-1][0], len(burst), len({p for _, p in burst})))
+                burst = []
+            burst.append((when, pool))
+    got = [tuple(r) for r in reservations.request_bursts(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and expected
+
+
+def test_requests_an_hour_apart_are_in_different_bursts(spark):
+    start = dt.datetime(2026, 2, 1, 12)
+    rows = [(i, 1, "reserve", "12345678901", None, start + dt.timedelta(minutes=m)) for i, m in enumerate([0, 59, 118, 178, 237])]
+    found = RS.request_bursts(spark.createDataFrame(rows, RES_REQUESTS)).orderBy("burst_start").collect()
+    assert [(r.burst_start, r.requests) for r in found] == [(rows[0][5], 3), (rows[3][5], 2)]
