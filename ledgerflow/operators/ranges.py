@@ -79,6 +79,6 @@ def count_differences(original: RangedTable, copy: RangedTable, damaged: DataFra
              for table, name in ((original, "ours"), (copy, "theirs"))]
     both = sides[0].join(sides[1], keys, "full")
     missing, extra = F.col("theirs").isNull(), F.col("ours").isNull()
-    return both.groupBy(*original.place).agg(
+    return both.groupBy(*[F.col(c).cast("long").alias(c) for c in original.place]).agg(
         F.count_if(missing).alias("missing_facts"), F.count_if(extra).alias("extra_facts"),
         F.count_if(~missing & ~extra & ~F.col("ours").eqNullSafe(F.col("theirs"))).alias("changed_facts"))

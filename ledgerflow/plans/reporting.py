@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import year_month
 from ledgerflow.operators import reports as R
+from ledgerflow.operators.summaries import monthly_summaries, rolling_medians
 from ledgerflow.operators.upkeep import register_views, write_results
 from ledgerflow.session import fresh_path
 from ledgerflow.sources.tables import read_table
@@ -66,6 +67,16 @@ def month_close_job(spark: SparkSession, base_dir: str, output_dir: str | None =
     return close_months(read_table(spark, base_dir, "sale_facts"), output_dir or fresh_path(spark, "month_close"))
 
 
+def rolling_median_sales(spark: SparkSession, base_dir: str, first=dt.date(2024, 11, 1), months: int = 12,
+                         output_dir: str | None = None) -> DataFrame:
+    """Median sale per region over the twelve months up to each report month, from stored monthly summaries."""
+    sales, employees, _ = _sales(spark, base_dir)
+    path = f"{output_dir or fresh_path(spark, 'sales_summaries')}/monthly"
+    write_results(monthly_summaries(sales.dropDuplicates(["id"]), "employee_id", "dt", "amount"), path)
+    return rolling_medians(spark.read.parquet(path), employees.select(F.col("id").alias("employee_id"), "region_id"),
+                           "employee_id", "region_id", first, months)
+
+
 def _employee_report(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("id", "employee_id")
 

@@ -13,7 +13,7 @@ from ledgerflow.operators.reservations import OUTCOME_COLUMNS
 from ledgerflow.session import fresh_path, table_path
 from ledgerflow.sources.schemas import FACT_HISTORY
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming import fairness
+from ledgerflow.streaming import fairness, leaders
 from ledgerflow.streaming import packs as SP
 from ledgerflow.streaming import reservations as SR
 from ledgerflow.streaming import sales as SS
@@ -77,6 +77,15 @@ def fair_request_stream(spark: SparkSession, base_dir: str, output_dir: str | No
     return fairness.fair_decisions(spark, output_dir)
 
 
+def region_leader_changes(spark: SparkSession, base_dir: str, start="2024-02-01", end="2024-03-01", output_dir: str | None = None,
+                          checkpoint_dir: str | None = None) -> DataFrame:
+    """Who took the lead in each region, and when, for the sales of a period."""
+    output_dir, checkpoint_dir = _folders(spark, "leader_stream", output_dir, checkpoint_dir)
+    leaders.run_leader_stream(spark, file_glob(table_path(base_dir, "sale_facts")), read_table(spark, base_dir, "employees"),
+                              read_table(spark, base_dir, "sale_regions"), start, end, output_dir, checkpoint_dir)
+    return leaders.leader_changes(spark, output_dir)
+
+
 def sales_stream_month_totals(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """Per-seller monthly count and total kept up to date from the sales stream."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.keys import minimal_keys
 from ledgerflow.operators.upkeep import check_constraints, write_results
 from ledgerflow.session import checkpoint_root, fresh_path
 from ledgerflow.sources.tables import read_table
@@ -13,10 +14,17 @@ from ledgerflow.sources.tables import read_table
 KEY_LENGTH, IDR_LENGTH, TEXT_LENGTH = 11, 32, 100
 
 
+DOMAIN_TABLES = ("fact_history", "res_requests", "res_active", "res_pools", "sale_facts", "employees", "sale_regions")
+
+
+def find_minimal_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every set of columns that identifies a row in a domain table, declared or not."""
+    return minimal_keys(spark, {name: read_table(spark, base_dir, name) for name in DOMAIN_TABLES})
+
+
 def domain_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of the declared keys, lengths and references of all domain tables."""
-    t = {name: read_table(spark, base_dir, name) for name in
-         ("fact_history", "res_requests", "res_active", "res_pools", "sale_facts", "employees", "sale_regions")}
+    t = {name: read_table(spark, base_dir, name) for name in DOMAIN_TABLES}
     return check_constraints(
         primary_keys=[("fact_history", t["fact_history"], ["id_pack", "id_fact"]),
                       ("res_requests", t["res_requests"], ["seq"]),
