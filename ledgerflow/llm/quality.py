@@ -19,7 +19,8 @@ from ledgerflow.llm.texts import Texts, byte_set, mixed, repeats, run_sums, slic
 from ledgerflow.sources.tables import read_table
 
 FOLDS, HELD_OUT = 3, 1
-#: Largest numbers of good examples and of unlabelled texts that the model is fitted to.
+#: Largest numbers of good examples and of unlabelled texts that the network is fitted to; the share of
+#: good text comes from all documents.
 MAX_POSITIVES = 20_000
 MAX_UNLABELLED = 20_000
 
@@ -109,17 +110,28 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int
     return network
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good text among unlabelled text.
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, docs: DataFrame) -> float:
+    """Share of good text among ``docs``.
 
     A first model tells good examples from unlabelled text. Where it is surest of "good", unlabelled
-    text is nearly all good, so the ratio of the two score distributions there is the share.
+    text is nearly all good, so the ratio of the two score distributions there is the share. The scores
+    of all of ``docs`` are counted, whatever their number.
     """
     network = fit(positive[::2], unlabelled[::2], prior=0.5, rounds=15)
-    good, mixed_in = network.forward(positive[1::2])[0], network.forward(unlabelled[1::2])[0]
-    if not len(good) or not len(mixed_in):
-        return 0.5
-    ratios = [(mixed_in > cut).mean() / (good > cut).mean() for cut in np.quantile(good, [0.1, 0.2, 0.3, 0.4, 0.5])]
+    good = network.forward(positive[1::2])[0]
+    cuts = np.quantile(good, [0.1, 0.2, 0.3, 0.4, 0.5])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above, size = np.zeros(len(cuts), np.int64), 0
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                above += (network.forward(text_features(texts))[0][:, None] > cuts).sum(axis=0)
+                size += len(texts)
+        yield pa.RecordBatch.from_pydict({"cut": np.arange(len(cuts)), "above": above, "size": np.full(len(cuts), size)})
+
+    counted = docs.select("text").mapInArrow(count, "cut long, above long, size long").groupBy("cut").agg(
+        (F.sum("above") / F.sum("size")).alias("share")).orderBy("cut").collect()
+    ratios = [row["share"] / max((good > cut).mean(), 1 / len(good)) for row, cut in zip(counted, cuts, strict=True)]
     return float(np.clip(np.median(ratios), 0.05, 0.98))
 
 
@@ -134,21 +146,22 @@ def _features_of(docs: DataFrame, ids: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, N_FEATURES)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_POSITIVES, most_unlabelled: int = MAX_UNLABELLED) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each row of ``docs``.
 
     Examples are documents labelled ``quality`` 1 outside the held-out fold; unlabelled text comes
     from documents outside it too. Nothing but the text enters a score. Null texts count as empty;
-    other columns are ignored. Without two examples of each kind every score is 0.5.
+    other columns are ignored. Without two examples of each kind every score is 0.5. The network is
+    fitted to at most ``most`` examples and ``most_unlabelled`` texts.
     """
     docs = docs.select("doc_id", "text")
-    ids = docs.select("doc_id").where(fold("doc_id", FOLDS) != HELD_OUT)
+    open_docs = docs.where(fold("doc_id", FOLDS) != HELD_OUT)
     good = labels_of(labels, "quality").where(fold("doc_id", FOLDS) != HELD_OUT).where("label = 1").select("doc_id")
-    positive = _features_of(docs, spread_sample(good, MAX_POSITIVES))
-    unlabelled = _features_of(docs, spread_sample(ids.distinct(), MAX_UNLABELLED))
+    positive = _features_of(docs, spread_sample(good, most))
+    unlabelled = _features_of(docs, spread_sample(open_docs.select("doc_id").distinct(), most_unlabelled))
     network = None
     if min(len(positive), len(unlabelled)) >= 2:
-        network = fit(positive, unlabelled, estimate_prior(positive, unlabelled))
+        network = fit(positive, unlabelled, estimate_prior(positive, unlabelled, open_docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.sampling import fold, labels_of, spread_sample
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.texts import Texts, slices
 from ledgerflow.sources.tables import read_table
 
@@ -24,6 +25,8 @@ MAX_TOXIC, MAX_OTHER = 10_000, 10_000
 LENGTHS = (3, 4, 5)
 #: N-grams are told apart by a hash of so many bits.
 HASH_BITS = 21
+#: Bytes of features, four for each distinct n-gram of a text, that are fitted to from each kind of text.
+MAX_BYTES = 100 << 20
 #: N-grams in fewer training texts are left out, and of the rest those with the largest ratios stay.
 MIN_TEXTS, MAX_NGRAMS = 5, 30_000
 
@@ -85,9 +88,26 @@ def fit(rows: np.ndarray, features: np.ndarray, ratios: np.ndarray, labels: np.n
     return weights * ratios, constant
 
 
-def train(docs: DataFrame, labelled: DataFrame) -> Model | None:
-    """Fit the model to the labelled documents named; ``labelled`` has a fixed bound."""
-    texts = docs.join(F.broadcast(labelled), "doc_id").select("label", "text")
+def _within(examples: DataFrame, most: int) -> DataFrame:
+    """As many of the examples of each label as have at most ``most`` bytes of features in all.
+
+    They are taken in an order that has nothing to do with their texts; the first of each label always is.
+    """
+    before = Window.partitionBy("label").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = examples.select("label", "place", F.octet_length("features").alias("size")).withColumn("before", F.sum("size").over(before))
+    last = sizes.where(F.coalesce(F.col("before") + F.col("size"), F.lit(0)) <= most).groupBy("label").agg(F.max("place").alias("last"))
+    return examples.join(F.broadcast(last), "label").where("place <= last").select("label", "features")
+
+
+def train(docs: DataFrame, labelled: DataFrame, most_bytes: int = MAX_BYTES, most_ngrams: int = MAX_NGRAMS,
+          least_texts: int = MIN_TEXTS) -> Model | None:
+    """Fit the model to the labelled documents named; ``labelled`` has a fixed bound.
+
+    The ``most_ngrams`` n-grams with the largest ratios count, of those in ``least_texts`` or more of the
+    texts. At most ``most_bytes`` of features of each label come to the driver, however long the texts are:
+    where they have more, fewer of the labelled documents are fitted to.
+    """
+    texts = docs.join(F.broadcast(labelled), "doc_id").select("label", "text", F.xxhash64("doc_id", F.lit("place")).alias("place"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << HASH_BITS), np.int32)
@@ -107,8 +127,8 @@ def train(docs: DataFrame, labelled: DataFrame) -> Model | None:
     ratio = F.log((F.col("toxic") + 1) / (sizes[1] + 2)) - F.log((F.col("other") + 1) / (sizes[0] + 2))
     counted = texts.mapInArrow(count, "ngram long, toxic int, other int").groupBy("ngram").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    table = (counted.where(F.col("toxic") + F.col("other") >= MIN_TEXTS).select("ngram", ratio.alias("ratio"))
-             .orderBy(F.abs("ratio").desc(), "ngram").limit(MAX_NGRAMS).toArrow())
+    table = (counted.where(F.col("toxic") + F.col("other") >= least_texts).select("ngram", ratio.alias("ratio"))
+             .orderBy(F.abs("ratio").desc(), "ngram").limit(most_ngrams).toArrow())
     ngram, ratios = np.asarray(table["ngram"], np.int64), np.asarray(table["ratio"], float)
     chosen, place = np.zeros(1 << HASH_BITS, bool), np.zeros(1 << HASH_BITS, np.int32)
     chosen[ngram], place[ngram] = True, np.arange(len(ngram))
@@ -119,9 +139,11 @@ def train(docs: DataFrame, labelled: DataFrame) -> Model | None:
                 rows, keys = present(part, chosen)
                 places = np.split(place[keys], np.searchsorted(rows, np.arange(1, len(part))))
                 yield pa.RecordBatch.from_pydict({"label": batch["label"].slice(part.first, len(part)),
+                                                  "place": batch["place"].slice(part.first, len(part)),
                                                   "features": [p.tobytes() for p in places]})
 
-    examples = texts.mapInArrow(gather, "label int, features binary").toArrow()
+    examples = stored(texts.mapInArrow(gather, "label int, place long, features binary"), "toxicity-examples")
+    examples = _within(examples, most_bytes).toArrow()
     found = [np.frombuffer(f, np.int32) for f in examples["features"].to_pylist()]
     if not len(ngram) or not found:
         return None

@@ -7,10 +7,12 @@ import re
 import textwrap
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import bpe, contamination, languages, licenses, quality, repetition, toxicity
+from ledgerflow.llm.texts import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "é", "x" * 3000, "a\x0bb\x0cc", "line\nline\n\nline \nline", "#*$ %&| <>", "the the the the"]
@@ -261,3 +263,22 @@ def test_common_licences_and_wordings_are_known(spark):
         "This file is not licensed under the MIT License.": [], "Licensed under the GPLv2.": ["GPL-2.0-only"],
     }
     assert dict(zip(cases, licences_of(spark, list(cases)), strict=True)) == cases
+
+
+def test_features_that_reach_the_driver_are_bounded(spark):
+    examples = spark.createDataFrame([(label, place, bytes(size)) for label, sizes in ((0, [40, 40, 40]), (1, [4, 8, 90, 4]))
+                                      for place, size in enumerate(sizes)], "label int, place long, features binary")
+    found = toxicity._within(examples, 100).collect()
+    assert sorted((r.label, len(r.features)) for r in found) == [(0, 40), (0, 40), (1, 4), (1, 8)]
+    assert len(toxicity._within(examples, 1).collect()) == 2
+
+
+def test_share_of_good_text_comes_from_all_documents(spark):
+    rnd = random.Random(6)
+    good = [sentences(rnd, ["the", "river", "runs", "past", "old", "mills"], 30) for _ in range(300)]
+    bad = ["".join(rnd.choice("$#*&@!zqx ") for _ in range(150)) for _ in range(300)]
+    rows = next(slices(pa.array(good[:100] + good[100:150] + bad[:50])))
+    features = quality.text_features(rows)
+    for share in (0.2, 0.8):
+        docs = docs_of(spark, good[: int(300 * share)] + bad[: int(300 * (1 - share))])
+        assert abs(quality.estimate_prior(features[:100], features[100:], docs) - share) < 0.1
