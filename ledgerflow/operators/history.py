@@ -71,6 +71,31 @@ def change_frequency(history: DataFrame, keys="id_fact", version_col: str = "id_
                  F.count_if(deleted).alias("deleted_count")))
 
 
+def revert_version(history: DataFrame, before, faulty, newest, key: str = "id_fact", version_col: str = "id_pack",
+                   columns=("col_v1", "col_n1", "col_d1")) -> DataFrame:
+    """The ``newest`` version without the changes that ``faulty`` made to ``before``, with ``reverted`` and ``removed``.
+
+    A cell that ``faulty`` changed and that has stayed so since gets its old value back, a key that it
+    dropped returns, and one that it added and that has stayed unchanged is ``removed``. What later
+    versions changed is kept. ``''`` counts as NULL. Rows are shuffled once, by key.
+    """
+    wanted = {"b": before, "f": faulty, "n": newest}
+    cells = F.struct(*[(blank_to_null(F.col(c)) if kind == "string" else F.col(c)).alias(c)
+                       for c, kind in history.dtypes if c in columns])
+    version = F.col(version_col)
+    rows = history.where(version.isin(*wanted.values())).groupBy(key).agg(
+        *[F.max(F.when(version == value, cells)).alias(name) for name, value in wanted.items()])
+    b, f, n = (F.col(name) for name in wanted)
+    undone = {c: b.isNotNull() & f.isNotNull() & n.isNotNull() & ~b[c].eqNullSafe(f[c]) & f[c].eqNullSafe(n[c]) for c in columns}
+    returned = b.isNotNull() & f.isNull() & n.isNull()
+    any_undone = returned
+    for flag in undone.values():
+        any_undone = any_undone | flag
+    return rows.where(n.isNotNull() | returned).select(
+        key, *[F.when(undone[c] | returned, b[c]).otherwise(n[c]).alias(c) for c in columns],
+        any_undone.alias("reverted"), (b.isNull() & f.isNotNull() & f.eqNullSafe(n)).alias("removed"))
+
+
 def pack_profile(history: DataFrame, keys="id_fact", version_col: str = "id_pack",
                  text_cols=("col_v1",)) -> DataFrame:
     """Size and quality of each version: rows, keys, repeated rows and missing values.

@@ -255,6 +255,29 @@ def monthly_postings(sales: DataFrame, key: str, time_col: str, amount_col: str,
         total(F.col("_late")).alias("correction_amount"))
 
 
+def match_refunds(sales: DataFrame, key: str, sale_id: str, time_col: str, amount_col: str) -> DataFrame:
+    """``refund_id, key, amount, sale_id``: each refund with the latest earlier sale of its amount not yet paid back.
+
+    Sales and refunds of one seller and amount are like opening and closing brackets. Their depth is a
+    running sum, and a refund closes the last sale that opened at its depth; one at depth 0 has none.
+    ``sales`` holds each sale once; rows without seller, time or amount don't count.
+    """
+    size, refund = F.abs(F.col(amount_col)), F.col(amount_col) < 0
+    group = Window.partitionBy(key, "_size").orderBy(time_col, sale_id)
+    moves = (sales.where(F.col(key).isNotNull() & F.col(time_col).isNotNull() & (F.col(amount_col) != 0))
+             .select(key, sale_id, time_col, amount_col, size.alias("_size"), refund.alias("_refund"))
+             .withColumn("_sum", F.sum(F.when(F.col("_refund"), -1).otherwise(1)).over(group))
+             .withColumn("_floor", F.least(F.lit(0), F.min("_sum").over(group))))
+    # the running sum reaches a new low where no sale is left to pay back
+    alone = F.col("_refund") & (F.col("_floor") < F.coalesce(F.lag("_floor").over(group), F.lit(0)))
+    depth = F.col("_sum") - F.col("_floor") + F.when(F.col("_refund"), 1).otherwise(0)
+    placed = moves.withColumn("_depth", F.when(alone, F.lit(0)).otherwise(depth))
+    level = Window.partitionBy(key, "_size", "_depth").orderBy(time_col, sale_id)
+    paid = F.when(F.col("_depth") > 0, F.lag(sale_id).over(level))
+    return placed.withColumn("_paid", paid).where("_refund").select(
+        F.col(sale_id).alias("refund_id"), key, amount_col, F.col("_paid").alias("sale_id"))
+
+
 def amount_quantiles(facts: DataFrame, entities: DataFrame, key: str, entity_key: str, group_key: str,
                      time_col: str, amount_col: str, start, end, dedupe_key: str | None = None,
                      probabilities=(0.5, 0.9), accuracy: int = 100_000) -> DataFrame:

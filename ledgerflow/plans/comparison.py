@@ -189,6 +189,19 @@ def verify_copy(history: DataFrame, copy: DataFrame, output_dir: str | None = No
     return spark.read.parquet(report)
 
 
+def revert_pack_job(spark: SparkSession, base_dir: str, before: int = 4, faulty: int = 5, newest: int = 8,
+                    output_dir: str | None = None) -> DataFrame:
+    """Take back the changes of one faulty pack: the corrected snapshot is stored as the pack after ``newest``.
+
+    The facts removed go to a table of their own; existing packs stay as they are.
+    """
+    output_dir = output_dir or fresh_path(spark, "revert_pack")
+    result = hist.revert_version(_history(spark, base_dir), before, faulty, newest, KEY, VERSION, ATTRIBUTES)
+    write_results(result.where("removed").select(KEY), f"{output_dir}/removed")
+    pack = write_results(result.where("NOT removed").drop("removed"), f"{output_dir}/packs/{VERSION}={newest + 1}")
+    return spark.read.parquet(pack)
+
+
 def renumbered_facts(old: DataFrame, new: DataFrame, least: int = 2) -> DataFrame:
     """Facts of snapshot ``old`` that ``new`` holds under another id, told by at least ``least`` equal attributes."""
     old, new = (df.withColumn("col_v1", blank_to_null(F.col("col_v1"))).distinct() for df in (old, new))

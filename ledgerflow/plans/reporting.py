@@ -67,6 +67,12 @@ def month_close_job(spark: SparkSession, base_dir: str, output_dir: str | None =
     return close_months(read_table(spark, base_dir, "sale_facts"), output_dir or fresh_path(spark, "month_close"))
 
 
+def match_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each refund with the sale it pays back, if there is one."""
+    sales = read_table(spark, base_dir, "sale_facts").dropDuplicates(["id"])
+    return R.match_refunds(sales, "employee_id", "id", "dt", "amount")
+
+
 def rolling_median_sales(spark: SparkSession, base_dir: str, first=dt.date(2024, 11, 1), months: int = 12,
                          output_dir: str | None = None) -> DataFrame:
     """Median sale per region over the twelve months up to each report month, from stored monthly summaries."""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import privacy
 from ledgerflow.operators import reservations as RS
 from ledgerflow.operators.upkeep import conform, write_results
 from ledgerflow.session import checkpoint_root, fresh_path
@@ -116,6 +120,20 @@ def approx_distinct_requesters(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.distinct_requesters(read_table(spark, base_dir, "res_requests"))
 
 
+def share_requests_job(spark: SparkSession, base_dir: str, output_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """Store requests and held reservations for analysts, with pseudonyms in place of persons.
+
+    ``secret`` comes from the caller or the environment variable ``PSEUDONYM_SECRET``. Without either a
+    random one is used, and the pseudonyms match those of no other run.
+    """
+    output_dir = output_dir or fresh_path(spark, "shared_requests")
+    known = secret or os.environ.get("PSEUDONYM_SECRET")
+    key = known.encode() if known else secrets.token_bytes(32)
+    requests, _, active = _inputs(spark, base_dir)
+    write_results(privacy.shareable_reservations(active, key), f"{output_dir}/reservations")
+    return spark.read.parquet(write_results(privacy.shareable_requests(requests, key), f"{output_dir}/requests"))
+
+
 def request_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bursts of requests under one person key in quick succession."""
     return RS.request_bursts(read_table(spark, base_dir, "res_requests"))
