@@ -83,18 +83,35 @@ def test_repeated_bytes_match_brute_force(spark, length, gram):
             for r in found} == bytes_expected(rows, length)
 
 
-def test_suffix_arrays_match_across_batches_and_stay_few():
-    rnd = np.random.default_rng(3)
-    index, seen = substrings.SuffixArrays(), []
-    for _ in range(40):
-        seen.append(rnd.integers(0, 2000, 50).astype(np.uint64))
-        index.add(seen[-1])
-    seen = np.concatenate(seen)
-    _, where, times = np.unique(seen, return_inverse=True, return_counts=True)
-    assert (index.matched == (times[where] > 1)).all()
+@pytest.mark.parametrize("block", [7, 1 << 16])
+def test_suffix_arrays_match_across_batches_and_stay_few(monkeypatch, block):
+    monkeypatch.setattr(substrings, "BLOCK", block)
+    rnd, length = np.random.default_rng(3), 5
+    index, texts, found = substrings.SuffixArrays(length), {}, set()
+    for doc in range(40):
+        texts[doc] = rnd.integers(0, 4, 60).astype(np.uint8)  # zero bytes too
+        spans = index.add(np.array([doc]), np.array([0]), np.array([60]), texts[doc], np.array([False]))
+        found |= {(d, k) for s in spans for d, a, n in zip(*s, strict=True) for k in range(a, a + n - length + 1)}
+    strings = {(d, k): t[k:k + length].tobytes() for d, t in texts.items() for k in range(60 - length + 1)}
+    times = Counter(strings.values())
+    assert found == {place for place, string in strings.items() if times[string] > 1}
+    for level in index.levels:
+        held = [level.data[p:p + length].tobytes() for p in level.places]
+        assert held == sorted(set(held))
+    assert sum(len(level.places) for level in index.levels) == len(times)
     assert len(index.levels) <= 11
 
 
+def test_three_batches_equal_one_run(spark):
+    rows, index, spans = made_up_texts(), None, None
+    for k in range(3):
+        index, spans = substrings.enter_batch(frame(spark, rows[k::3]), index, spans, parts=3, length=60, gram=20)
+    found = substrings.without_spans(frame(spark, rows), spans).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+            for r in found} == bytes_expected(rows, 60)
+    assert not index.groupBy("part", "born").count().where("count > 1").count()
+
+
 def groups_expected(rows):
     sets = {}
     for i, t in rows:
