@@ -32,8 +32,9 @@ LENGTH = 200
 GRAM = 50
 #: Bytes of text that a task gathers before it sends them to the index.
 BUFFERED = 8 << 20
-#: Suffixes that are written out side by side to be compared.
+#: Suffixes that are written out side by side to be compared, and suffixes of a batch.
 BLOCK = 1 << 16
+BATCH = 1 << 19
 
 ENTRIES = "part int, docs binary, starts binary, sizes binary, texts binary"
 #: An array also has the places of its suffixes in ``texts``, which of them are reported, and the batches it covers.
@@ -143,7 +144,7 @@ def strings_at(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """The strings of ``length`` bytes at some places, to be compared as such."""
     if not len(places):
         return np.empty(0, f"S{length}")
-    return np.lib.stride_tricks.sliding_window_view(data, length)[places].view(f"S{length}").ravel()
+    return np.ndarray(len(data) - length + 1, f"S{length}", np.ascontiguousarray(data), strides=(1,))[places]
 
 
 class SuffixArrays:
@@ -328,7 +329,7 @@ def _matched(entries: DataFrame, parts: int, length: int, keep: bool) -> DataFra
         again = again[starts[again] != SETTLED]
         found = [(docs[again], starts[again], sizes[again])]
         chosen, reported = order[first], (repeated[first] | (starts[order[first]] == SETTLED))
-        cuts = np.cumsum(sizes[chosen] - length + 1) // BLOCK
+        cuts = np.cumsum(sizes[chosen] - length + 1) // BATCH
         for begin, end in zip(*runs(cuts), strict=True):
             some = chosen[begin:end]
             found += index.add(docs[some], starts[some], sizes[some], data[_ragged((ends - sizes)[some], sizes[some])],
