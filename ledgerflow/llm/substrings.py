@@ -160,11 +160,11 @@ class SuffixArrays:
         Stretches ``reported`` before are there for others to match.
         """
         places = _ragged(np.cumsum(sizes) - sizes, sizes - self.length + 1)
-        strings = strings_at(data, places, self.length)
-        order = np.argsort(strings)
-        strings = strings[order]
-        same = strings[1:] == strings[:-1]
-        del strings
+        order = np.argsort(strings_at(data, places, self.length))
+        same = np.zeros(len(order) - 1, bool)
+        for at in range(0, len(same), BLOCK):
+            strings = strings_at(data, places[order[at : at + BLOCK + 1]], self.length)
+            same[at : at + BLOCK] = strings[1:] == strings[:-1]
         first, again = ~np.append(False, same), np.append(False, same) | np.append(same, False)
         group = np.cumsum(first) - 1
         done = np.repeat(reported, sizes - self.length + 1)[order]
@@ -311,20 +311,23 @@ def _matched(entries: DataFrame, parts: int, length: int, keep: bool) -> DataFra
             for row in batch.filter(pa.array(~told)).to_pylist():
                 part = row["part"]
                 if row["born"] is None:
-                    held.append([np.frombuffer(row[n], k) for n, k in (
-                        ("docs", np.int64), ("starts", np.uint32), ("sizes", np.uint32), ("texts", np.uint8))])
+                    docs, starts, sizes, data = (np.frombuffer(row[n], k) for n, k in (
+                        ("docs", np.int64), ("starts", np.uint32), ("sizes", np.uint32), ("texts", np.uint8)))
+                    sizes = sizes.astype(np.int64)
+                    ends = np.cumsum(sizes)
+                    content = Texts(0, data, np.array([0, len(data)])).byte_hashes(ends - sizes, ends)
+                    held.append((content, docs, starts, sizes, data))
                 else:
                     levels.append(_array(row, length))
         if not held:
             return
-        docs, starts, sizes, data = map(np.concatenate, zip(*held, strict=True))
+        content, docs, starts, sizes, data = map(np.concatenate, zip(*held, strict=True))
         held.clear()
-        sizes = sizes.astype(np.int64)
         ends = np.cumsum(sizes)
         index = SuffixArrays(length, sorted(levels, key=lambda level: level.born))
         before = index.born
         # equal stretches are found at once, and one of them stands for all
-        order, first, repeated = sorted_groups(Texts(0, data, np.array([0, len(data)])).byte_hashes(ends - sizes, ends))
+        order, first, repeated = sorted_groups(content)
         again = order[repeated]
         again = again[starts[again] != SETTLED]
         found = [(docs[again], starts[again], sizes[again])]
