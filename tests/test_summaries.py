@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import keys
 from ledgerflow.operators.keys import minimal_keys
 from ledgerflow.plans import reporting, streams, upkeep
 from ledgerflow.streaming import leaders
@@ -102,3 +103,20 @@ def test_minimal_keys_of_small_tables(spark):
     pair = spark.createDataFrame([(None, 1), (1, None), (1, 1), (None, None)], "a int, b int")
     found = {tuple(r) for r in minimal_keys(spark, {"one": one, "none": one.where("a = 2"), "pair": pair}).collect()}
     assert found == {("one", "a", False), ("one", "b", True), ("none", "a", False), ("none", "b", False), ("pair", "a,b", True)}
+
+
+def test_larger_tables_compare_few_rows_for_each_set(spark, monkeypatch):
+    compared = []
+
+    def repeated(rows, sets, compare=keys._repeated):
+        compared.append(rows.count() * len(sets))
+        return compare(rows, sets)
+
+    monkeypatch.setattr(keys, "SMALL", 0)
+    monkeypatch.setattr(keys, "_repeated", repeated)
+    names = ["id", "at", "kind", "person"]
+    rows = [(i, None if i % 50 == 0 else i // 2 if i % 500 == 3 else i, "ab"[i % 2], i % 997) for i in range(4000)]
+    rows += rows[:40]
+    table = spark.createDataFrame(rows, "id int, at int, kind string, person int")
+    assert {tuple(r)[1:] for r in minimal_keys(spark, {"t": table}).collect()} == plain_keys(names, rows)
+    assert sum(compared) < 2 * len(rows)  # not all rows for each of the sets
