@@ -16,13 +16,14 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None,
+                max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Parquet files of ``source`` as a stream; a micro-batch takes ``max_files`` files, or else
-    about ``BATCH_BYTES``, so that a long backlog is worked off in pieces."""
+    about ``max_bytes``, so that a long backlog is worked off in pieces."""
     reader = spark.readStream.schema(schema)
     if max_files:
         return reader.option("maxFilesPerTrigger", max_files).parquet(source)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(source)
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -21,7 +22,8 @@ from ledgerflow.functions.keys import is_valid_key
 from ledgerflow.operators.reservations import INVALID, NO_POOL, REQUEST_COLUMNS, PoolState
 from ledgerflow.sources.schemas import RES_REQUESTS
 from ledgerflow.streaming.batches import batch_path, file_stream, keep_state_on_disk, read_batches, run_available
-from ledgerflow.streaming.reservations import HeldReservations
+from ledgerflow.streaming.reservations import (
+    NO_TIME, REQUEST_BYTES, SLICE, HeldReservations, cancelled_id, from_micros, key_texts, to_micros)
 
 #: Longest time for which a request is held back, in microseconds.
 DELAY = 24 * 3600 * 1_000_000
@@ -32,11 +34,7 @@ SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pool_i
 _DECIDED = "seq long, pool_id long, due long, status int"
 _POOL = "limit LONG, counter LONG, held LONG, last_seq LONG, latest LONG"
 _WAITING = "due LONG, seq LONG, op STRING, key STRING, idr STRING"
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def _micros(ts: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})")
+_WAITS = ["due", "seq", "op", "key", "idr"]
 
 
 class FairProcessor(StatefulProcessor):
@@ -59,38 +57,41 @@ class FairProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         closing = bool((pdf["op"] == CLOSE).any())
-        pdf = pdf[pdf["op"] != CLOSE].sort_values("seq", kind="stable")
         # a pool that isn't in the list has no limit: its requests are refused without any state but this
         limit, counter, held, last_seq, latest = self.pool.get() if self.pool.exists() else (None, None, 0, None, None)
-        waiting, settled = list(self.waiting.get()) if self.waiting.exists() else [], []
-        for seq, op, person, idr, made, refused in zip(*(pdf[c].tolist() for c in ("seq", "op", "key", "idr", "made", "refused"))):
-            if last_seq is not None and seq <= last_seq:
-                continue  # delivered before
-            last_seq, made = seq, None if pd.isna(made) else int(made)
-            times = [t for t in (made, None if latest is None else latest - self.delay) if t is not None]
-            due = max(times, default=None)
-            latest = made if latest is None else max(latest, latest if made is None else made)
-            if pd.isna(refused):
-                waiting.append((due, seq, op, person, idr))
-            else:
-                settled.append((seq, due, int(refused)))
+        # what was delivered before is left out
+        new = (pdf["op"] != CLOSE) & (True if last_seq is None else pdf["seq"] > last_seq)
+        pdf = pdf[new].drop_duplicates("seq").sort_values("seq")
+        if len(pdf):
+            last_seq = int(pdf["seq"].iloc[-1])
+        made = pdf["made"].to_numpy()
+        highest = np.maximum.accumulate(np.concatenate([[NO_TIME if latest is None else latest], made]))
+        pdf["due"] = np.maximum(made, highest[:-1] - self.delay)
+        latest = None if highest[-1] == NO_TIME else int(highest[-1])
+        settled = pdf[pdf["refused"] >= 0]
+        yield pd.DataFrame({"seq": settled["seq"], "pool_id": int(key[0]), "due": settled["due"], "status": settled["refused"]})
+
+        waiting = pdf.loc[pdf["refused"] < 0, _WAITS]
+        if self.waiting.exists() and (earlier := list(self.waiting.get())):
+            waiting = pd.concat([pd.DataFrame(earlier, columns=_WAITS).astype({"key": "int64"}), waiting], ignore_index=True)
         # later requests are due a day before the latest one, or after it
-        ready = [w for w in waiting if closing or w[0] is None or w[0] <= latest - self.delay]
-        ready.sort(key=lambda w: (w[0] is not None, w[0] or 0, w[1]))
-        if ready:
-            due, seqs, ops, keys, idrs = zip(*ready)
-            before = self.reservations.of(keys, held)
+        due = waiting["due"].to_numpy()
+        ready = np.full(len(due), True) if closing or latest is None else due <= latest - self.delay
+        if ready.any():
+            turns = np.flatnonzero(ready)
+            turns = turns[np.lexsort((waiting["seq"].to_numpy()[turns], due[turns]))]
+            before = self.reservations.of(waiting["key"].to_numpy()[turns], held)
             state = PoolState(int(key[0]), limit, counter, dict(before))
-            statuses, _, _ = state.decide(seqs, ops, keys, idrs)
+            for start in range(0, len(turns), SLICE):
+                part = waiting.take(turns[start:start + SLICE])
+                statuses, _, _ = state.decide(part["seq"].tolist(), part["op"].tolist(), key_texts(part["key"]), part["idr"].tolist())
+                yield pd.DataFrame({"seq": part["seq"], "pool_id": int(key[0]), "due": part["due"], "status": statuses})
             counter, held = state.counter, held + self.reservations.change(before, state.held)
-            settled += zip(seqs, due, statuses)
-        taken = {w[1] for w in ready}
         self.waiting.clear()
-        if left := [tuple(w) for w in waiting if w[1] not in taken]:
-            self.waiting.put(left)
+        if not ready.all():
+            left = waiting[~ready]
+            self.waiting.put(list(zip(left["due"].tolist(), left["seq"].tolist(), left["op"], key_texts(left["key"]), left["idr"])))
         self.pool.update((limit, counter, held, last_seq, latest))
-        yield pd.DataFrame({"seq": [s[0] for s in settled], "pool_id": int(key[0]),
-                            "due": pd.array([s[1] for s in settled], dtype="Int64"), "status": [s[2] for s in settled]})
 
     def close(self) -> None:
         pass
@@ -104,15 +105,17 @@ def decide_fairly(stream: DataFrame, pools: DataFrame, active: DataFrame, delay:
     keep_state_on_disk(stream.sparkSession)
     cfg = pools.select("pool_id", F.col("max_reservations").alias("_max"), F.col("current_reservations").alias("_current"))
     refused = F.when(~is_valid_key(F.col("key")), F.lit(INVALID)).when(F.col("_max").isNull(), F.lit(NO_POOL))
+    # numbers without gaps: pandas would turn others into floats
+    person = F.when(refused.isNull(), F.col("key").try_cast("long"))
     requests = stream.join(cfg, "pool_id", "left").select(
-        "seq", "pool_id", "op", "key", "idr", _micros("ts").alias("made"), refused.cast("double").alias("refused"))
+        F.coalesce(F.col("seq"), F.lit(-1)).alias("seq"), "pool_id", "op", F.coalesce(person, F.lit(-1)).alias("key"), cancelled_id(),
+        to_micros("ts").alias("made"), F.coalesce(refused, F.lit(-1)).alias("refused"))
     none = F.lit(None).cast("string")
     seeds = cfg.select("pool_id", "_max", "_current", none.alias("key"), none.alias("idr")).unionByName(
         active.join(cfg, "pool_id").select("pool_id", "_max", "_current", "key", "idr"))
     decided = requests.groupBy("pool_id").transformWithStateInPandas(
         FairProcessor(delay), _DECIDED, "Append", "None", initialState=seeds.groupBy("pool_id"))
-    due = F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, CAST(due AS DECIMAL(18, 0)) / 1000000)")
-    return decided.select("seq", "pool_id", due.alias("due_at"), "status")
+    return decided.select("seq", "pool_id", from_micros("due").alias("due_at"), "status")
 
 
 def run_fair_stream(spark: SparkSession, source: str, pools: DataFrame, active: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -130,7 +133,7 @@ def run_fair_stream(spark: SparkSession, source: str, pools: DataFrame, active:
         batch.write.mode("overwrite").parquet(batch_path(f"{output_dir}/decisions", batch_id))
 
     def run() -> None:
-        both = file_stream(spark, source, RES_REQUESTS, max_files_per_trigger).select(*REQUEST_COLUMNS).unionByName(
+        both = file_stream(spark, source, RES_REQUESTS, max_files_per_trigger, REQUEST_BYTES).select(*REQUEST_COLUMNS).unionByName(
             file_stream(spark, closing, RES_REQUESTS).select(*REQUEST_COLUMNS))
         run_available(decide_fairly(both, pools, active).writeStream.outputMode("append"), store, checkpoint_dir)
 

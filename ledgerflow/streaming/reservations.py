@@ -10,16 +10,18 @@ without deciding anything twice. Within a micro-batch a pool's requests are deci
 ``seq`` order; a request that arrives after a higher-numbered one is decided on arrival and
 never revised (it is flagged ``arrived_late``).
 
-State per pool is bounded by its held reservations; each micro-batch's requests for one pool
-are one group, so the trigger's batch size bounds the group size.
+State per pool is bounded by its held reservations. A pool's requests of one micro-batch are put in
+order in one task, so they are passed as numbers where possible and decided in slices, and a
+micro-batch takes few files at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -43,11 +45,41 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("arrived_late", T.BooleanType()),
 ])
 
-_DECIDED_SCHEMA = T.StructType([T.StructField("ts", T.StringType()) if f.name == "ts" else f for f in DECISION_SCHEMA])
+#: Keys and times are numbers within the processors.
+_DECIDED_SCHEMA = T.StructType([T.StructField(f.name, T.LongType()) if f.name in ("key", "ts") else f for f in DECISION_SCHEMA])
+
+#: Stands for a missing time among microseconds.
+NO_TIME = -(1 << 62)
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+#: A micro-batch of requests takes about so many bytes of files.
+REQUEST_BYTES = 1 << 26
+#: So many requests are decided, and their decisions passed on, at a time.
+SLICE = 20_000
 
 _STATE_SCHEMA = "limit LONG, counter LONG, held LONG, max_seq LONG, decided LONG"
 
 
+def to_micros(ts: str) -> Column:
+    """The timestamp ``ts`` as microseconds, which pandas can hold for every timestamp."""
+    return F.coalesce(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})"), F.lit(NO_TIME))
+
+
+def from_micros(micros: str) -> Column:
+    """The timestamp of :func:`to_micros`."""
+    return F.when(F.col(micros) != NO_TIME, F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"))
+
+
+def cancelled_id() -> Column:
+    """The id that a cancel names; a reserve needs none."""
+    return F.when(F.col("op") != RESERVE, F.col("idr")).alias("idr")
+
+
+def key_texts(keys: pd.Series | np.ndarray) -> list[str]:
+    """Valid keys as text again."""
+    return [f"{key:011d}" for key in keys.tolist()]
+
+
 class HeldReservations:
     """A pool's held reservations in the state store, one map entry for each."""
 
@@ -57,12 +89,12 @@ class HeldReservations:
     def __init__(self, handle: StatefulProcessorHandle):
         self.entries = handle.getMapState("held", "key STRING", "idr STRING")
 
-    def of(self, keys: Iterable[str], held: int) -> dict[str, str]:
-        """The ids that these persons hold; ``held`` is the number of entries in all."""
-        wanted = set(keys)
+    def of(self, keys: np.ndarray, held: int) -> dict[str, str]:
+        """The ids that at least these persons hold; ``held`` is the number of entries in all."""
+        wanted = np.unique(keys)
         if len(wanted) * self.READ_AHEAD > held:
-            return {key: idr for (key,), (idr,) in self.entries.iterator() if key in wanted} if held else {}
-        found = {key: self.entries.getValue((key,)) for key in wanted}
+            return {key: idr for (key,), (idr,) in self.entries.iterator()} if held else {}
+        found = {key: self.entries.getValue((key,)) for key in key_texts(wanted)}
         return {key: value[0] for key, value in found.items() if value is not None}
 
     def change(self, before: dict[str, str], after: dict[str, str]) -> int:
@@ -93,29 +125,27 @@ class PoolProcessor(StatefulProcessor):
         self.state.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]), held, None, 0))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        pool_id = int(key[0])
+        pdf = pd.concat(list(rows), ignore_index=True)
         if self.state.exists():
             limit, counter, held, max_seq, decided = self.state.get()
         else:
             limit, counter, held, max_seq, decided = int(pdf["_max"].iloc[0]), int(pdf["_current"].iloc[0]), 0, None, 0
-        before = self.reservations.of(pdf["key"], held)
-        pool = PoolState(pool_id, int(limit), int(counter), dict(before))
-        seqs = pdf["seq"].tolist()
-        late = []
-        for seq in seqs:
-            late.append(max_seq is not None and seq < max_seq)
-            max_seq = seq if max_seq is None else max(max_seq, seq)
-        statuses, ids, counters = pool.decide(seqs, pdf["op"].tolist(), pdf["key"].tolist(),
-                                              pdf["idr"].tolist(), self.id_salt)
-        numbers = list(range(decided + 1, decided + len(seqs) + 1))
-        decided += len(seqs)
+        before = self.reservations.of(pdf["key"].to_numpy(), held)
+        pool = PoolState(int(key[0]), int(limit), int(counter), dict(before))
+        order = np.argsort(pdf["seq"].to_numpy(), kind="stable")
+        for start in range(0, len(order), SLICE):
+            part = pdf.take(order[start:start + SLICE])
+            statuses, ids, counters = pool.decide(part["seq"].tolist(), part["op"].tolist(), key_texts(part["key"]),
+                                                  part["idr"].tolist(), self.id_salt)
+            yield pd.DataFrame({"seq": part["seq"].to_numpy(), "pool_id": pool.pool_id, "op": part["op"].to_numpy(),
+                                "key": part["key"].to_numpy(), "idr": ids, "ts": part["ts"].to_numpy(),
+                                "status": statuses, "counter": counters,
+                                "decision_no": np.arange(decided + 1, decided + len(part) + 1),
+                                "arrived_late": False if max_seq is None else part["seq"].to_numpy() < max_seq})
+            decided += len(part)
+        last = int(pdf["seq"].iloc[order[-1]])
         held += self.reservations.change(before, pool.held)
-        self.state.update((pool.limit, pool.counter, held, int(max_seq), int(decided)))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pool_id": pdf["pool_id"].to_numpy(),
-                            "op": pdf["op"].to_numpy(), "key": pdf["key"].to_numpy(), "idr": ids,
-                            "ts": pdf["ts"].to_numpy(), "status": statuses, "counter": counters,
-                            "decision_no": numbers, "arrived_late": late})
+        self.state.update((pool.limit, pool.counter, held, last if max_seq is None else max(max_seq, last), decided))
 
     def close(self) -> None:
         pass
@@ -130,16 +160,15 @@ def process_request_stream(stream: DataFrame, pools: DataFrame, active: DataFram
     requests = stream.select(*REQUEST_COLUMNS).dropDuplicates(["seq"])
     screened = requests.join(cfg, "pool_id", "left").withColumn(
         "_pre", F.when(~is_valid_key(F.col("key")), F.lit(INVALID)).when(F.col("_max").isNull(), F.lit(NO_POOL)))
-    pending = screened.where(F.col("_pre").isNull()).select(*REQUEST_COLUMNS, "_max", "_current")
-    # as text, since pandas can't hold every timestamp
-    pending = pending.withColumn("ts", F.col("ts").cast("string"))
+    pending = screened.where(F.col("_pre").isNull()).select(
+        "seq", "pool_id", "op", F.col("key").try_cast("long").alias("key"), cancelled_id(), to_micros("ts").alias("ts"), "_max", "_current")
     seeds = cfg.select("pool_id", "_max", "_current", F.lit(None).cast("string").alias("key"),
                        F.lit(None).cast("string").alias("idr"))
     if active is not None:
         seeds = seeds.unionByName(active.join(cfg, "pool_id", "inner").select("pool_id", "_max", "_current", "key", "idr"))
     decided = pending.groupBy("pool_id").transformWithStateInPandas(
         PoolProcessor(id_salt), _DECIDED_SCHEMA, "Append", "None", initialState=seeds.groupBy("pool_id"))
-    decided = decided.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    decided = decided.withColumns({"key": F.lpad(F.col("key").cast("string"), 11, "0"), "ts": from_micros("ts")})
     idr = F.when(F.col("op") == F.lit(RESERVE), F.lit(None).cast("string")).otherwise(F.col("idr"))
     settled = screened.where(F.col("_pre").isNotNull()).select(
         "seq", "pool_id", "op", "key", idr.alias("idr"), "ts", F.col("_pre").cast("int").alias("status"),
@@ -159,7 +188,7 @@ def run_request_stream(spark: SparkSession, source: str, pools: DataFrame, activ
     retried after a failure leaves one copy; the checkpoint records finished batches and the
     pools' state. Calling it again later picks up new files only.
     """
-    stream = file_stream(spark, source, RES_REQUESTS, max_files_per_trigger)
+    stream = file_stream(spark, source, RES_REQUESTS, max_files_per_trigger, REQUEST_BYTES)
     decisions = process_request_stream(stream, pools, active, id_salt)
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -107,3 +107,23 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
     return out.getvalue()
+
+
+class StateInMemory:
+    """Stands in for the handle of a stateful processor and for its only states, for tests without a stream."""
+
+    def __init__(self):
+        self.states = {}
+
+    def getValueState(self, name, schema):
+        return self.states.setdefault(name, StateInMemory())
+
+    getMapState = getListState = lambda self, name, *schemas: self.getValueState(name, schemas)
+    exists = lambda self: "value" in self.states
+    get = lambda self: self.states["value"]
+    update = put = lambda self, value: self.states.update(value=value)
+    clear = lambda self: self.states.clear()
+    iterator = lambda self: iter(list(self.states.items()))
+    getValue = lambda self, key: self.states.get(key)
+    updateValue = lambda self, key, value: self.states.update({key: value})
+    removeKey = lambda self, key: self.states.pop(key)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import compare
@@ -13,6 +15,7 @@ from ledgerflow.streaming import packs as SP
 from ledgerflow.streaming import reservations as SR
 from ledgerflow.streaming import sales as SS
 from ledgerflow.streaming.batches import file_glob
+from helpers import StateInMemory
 
 
 def cut(df, order_col, parts, folder, first=None):
@@ -128,3 +131,30 @@ def test_packs_may_arrive_in_pieces_and_out_of_order(spark, data_root, scratch):
                             (SP.pack_cell_changes(spark, f"{scratch}/out"), compare.consecutive_cells(history))):
         names = expected.columns
         assert sorted(map(str, found.select(names).collect())) == sorted(map(str, expected.collect()))
+
+
+def many_requests(first, n):
+    """Requests of one pool as its processor gets them: two reserves of each person, in no order."""
+    seqs = [first + i * 7919 % n for i in range(n)]
+    frame = pd.DataFrame({"seq": seqs, "pool_id": 5, "op": "reserve", "key": [s // 2 for s in seqs], "idr": None, "ts": SR.NO_TIME,
+                          "_max": n, "_current": 0})
+    return iter([frame.iloc[at:at + 10_000] for at in range(0, n, 10_000)])
+
+
+def decide_many(processor, first, n):
+    return list(processor.handleInputRows((5,), many_requests(first, n), None))
+
+
+@pytest.fixture()
+def processor():
+    processor = SR.PoolProcessor()
+    processor.init(StateInMemory())
+    return processor
+
+
+def test_decisions_of_a_busy_pool_are_passed_on_in_slices(processor):
+    parts = decide_many(processor, 0, 50_000)
+    assert max(map(len, parts)) <= 20_000
+    found = pd.concat(parts)
+    assert found["seq"].tolist() == list(range(50_000)) and found["status"].tolist() == [0, 3] * 25_000
+    assert len(processor.reservations.entries.states) == 25_000
