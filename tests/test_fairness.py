@@ -6,12 +6,13 @@ import datetime as dt
 import hashlib
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import streams
 from ledgerflow.streaming import fairness
-from helpers import reservation_model
+from helpers import StateInMemory, reservation_model
 
 
 def issued(pool, seq):
@@ -57,3 +58,13 @@ def test_requests_wait_across_micro_batches_and_restarts(spark, data_root, scrat
             if part == 1:
                 assert 0 < len(found) < requests.where(F.col("seq") < (top + 1) / 2).select("seq").distinct().count()
     assert len(found) == len(set(found)) and set(found) == expected(spark, base)
+
+
+def test_decisions_of_a_busy_pool_are_passed_on_in_slices():
+    processor, n = fairness.FairProcessor(delay=10), 50_000
+    processor.init(StateInMemory())
+    processor.pool.update((n, 0, 0, None, None))
+    requests = pd.DataFrame({"seq": range(n), "pool_id": 5, "op": "reserve", "key": range(n), "idr": None, "made": range(n), "refused": -1})
+    parts = list(processor.handleInputRows((5,), iter([requests]), None))
+    assert max(map(len, parts)) <= 20_000
+    assert pd.concat(parts)["seq"].tolist() == list(range(n - 10)) and len(processor.waiting.get()) == 10
