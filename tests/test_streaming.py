@@ -158,3 +158,10 @@ def test_decisions_of_a_busy_pool_are_passed_on_in_slices(processor):
     found = pd.concat(parts)
     assert found["seq"].tolist() == list(range(50_000)) and found["status"].tolist() == [0, 3] * 25_000
     assert len(processor.reservations.entries.states) == 25_000
+
+
+def test_counters_go_on_from_slice_to_slice_and_batch_to_batch(processor):
+    found = pd.concat(decide_many(processor, 0, 30_000) + decide_many(processor, 30_000, 30_000))
+    # half of the requests get a place, up to the limit of 30,000
+    assert found["counter"].tolist() == [1 + i // 2 for i in range(60_000)]
+    assert max(map(len, decide_many(processor, 60_000, 30_000))) <= 20_000
