@@ -165,3 +165,10 @@ def test_counters_go_on_from_slice_to_slice_and_batch_to_batch(processor):
     # half of the requests get a place, up to the limit of 30,000
     assert found["counter"].tolist() == [1 + i // 2 for i in range(60_000)]
     assert max(map(len, decide_many(processor, 60_000, 30_000))) <= 20_000
+
+
+def test_late_arrivals_are_flagged_in_every_slice(processor):
+    decide_many(processor, 50_000, 100)
+    parts = decide_many(processor, 0, 50_000)
+    assert len(parts) > 1 and all(part["arrived_late"].all() for part in parts)
+    assert pd.concat(parts)["decision_no"].tolist() == list(range(101, 50_101))
