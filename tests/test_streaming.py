@@ -172,3 +172,12 @@ def test_late_arrivals_are_flagged_in_every_slice(processor):
     parts = decide_many(processor, 0, 50_000)
     assert len(parts) > 1 and all(part["arrived_late"].all() for part in parts)
     assert pd.concat(parts)["decision_no"].tolist() == list(range(101, 50_101))
+
+
+def test_backlog_of_requests_is_taken_in_pieces(spark, data_root, scratch, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+    requests, pools = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("res_requests", "res_pools"))
+    cut(requests, "seq", 2, f"{scratch}/src")
+    monkeypatch.setattr(SR, "REQUEST_BYTES", 1)
+    SR.run_request_stream(spark, f"{scratch}/src/*", pools, None, f"{scratch}/out", f"{scratch}/cp")
+    assert SR.stream_decisions(spark, f"{scratch}/out").select("batch").distinct().count() == 2
