@@ -1,14 +1,18 @@
 """Copies of a history table, compared and repaired by key range.
 
-The table is stored with a folder for each version and range of keys, and next to it a digest of each
-range: the number of its rows and sums of their hashes, which don't depend on order or on how rows are
-cut into files. Two copies are compared by their digests. Rows are read only in ranges whose digests
-differ, and a repair replaces only those folders, so checking a large and nearly equal copy costs
-little more than reading one line per range.
+The table is stored with a digest of each version and range of keys: the number of its rows and sums of
+their hashes, which don't depend on order or on how rows are cut into files. Two copies are compared by
+their digests, and only facts in ranges whose digests differ are compared themselves.
+
+Each version has up to ``FOLDERS`` folders, and large tables keep many ranges in one, so the number of
+files to list doesn't grow with the table. A range is replaced by storing it anew: its latest digest says
+when its current rows were written, and older ones count no more. So a repair writes damaged ranges only.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from ledgerflow.functions.text import blank_to_null
 
 DIGEST = ["rows", "sum_a", "sum_b"]
 
+#: Folders of one version. Range 7 lies in folder 7, and so do ranges 107 and 207.
+FOLDERS = 100
+
 
 def _digest(key: str, columns: list[str]) -> list[Column]:
     """Order-free digest of the rows that have a key; missing values count as such, wherever they stand."""
@@ -24,6 +31,10 @@ def _digest(key: str, columns: list[str]) -> list[Column]:
     return [F.count(key).alias("rows"), sums[0].alias("sum_a"), sums[1].alias("sum_b")]
 
 
+def _folder() -> Column:
+    return F.pmod("id_range", F.lit(FOLDERS)).cast("int")
+
+
 class RangedTable:
     """A history table under ``path``, stored by version and range of ``size`` keys.
 
@@ -37,25 +48,42 @@ class RangedTable:
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` with their digests, in place of all the ranges that they touch."""
         text = {name: blank_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
-        rows = rows.withColumns(text | {"id_range": F.floor(F.col(self.key) / self.size)})
-        self._replace(rows.repartition(*self.place).distinct())
+        rows = rows.withColumns(text | {"id_range": self._range()})
+        self._replace(rows.withColumn("_folder", _folder()).repartition(self.version, "_folder").distinct())
+
+    def _range(self) -> Column:
+        return F.floor(F.col(self.key) / self.size)
 
     def _replace(self, rows: DataFrame) -> None:
-        columns = [c for c in rows.columns if c not in (*self.place, self.key)]
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.place).parquet(f"{self.path}/rows"))
+        """Store ``rows``, which have a ``_folder``; a range with nothing but a row without key becomes empty."""
+        written_at = F.lit(time.time_ns())
+        columns = [c for c in rows.columns if c not in (*self.place, self.key, "_folder")]
+        # folders bear the name of the first range in them
+        (rows.where(F.col(self.key).isNotNull()).select(self.version, self.key, *columns, F.col("_folder").alias("id_range"))
+         .withColumn("written_at", written_at).write.mode("append").partitionBy(*self.place).parquet(f"{self.path}/rows"))
         digests = rows.groupBy(*self.place).agg(*_digest(self.key, columns))
-        digests.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(f"{self.path}/digests")
-
-    def rows(self) -> DataFrame:
-        """All rows, with their ``id_range``."""
-        return self.spark.read.parquet(f"{self.path}/rows").where(F.col(self.key).isNotNull())
+        digests.withColumn("written_at", written_at).write.mode("append").parquet(f"{self.path}/digests")
+
+    def rows(self, ranges: DataFrame | None = None) -> DataFrame:
+        """The rows of these ``ranges``, or all, with their ``id_range``."""
+        stored = self.spark.read.parquet(f"{self.path}/rows").withColumnRenamed("id_range", "_folder")
+        current = self._latest()
+        if ranges is not None:
+            # a few hundred folders for each version at most; Spark skips the others, given a comparison
+            folders = ranges.select(self.version, _folder().alias("_folder")).where("_folder >= 0").distinct()
+            stored = stored.join(F.broadcast(folders), [self.version, "_folder"], "left_semi")
+            current = current.join(ranges, self.place, "left_semi")
+        return stored.withColumn("id_range", self._range()).join(
+            current.select(*self.place, "written_at"), [*self.place, "written_at"], "left_semi").drop("_folder", "written_at")
+
+    def _latest(self) -> DataFrame:
+        latest = F.max(F.struct("written_at", *DIGEST)).alias("latest")
+        return self.spark.read.parquet(f"{self.path}/digests").groupBy(*self.place).agg(latest).select(
+            *self.place, "latest.*").where("rows > 0")
 
     def digests(self) -> DataFrame:
         """The latest digest of each range that has rows."""
-        latest = F.max_by(F.struct(*DIGEST), "written_at").alias("latest")
-        return self.spark.read.parquet(f"{self.path}/digests").groupBy(*self.place).agg(latest).select(
-            *self.place, "latest.*").where("rows > 0")
+        return self._latest().drop("written_at")
 
     def differing(self, other: RangedTable) -> DataFrame:
         """Version and range of all places where the two tables differ, from their digests alone."""
@@ -64,18 +92,15 @@ class RangedTable:
         return both.where("NOT (ours <=> theirs)").select(*self.place)
 
     def repair(self, original: RangedTable, damaged: DataFrame) -> None:
-        """Replace the ``damaged`` ranges by those of ``original``.
-
-        A range without rows there is replaced by a row without key, which :meth:`rows` leaves out.
-        """
-        found = original.rows().join(damaged, self.place, "left_semi")
-        self._replace(damaged.join(found, self.place, "left").repartition(*self.place))
+        """Replace the ``damaged`` ranges by those of ``original``; a range without rows there becomes empty."""
+        found = damaged.join(original.rows(damaged), self.place, "left")
+        self._replace(found.withColumn("_folder", _folder()).repartition(self.version, "_folder"))
 
 
 def count_differences(original: RangedTable, copy: RangedTable, damaged: DataFrame, columns: list[str]) -> DataFrame:
     """Per damaged range: facts that the copy lacks, has in excess, or has with other values."""
     keys = [*original.place, original.key]
-    sides = [table.rows().join(damaged, table.place, "left_semi").select(*keys, F.struct(*columns).alias(name))
+    sides = [table.rows(damaged).select(*keys, F.struct(*columns).alias(name))
              for table, name in ((original, "ours"), (copy, "theirs"))]
     both = sides[0].join(sides[1], keys, "full")
     missing, extra = F.col("theirs").isNull(), F.col("ours").isNull()

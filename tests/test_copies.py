@@ -47,6 +47,26 @@ def test_only_damaged_ranges_are_read_and_replaced(spark, scratch):
     assert "dynamicpruning" in plan_text(original.rows().join(damaged, original.place, "left_semi"))
 
 
+def test_many_ranges_share_a_bounded_number_of_folders(spark, scratch):
+    rows = spark.range(0, 5000).selectExpr("1L AS id_pack", "id AS id_fact", "string(id) AS col_v1")
+    original, copy = (RangedTable(spark, f"{scratch}/{name}", size=20) for name in ("original", "copy"))
+    original.write(rows)
+    # made-up damage in two of three ranges that share a folder, one of them lost as a whole, and a range that is in excess
+    copy.write(rows.where("id_fact NOT IN (145, 150) AND NOT id_fact BETWEEN 2140 AND 2159").unionByName(
+        rows.where("id_fact < 3").withColumn("id_fact", F.col("id_fact") + 6140)))
+    assert len({os.path.dirname(f) for f in files(f"{scratch}/original/rows")}) == 100
+
+    damaged = original.differing(copy).localCheckpoint()
+    assert {tuple(r) for r in damaged.collect()} == {(1, 7), (1, 107), (1, 307)}
+    before = files(f"{scratch}/copy/rows")
+    copy.repair(original, damaged)
+    added = files(f"{scratch}/copy/rows") - before
+    assert spark.read.parquet(*added).count() == 40
+    assert original.differing(copy).collect() == []
+    assert sorted(r.id_fact for r in copy.rows().collect()) == list(range(5000))
+    assert copy.rows(damaged).count() == 40
+
+
 def plain_matches(lost, found, least):
     def equal(a, b):
         return sum(x is not None and x == y for x, y in zip(a[1:], b[1:]))
