@@ -11,13 +11,14 @@ without deciding anything twice. Within a micro-batch a pool's requests are deci
 never revised (it is flagged ``arrived_late``).
 
 State per pool is bounded by its held reservations. A pool's requests of one micro-batch are put in
-order in one task, so they are passed as numbers where possible and decided in slices, and a
-micro-batch takes few files at a time.
+order in one task, so they are passed as numbers where possible, kept as bare columns and decided in
+slices, and a micro-batch takes few files at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,20 @@ def key_texts(keys: pd.Series | np.ndarray) -> list[str]:
     return [f"{key:011d}" for key in keys.tolist()]
 
 
+def gather(frames: Iterable[pd.DataFrame | dict[str, np.ndarray]], names: Iterable[str]) -> dict[str, np.ndarray]:
+    """The named columns of all ``frames``; each frame is let go once its columns are copied."""
+    parts: dict[str, list[np.ndarray]] = {name: [] for name in names}
+    for frame in frames:
+        for name, columns in parts.items():
+            columns.append(np.array(frame[name]))
+    return {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+
+
+def rows_at(columns: dict[str, np.ndarray], places: np.ndarray) -> dict[str, np.ndarray]:
+    """The rows of ``columns`` at ``places``, in that order."""
+    return {name: column[places] for name, column in columns.items()}
+
+
 class HeldReservations:
     """A pool's held reservations in the state store, one map entry for each."""
 
@@ -125,25 +140,26 @@ class PoolProcessor(StatefulProcessor):
         self.state.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]), held, None, 0))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
+        first = next(rows)
         if self.state.exists():
             limit, counter, held, max_seq, decided = self.state.get()
         else:
-            limit, counter, held, max_seq, decided = int(pdf["_max"].iloc[0]), int(pdf["_current"].iloc[0]), 0, None, 0
-        before = self.reservations.of(pdf["key"].to_numpy(), held)
+            limit, counter, held, max_seq, decided = int(first["_max"].iloc[0]), int(first["_current"].iloc[0]), 0, None, 0
+        requests = gather(chain([first], rows), ["seq", "op", "key", "idr", "ts"])
+        before = self.reservations.of(requests["key"], held)
         pool = PoolState(int(key[0]), int(limit), int(counter), dict(before))
-        order = np.argsort(pdf["seq"].to_numpy(), kind="stable")
+        order = np.argsort(requests["seq"], kind="stable")
         for start in range(0, len(order), SLICE):
-            part = pdf.take(order[start:start + SLICE])
-            statuses, ids, counters = pool.decide(part["seq"].tolist(), part["op"].tolist(), key_texts(part["key"]),
+            part = rows_at(requests, order[start:start + SLICE])
+            seqs = part["seq"]
+            statuses, ids, counters = pool.decide(seqs.tolist(), part["op"].tolist(), key_texts(part["key"]),
                                                   part["idr"].tolist(), self.id_salt)
-            yield pd.DataFrame({"seq": part["seq"].to_numpy(), "pool_id": pool.pool_id, "op": part["op"].to_numpy(),
-                                "key": part["key"].to_numpy(), "idr": ids, "ts": part["ts"].to_numpy(),
-                                "status": statuses, "counter": counters,
-                                "decision_no": np.arange(decided + 1, decided + len(part) + 1),
-                                "arrived_late": False if max_seq is None else part["seq"].to_numpy() < max_seq})
-            decided += len(part)
-        last = int(pdf["seq"].iloc[order[-1]])
+            yield pd.DataFrame({"seq": seqs, "pool_id": pool.pool_id, "op": part["op"], "key": part["key"], "idr": ids,
+                                "ts": part["ts"], "status": statuses, "counter": counters,
+                                "decision_no": np.arange(decided + 1, decided + len(seqs) + 1),
+                                "arrived_late": False if max_seq is None else seqs < max_seq})
+            decided += len(seqs)
+        last = int(requests["seq"][order[-1]])
         held += self.reservations.change(before, pool.held)
         self.state.update((pool.limit, pool.counter, held, last if max_seq is None else max(max_seq, last), decided))
 

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import weakref
 from collections import Counter
 from decimal import Decimal
 
@@ -109,6 +110,16 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def let_go(frames):
+    """Hands out ``frames`` and checks that all but the first and the latest are no longer kept."""
+    given = []
+    for frame in frames:
+        given.append(weakref.ref(frame))
+        yield frame
+        del frame
+        assert sum(kept() is not None for kept in given) <= 2
+
+
 class StateInMemory:
     """Stands in for the handle of a stateful processor and for its only states, for tests without a stream."""
 

@@ -15,7 +15,7 @@ from ledgerflow.streaming import packs as SP
 from ledgerflow.streaming import reservations as SR
 from ledgerflow.streaming import sales as SS
 from ledgerflow.streaming.batches import file_glob
-from helpers import StateInMemory
+from helpers import StateInMemory, let_go
 
 
 def cut(df, order_col, parts, folder, first=None):
@@ -160,6 +160,13 @@ def test_decisions_of_a_busy_pool_are_passed_on_in_slices(processor):
     assert len(processor.reservations.entries.states) == 25_000
 
 
+def test_requests_are_not_kept_as_frames(processor):
+    frames = (pd.DataFrame({"seq": range(at, at + 100), "pool_id": 5, "op": "reserve", "key": range(at, at + 100), "idr": None,
+                            "ts": SR.NO_TIME, "_max": 900, "_current": 0}) for at in range(900, -1, -100))
+    found = pd.concat(processor.handleInputRows((5,), let_go(frames), None))
+    assert found["seq"].tolist() == list(range(1000)) and found["status"].tolist() == [0] * 900 + [1] * 100
+
+
 def test_counters_go_on_from_slice_to_slice_and_batch_to_batch(processor):
     found = pd.concat(decide_many(processor, 0, 30_000) + decide_many(processor, 30_000, 30_000))
     # half of the requests get a place, up to the limit of 30,000
