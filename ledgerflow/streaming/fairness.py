@@ -23,7 +23,7 @@ from ledgerflow.operators.reservations import INVALID, NO_POOL, REQUEST_COLUMNS,
 from ledgerflow.sources.schemas import RES_REQUESTS
 from ledgerflow.streaming.batches import batch_path, file_stream, keep_state_on_disk, read_batches, run_available
 from ledgerflow.streaming.reservations import (
-    NO_TIME, REQUEST_BYTES, SLICE, HeldReservations, cancelled_id, from_micros, key_texts, to_micros)
+    NO_TIME, REQUEST_BYTES, SLICE, HeldReservations, cancelled_id, from_micros, gather, key_texts, rows_at, to_micros)
 
 #: Longest time for which a request is held back, in microseconds.
 DELAY = 24 * 3600 * 1_000_000
@@ -55,41 +55,44 @@ class FairProcessor(StatefulProcessor):
         self.pool.update((int(initialState["_max"].iloc[0]), int(initialState["_current"].iloc[0]), held, None, None))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        closing = bool((pdf["op"] == CLOSE).any())
+        requests = gather(rows, ["seq", "op", "key", "idr", "made", "refused"])
+        closes = requests["op"] == CLOSE
         # a pool that isn't in the list has no limit: its requests are refused without any state but this
         limit, counter, held, last_seq, latest = self.pool.get() if self.pool.exists() else (None, None, 0, None, None)
         # what was delivered before is left out
-        new = (pdf["op"] != CLOSE) & (True if last_seq is None else pdf["seq"] > last_seq)
-        pdf = pdf[new].drop_duplicates("seq").sort_values("seq")
-        if len(pdf):
-            last_seq = int(pdf["seq"].iloc[-1])
-        made = pdf["made"].to_numpy()
+        new = np.flatnonzero(~closes if last_seq is None else ~closes & (requests["seq"] > last_seq))
+        order = new[np.unique(requests["seq"][new], return_index=True)[1]]
+        if len(order):
+            last_seq = int(requests["seq"][order[-1]])
+        made = requests.pop("made")[order]
         highest = np.maximum.accumulate(np.concatenate([[NO_TIME if latest is None else latest], made]))
-        pdf["due"] = np.maximum(made, highest[:-1] - self.delay)
+        due = np.maximum(made, highest[:-1] - self.delay)
         latest = None if highest[-1] == NO_TIME else int(highest[-1])
-        settled = pdf[pdf["refused"] >= 0]
-        yield pd.DataFrame({"seq": settled["seq"], "pool_id": int(key[0]), "due": settled["due"], "status": settled["refused"]})
+        refused = requests.pop("refused")[order]
+        settled = refused >= 0
+        yield pd.DataFrame({"seq": requests["seq"][order[settled]], "pool_id": int(key[0]), "due": due[settled], "status": refused[settled]})
 
-        waiting = pdf.loc[pdf["refused"] < 0, _WAITS]
+        waiting = {"due": due[~settled]}
+        for name in _WAITS[1:]:
+            waiting[name] = requests.pop(name)[order[~settled]]
         if self.waiting.exists() and (earlier := list(self.waiting.get())):
-            waiting = pd.concat([pd.DataFrame(earlier, columns=_WAITS).astype({"key": "int64"}), waiting], ignore_index=True)
+            waiting = gather([pd.DataFrame(earlier, columns=_WAITS).astype({"key": "int64"}), waiting], _WAITS)
         # later requests are due a day before the latest one, or after it
-        due = waiting["due"].to_numpy()
-        ready = np.full(len(due), True) if closing or latest is None else due <= latest - self.delay
+        due = waiting["due"]
+        ready = np.full(len(due), True) if closes.any() or latest is None else due <= latest - self.delay
         if ready.any():
             turns = np.flatnonzero(ready)
-            turns = turns[np.lexsort((waiting["seq"].to_numpy()[turns], due[turns]))]
-            before = self.reservations.of(waiting["key"].to_numpy()[turns], held)
+            turns = turns[np.lexsort((waiting["seq"][turns], due[turns]))]
+            before = self.reservations.of(waiting["key"][turns], held)
             state = PoolState(int(key[0]), limit, counter, dict(before))
             for start in range(0, len(turns), SLICE):
-                part = waiting.take(turns[start:start + SLICE])
+                part = rows_at(waiting, turns[start:start + SLICE])
                 statuses, _, _ = state.decide(part["seq"].tolist(), part["op"].tolist(), key_texts(part["key"]), part["idr"].tolist())
                 yield pd.DataFrame({"seq": part["seq"], "pool_id": int(key[0]), "due": part["due"], "status": statuses})
             counter, held = state.counter, held + self.reservations.change(before, state.held)
         self.waiting.clear()
         if not ready.all():
-            left = waiting[~ready]
+            left = rows_at(waiting, np.flatnonzero(~ready))
             self.waiting.put(list(zip(left["due"].tolist(), left["seq"].tolist(), left["op"], key_texts(left["key"]), left["idr"])))
         self.pool.update((limit, counter, held, last_seq, latest))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import streams
 from ledgerflow.streaming import fairness
-from helpers import StateInMemory, reservation_model
+from helpers import StateInMemory, let_go, reservation_model
 
 
 def issued(pool, seq):
@@ -68,3 +68,13 @@ def test_decisions_of_a_busy_pool_are_passed_on_in_slices():
     parts = list(processor.handleInputRows((5,), iter([requests]), None))
     assert max(map(len, parts)) <= 20_000
     assert pd.concat(parts)["seq"].tolist() == list(range(n - 10)) and len(processor.waiting.get()) == 10
+
+
+def test_requests_are_not_kept_as_frames():
+    processor = fairness.FairProcessor(delay=0)
+    processor.init(StateInMemory())
+    processor.pool.update((900, 0, 0, None, None))
+    frames = (pd.DataFrame({"seq": range(at, at + 100), "pool_id": 5, "op": "reserve", "key": range(at, at + 100), "idr": None,
+                            "made": range(at, at + 100), "refused": -1}) for at in range(900, -1, -100))
+    found = pd.concat(processor.handleInputRows((5,), let_go(frames), None))
+    assert found["seq"].tolist() == list(range(1000)) and found["status"].tolist() == [0] * 900 + [1] * 100
