@@ -10,7 +10,8 @@ without deciding anything twice. Within a micro-batch a pool's requests are deci
 ``seq`` order; a request that arrives after a higher-numbered one is decided on arrival and
 never revised (it is flagged ``arrived_late``).
 
-State per pool is bounded by its held reservations. A pool's requests of one micro-batch are put in
+State per pool is bounded by its held reservations; a micro-batch keeps only those of the persons in it
+in memory. A pool's requests of one micro-batch are put in
 order in one task, so they are passed as numbers where possible, kept as bare columns and decided in
 slices, and a micro-batch takes few files at a time.
 """
@@ -18,7 +19,7 @@ slices, and a micro-batch takes few files at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -105,10 +106,18 @@ class HeldReservations:
         self.entries = handle.getMapState("held", "key STRING", "idr STRING")
 
     def of(self, keys: np.ndarray, held: int) -> dict[str, str]:
-        """The ids that at least these persons hold; ``held`` is the number of entries in all."""
+        """The ids that these persons hold; ``held`` is the number of entries in all."""
         wanted = np.unique(keys)
+        if not held or not len(wanted):
+            return {}
         if len(wanted) * self.READ_AHEAD > held:
-            return {key: idr for (key,), (idr,) in self.entries.iterator()} if held else {}
+            found = {}
+            for entries in batched(self.entries.iterator(), SLICE):
+                # a key of another form is nobody's who may ask
+                persons = np.array([int(key) if len(key) == 11 and key.isdecimal() else -1 for (key,), _ in entries])
+                places = np.minimum(np.searchsorted(wanted, persons), len(wanted) - 1)
+                found.update((entries[at][0][0], entries[at][1][0]) for at in np.flatnonzero(wanted[places] == persons).tolist())
+            return found
         found = {key: self.entries.getValue((key,)) for key in key_texts(wanted)}
         return {key: value[0] for key, value in found.items() if value is not None}
 

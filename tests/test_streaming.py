@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +182,14 @@ def test_late_arrivals_are_flagged_in_every_slice(processor):
     assert pd.concat(parts)["decision_no"].tolist() == list(range(101, 50_101))
 
 
+def test_only_reservations_of_persons_who_ask_are_loaded(processor):
+    decide_many(processor, 0, 60)
+    held = processor.reservations.entries.states
+    held[("no number",)] = ("some id",)
+    assert processor.reservations.of(np.array([5, 3, 99]), len(held)) == {
+        "00000000003": held[("00000000003",)][0], "00000000005": held[("00000000005",)][0]}
+
+
 def test_backlog_of_requests_is_taken_in_pieces(spark, data_root, scratch, monkeypatch):
     base = os.path.join(data_root, "sf0.001")
     requests, pools = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("res_requests", "res_pools"))
